@@ -1,0 +1,47 @@
+"""Gapless 1..N numbering of a whole table in a total key order.
+
+``row_number()`` over an unpartitioned window moves every row into one task.
+Instead the rows are range-partitioned and sorted on the keys, the result is
+checkpointed so partition boundaries stay fixed, each row's position inside
+its partition is read off ``monotonically_increasing_id`` (consecutive within
+a partition), and each partition's start offset comes from the cumulative
+counts of the partitions before it: one small row per partition, broadcast
+back.  Rows that tie on every key (exact copies) are told apart by a salt
+taken from their input position, so even a key holding a third of the rows
+is spread over several range partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tessera.session import ensure_checkpoint_dir
+
+
+def global_row_number(df: DataFrame, order_by: list[Column], name: str = "rn",
+                      num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name`` = 1..N in ``order_by`` order, ties in any order.
+
+    The numbering does not depend on how the input is split: it depends
+    only on the order, and ties are numbered consecutively.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    cols = df.columns
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*order_by, F.col("__salt")]
+    ranged = (df.withColumn("__salt", F.monotonically_increasing_id())
+                .repartitionByRange(parts, *keys)
+                .sortWithinPartitions(*keys)
+                .checkpoint(eager=True))
+    placed = (ranged.withColumn("__part", F.spark_partition_id())
+                    .withColumn("__local", F.monotonically_increasing_id()
+                                - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+                     .withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+                     .select("__part", "__offset"))
+    # ``offsets`` has one row per partition (at most ``parts`` rows).
+    numbered = placed.join(F.broadcast(offsets), "__part")
+    return numbered.select(*cols, (F.col("__offset") + F.col("__local") + 1).cast("bigint").alias(name))
