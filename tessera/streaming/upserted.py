@@ -27,16 +27,16 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the Parquet table at ``path``.
 
-    A table stored as a folder is streamed as that folder; a table stored
-    as a single file is streamed from its parent folder, filtered to the
-    file's name, since a file stream watches folders."""
+    A table stored as a folder (or given as a glob) is streamed as such; a
+    table stored as a single file is streamed from its parent folder,
+    filtered to the file's name, since a file stream watches folders."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
+    if any(ch in path for ch in "*?[{") or fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
