@@ -114,6 +114,8 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     updated = (target.join(b, target[key] == b[f"__b_{key}"], "left")
                      .select(*[F.when(matched, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c)
                                for c in cols]))
-    target_keys = target.select(F.col(key).alias("__t_key")).where(F.col("__t_key").isNotNull())
+    # Distinct keys: a hot target key collapses before the shuffle (AQE can
+    # split only the left side of an anti join).
+    target_keys = target.select(F.col(key).alias("__t_key")).where(F.col("__t_key").isNotNull()).distinct()
     inserted = batch.join(target_keys, batch[key] == target_keys["__t_key"], "left_anti")
     return updated.unionByName(inserted.select(*cols))

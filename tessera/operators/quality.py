@@ -37,10 +37,12 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
                         field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ``field``.
 
-    An anti join: the parent side is reduced to its key column, and AQE
-    turns it into a broadcast when it is small at run time.
+    An anti join: the parent side is reduced to its distinct keys (a hot
+    parent key collapses in the partial aggregation before the shuffle), and
+    AQE turns it into a broadcast when it is small at run time.
     """
-    keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    keys = (parent.select(F.col(field).alias("__parent_key"))
+                  .where(F.col("__parent_key").isNotNull()).distinct())
     return (child.where(F.col(column).isNotNull())
                  .join(keys, F.col(column) == F.col("__parent_key"), "left_anti"))
 

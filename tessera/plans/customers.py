@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import change_time
 from tessera.operators import incremental as I
+from tessera.operators.ordered import next_in_group
 from tessera.operators.quality import check_not_null, check_relationships
 from tessera.session import job_warehouse
 from tessera.sources.store import read_table, replace_table, table_exists
@@ -174,22 +175,23 @@ def version_intervals(feed: DataFrame) -> DataFrame:
 
     valid_from is the change time; valid_to the customer's next later
     valid_from (NULL for the current version).  Two different versions with
-    one valid_from make the job fail.  One window on customer_sk over the
-    distinct versions.
+    one valid_from make the job fail.  The successor comes from
+    ``next_in_group``, which stays balanced when one customer holds a large
+    share of all versions.
     """
     versions = (feed.distinct()
                     .select(*[F.col(s).alias(t) for s, t in CUSTOMER_COLUMNS],
                             F.col("c_current_addr_sk").alias("customer_address_sk"),
                             change_time().alias("valid_from")))
-    w = Window.partitionBy("customer_sk").orderBy("valid_from")
-    nxt = F.lead("valid_from", 1).over(w)
-    checked = F.when(nxt == F.col("valid_from"),
-                     F.raise_error(F.concat(F.lit("two versions of customer "),
-                                            F.col("customer_sk").cast("string"),
-                                            F.lit(" share a change time"))).cast("timestamp_ntz")
-                     ).otherwise(nxt)
-    return (versions.withColumn("valid_to", checked)
-                    .withColumn("is_current", F.col("valid_to").isNull()))
+    with_next = next_in_group(versions, "customer_sk", "valid_from", "__next")
+    conflict = F.raise_error(F.concat(F.lit("two versions of customer "),
+                                      F.col("customer_sk").cast("string"),
+                                      F.lit(" share a change time")))
+    valid_to = F.when(F.col("__next") == F.col("valid_from"), conflict.cast("timestamp_ntz")) \
+                .otherwise(F.col("__next"))
+    return (with_next.withColumn("valid_to", valid_to)
+                     .withColumn("is_current", F.col("valid_to").isNull())
+                     .drop("__next"))
 
 
 def customer_version_intervals_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.numbering import global_row_number
+from tessera.operators.ordered import global_row_number
 from tessera.operators.quality import INTEGRAL, TEXT, contract_check, enforce_contract, not_true
 from tessera.operators.tags import (
     attach_tags,

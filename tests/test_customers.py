@@ -187,3 +187,14 @@ def test_version_conflict_fails(spark):
                                   cust(1, "b", "2024-01-01 00:00:00")], FEED_SCHEMA)
     with pytest.raises(Exception, match="share a change time"):
         C.version_intervals(feed).collect()
+
+
+def test_next_in_group_matches_lead_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from tessera.operators.ordered import next_in_group
+    rows = [(7, i) for i in range(300)] + [(k, i) for k in range(20) for i in range(3)] + \
+        [(None, 5), (None, 9)]
+    df = spark.createDataFrame(rows, "g bigint, t bigint")
+    got = next_in_group(df, "g", "t", "nxt", num_partitions=6)
+    expect = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t")))
+    assert bag(got.collect()) == bag(expect.collect())

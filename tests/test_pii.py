@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import mask_text
-from tessera.operators.numbering import global_row_number
+from tessera.operators.ordered import global_row_number
 from tessera.operators.tags import column_tags, masked, resolve_column_tags
 from tessera.plans import pii as P
 from tessera.sources.store import _live_segments, read_table, replace_table
