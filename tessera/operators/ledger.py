@@ -107,9 +107,10 @@ def interest_by_tier(matched: DataFrame) -> DataFrame:
 
 
 def date_bounds(ledger: DataFrame) -> tuple[Column, Column]:
-    """First and last transaction date as scalar subqueries."""
-    return (ledger.agg(F.min("transaction_date")).scalar(),
-            ledger.agg(F.max("transaction_date")).scalar())
+    """First and last transaction date, from one scalar subquery."""
+    bounds = ledger.agg(F.struct(F.min("transaction_date").alias("lo"),
+                                 F.max("transaction_date").alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def date_spine(ledger: DataFrame) -> DataFrame:

@@ -174,8 +174,9 @@ def source_freshness(df: DataFrame, loaded_at: str, now: str,
     """
     now_col = F.lit(now).cast("timestamp_ntz")
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = F.floor(F.unix_micros(now_col.cast("timestamp")) / 1_000_000
-                  - F.unix_micros(F.col("max_loaded_at").cast("timestamp")) / 1_000_000)
+    # Exact microsecond difference between two zone-less timestamps (no
+    # session time zone involved), then whole seconds rounded down.
+    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now_col) / F.lit(1_000_000))
     status = (F.when(F.col("age_seconds").isNull(), F.lit("error"))
                .when(F.col("age_seconds") > error_after_hours * 3600, F.lit("error"))
                .when(F.col("age_seconds") > warn_after_hours * 3600, F.lit("warn"))

@@ -126,3 +126,8 @@ def test_clustered_files_cover_disjoint_ranges(spark, sf001, table_path):
 def test_detail_publish_matches_reference(spark, sf001):
     assert_same_rows(P.customer_detail_publish_job(spark, sf001), duck_over(sf001),
                      P.CUSTOMER_DETAIL_PUBLISH_SQL)
+
+
+def test_row_number_output_stays_partitioned(spark, sf001):
+    numbered = P.customer_row_number_job(spark, sf001)
+    assert numbered.rdd.getNumPartitions() > 1

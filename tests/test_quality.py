@@ -100,3 +100,15 @@ def test_freshness_empty_is_error(spark):
 
 def test_dim_product_freshness_matches_reference(spark, sf001):
     assert_same_rows(dim_product_freshness_job(spark, sf001), duck_over(sf001), FRESHNESS_SQL)
+
+
+def test_freshness_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("2024-03-10 01:30:00",)], "t string") \
+        .selectExpr("to_timestamp_ntz(t) AS load_dt")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = Q.source_freshness(df, "load_dt", "2024-03-10 13:30:00.5").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.age_seconds, row.status) == (12 * 3600, "pass")
