@@ -115,6 +115,15 @@ def replace_table(df: DataFrame, table: str) -> str:
     return _write_segment(df, table, "base")
 
 
+def replace_table_from(spark: SparkSession, data, table: str,
+                       schema: T.StructType | None = None) -> str:
+    """Replace ``table`` with ``data``: a Spark DataFrame, or a pandas
+    DataFrame converted first (through Arrow when the session enables it)."""
+    if not isinstance(data, DataFrame):
+        data = spark.createDataFrame(data, schema) if schema is not None else spark.createDataFrame(data)
+    return replace_table(data, table)
+
+
 def append_table(df: DataFrame, table: str) -> str:
     """Append ``df`` to an existing table (creating it when absent)."""
     kind = "delta" if table_exists(df.sparkSession, table) else "base"

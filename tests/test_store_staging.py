@@ -121,3 +121,18 @@ def test_seed_header_must_match(spark, scratch):
     _write(f"{folder}/rates.csv", "rate_id,lo,max_balance,interest_rate\n1,0,10,0.0100\n")
     with pytest.raises(Exception):
         read_seed_csv(spark, folder, schemas.INTEREST_RATES).collect()
+
+
+def test_replace_from_pandas(spark, table_path):
+    import pandas as pd
+    from tessera.sources.store import replace_table_from
+    table = table_path("pandas")
+    replace_table_from(spark, pd.DataFrame({"a": [1, 2], "b": ["x", None]}), table)
+    assert sorted((r.a, r.b) for r in read_table(spark, table).collect()) == [(1, "x"), (2, None)]
+
+
+def test_seed_without_schema_infers_types(spark, scratch):
+    folder = f"{scratch}/seeds/infer"
+    _write(f"{folder}/rates.csv", "rate_id,min_balance,max_balance,interest_rate\n1,0,10,0.0100\n")
+    df = read_seed_csv(spark, folder)
+    assert dict(df.dtypes)["rate_id"] == "int" and df.count() == 1
