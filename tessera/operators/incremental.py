@@ -22,6 +22,7 @@ class BatchKeyConflict(ValueError):
 
 
 def _ts(value) -> Column:
+    """A timestamp literal (a date-only text means midnight), or a Column."""
     return value if isinstance(value, Column) else F.lit(str(value)).cast("timestamp_ntz")
 
 

@@ -100,9 +100,21 @@ def load_customers(spark: SparkSession, feed: DataFrame, table: str, day=None,
     return _apply_batch(spark, table, batch)
 
 
+def latest_versions(feed: DataFrame, key: str, as_of) -> DataFrame:
+    """Each key's version with the greatest change time at or before
+    ``as_of`` (one partial then final aggregation, so a hot key collapses
+    before the shuffle)."""
+    cols = feed.columns
+    return (feed.where(change_time() <= I._ts(as_of))
+                .groupBy(key)
+                .agg(F.max_by(F.struct(*cols), change_time()).alias("__v"))
+                .select(*[F.col(f"__v.{c}").alias(c) for c in cols]))
+
+
 def load_customers_denormalized(spark: SparkSession, customers: DataFrame,
                                 addresses: DataFrame, table: str, min_date=None,
-                                max_date=None, full_refresh: bool = False) -> DataFrame:
+                                max_date=None, full_refresh: bool = False,
+                                either_side: bool = False) -> DataFrame:
     """The denormalized customer load.
 
     First run: every customer row joined to its address rows.  Later runs:
@@ -110,14 +122,27 @@ def load_customers_denormalized(spark: SparkSession, customers: DataFrame,
     windowed, left-joined and upserted on customer_sk.  Because both sides
     are windowed, a changed customer whose address did not change gets NULL
     address columns and an address-only change is not picked up.
+
+    With ``either_side``, the latest customer and address versions as of
+    ``max_date`` are joined instead, and a row enters the batch when either
+    side changed in the window: address-only changes reach their customers
+    and unchanged addresses are kept.
     """
     if full_refresh or not table_exists(spark, table):
         replace_table(denormalize(customers, addresses), table)
         return read_table(spark, table)
     if min_date is None or max_date is None:
         raise ValueError("an incremental run needs min_date and max_date")
-    batch = denormalize(I.change_window_range(customers, min_date, max_date),
-                        I.change_window_range(addresses, min_date, max_date)).distinct()
+    if either_side:
+        lo, hi = I._ts(min_date), I._ts(max_date)
+        c = latest_versions(customers, "c_customer_sk", max_date)
+        a = latest_versions(addresses, "ca_address_sk", max_date)
+        changed = (F.coalesce("customer_update_dt", "customer_load_dt").between(lo, hi)
+                   | F.coalesce("address_update_dt", "address_load_dt").between(lo, hi))
+        batch = denormalize(c, a).where(changed).distinct()
+    else:
+        batch = denormalize(I.change_window_range(customers, min_date, max_date),
+                            I.change_window_range(addresses, min_date, max_date)).distinct()
     return _apply_batch(spark, table, batch)
 
 

@@ -198,3 +198,15 @@ def test_next_in_group_matches_lead_with_a_hot_key(spark):
     got = next_in_group(df, "g", "t", "nxt", num_partitions=6)
     expect = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t")))
     assert bag(got.collect()) == bag(expect.collect())
+
+
+def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, table_path):
+    customers, addresses = denorm_case
+    table = table_path("denorm_either")
+    C.load_customers_denormalized(spark, INC.changed_before(customers, "2024-01-11"),
+                                  INC.changed_before(addresses, "2024-01-11"), table, full_refresh=True)
+    got = C.load_customers_denormalized(spark, customers, addresses, table, min_date="2024-01-11",
+                                        max_date="2024-01-13", either_side=True)
+    rows = {r.customer_sk: (r.first_name, r.street_name) for r in got.collect()}
+    assert rows == {1: ("a2", "s1b"), 2: ("b2", "s2"), 3: ("c", "s3b"), 4: ("d", "s4"),
+                    5: ("e", None)}
