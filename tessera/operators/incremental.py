@@ -2,10 +2,11 @@
 checks and the keyed upsert.
 
 The upsert rewrites the target as a new snapshot (see ``sources.store``):
-matched target rows take the batch row, unmatched batch rows are added.  It
-is a left outer join of the target with the batch plus an anti join of the
-batch with the target keys: two shuffles on the key, split by AQE when a
-key is hot.
+matched target rows take the batch row, unmatched batch rows are added.  The
+target is only ever joined against the batch (its rows or its distinct
+keys), so when a day's batch is small AQE broadcasts it and the target is
+scanned once per branch without a shuffle; when both are large the joins
+shuffle on the key and AQE splits a hot key on the target side.
 """
 
 from __future__ import annotations
@@ -115,8 +116,13 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     updated = (target.join(b, target[key] == b[f"__b_{key}"], "left")
                      .select(*[F.when(matched, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c)
                                for c in cols]))
-    # Distinct keys: a hot target key collapses before the shuffle (AQE can
-    # split only the left side of an anti join).
-    target_keys = target.select(F.col(key).alias("__t_key")).where(F.col("__t_key").isNotNull()).distinct()
-    inserted = batch.join(target_keys, batch[key] == target_keys["__t_key"], "left_anti")
+    # Batch keys already in the target: the target's key column is
+    # semi-joined to the distinct batch keys (broadcast by AQE when the batch
+    # is small, so the target is only scanned), and the few keys found are
+    # anti-joined away from the batch.
+    batch_keys = batch.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    present = (target.select(F.col(key).alias("__k"))
+                     .join(batch_keys, "__k", "left_semi")
+                     .distinct())
+    inserted = batch.join(present, batch[key] == present["__k"], "left_anti")
     return updated.unionByName(inserted.select(*cols))
