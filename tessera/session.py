@@ -49,7 +49,8 @@ def job_warehouse(spark: SparkSession, source_dir: str) -> str:
     Tables built from different inputs must not share state (a stream's
     progress, an incremental target), so the folder is keyed by the source.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    key = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/tessera_{digest}"
 
 

@@ -51,18 +51,23 @@ def upsert_by_key(spark: SparkSession, table: str, changes: DataFrame, key: str)
 
 
 def _run(spark: SparkSession, stream: DataFrame, table: str, schema: T.StructType, key: str,
-         checkpoint: str) -> DataFrame:
+         checkpoint: str, processing_time: str | None = None):
+    """Run the stream into ``table``.  By default it processes everything
+    available and stops (a scheduled incremental run) and returns the table;
+    with ``processing_time`` (e.g. "5 minutes") it keeps running on that
+    trigger and the running query is returned."""
     create_table_if_absent(spark, table, schema)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         upsert_by_key(batch.sparkSession, table, batch, key)
 
-    query = (stream.writeStream
-                   .outputMode("update")
-                   .option("checkpointLocation", checkpoint)
-                   .foreachBatch(apply)
-                   .trigger(availableNow=True)
-                   .start())
+    writer = (stream.writeStream
+                    .outputMode("update")
+                    .option("checkpointLocation", checkpoint)
+                    .foreachBatch(apply))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return read_table(spark, table)
 
@@ -85,12 +90,13 @@ def latest_customers(feed: DataFrame) -> DataFrame:
 
 
 def customer_change_stream(spark: SparkSession, feed_path: str, table: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           processing_time: str | None = None):
     """Stream the customer change feed at ``feed_path`` into ``table``, one
     row per customer_sk holding its latest version."""
     feed = read_parquet_stream(spark, feed_path, schemas.CUSTOMER_DATA, max_files_per_trigger)
     return _run(spark, latest_customers(feed), table,
-                LATEST_CUSTOMER_SCHEMA, "customer_sk", checkpoint)
+                LATEST_CUSTOMER_SCHEMA, "customer_sk", checkpoint, processing_time)
 
 
 LEDGER_BALANCE_SCHEMA = T.StructType([
@@ -112,11 +118,12 @@ def ledger_balances(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_balance_stream(spark: SparkSession, ledger_path: str, table: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          processing_time: str | None = None):
     """Stream the ledger at ``ledger_path`` into a per-customer balance table."""
     ledger = read_parquet_stream(spark, ledger_path, schemas.TRANSACTION_DATA, max_files_per_trigger)
     return _run(spark, ledger_balances(ledger), table,
-                LEDGER_BALANCE_SCHEMA, "customer_id", checkpoint)
+                LEDGER_BALANCE_SCHEMA, "customer_id", checkpoint, processing_time)
 
 
 def customer_change_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -131,3 +131,23 @@ def test_detail_publish_matches_reference(spark, sf001):
 def test_row_number_output_stays_partitioned(spark, sf001):
     numbered = P.customer_row_number_job(spark, sf001)
     assert numbered.rdd.getNumPartitions() > 1
+
+
+def _largest_share(df) -> float:
+    sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_ordered_operators_spread_a_hot_key(spark):
+    from tessera.operators.ordered import _range_placed
+    hot = [(1, "same")] * 3000
+    rest = [(k, f"v{k}") for k in range(2, 6002)]
+    df = spark.createDataFrame(hot + rest, "k bigint, s string")
+    salted = df.withColumn("__salt", F.monotonically_increasing_id())
+    placed = _range_placed(salted, [F.col("k"), F.col("s"), F.col("__salt")], 8)
+    # a third of the rows are exact copies of one key, yet no partition
+    # holds much more than its eighth
+    assert _largest_share(placed) < 0.2
+    versions = spark.createDataFrame([(7, i) for i in range(3000)] + [(k, 0) for k in range(6000)],
+                                     "g bigint, t bigint")
+    assert _largest_share(_range_placed(versions, [F.col("g"), F.col("t")], 8)) < 0.2
