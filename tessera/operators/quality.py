@@ -86,6 +86,24 @@ def quality_report(checks: list[Check]) -> DataFrame:
     return report.withColumn("status", status)
 
 
+class ChecksFailed(AssertionError):
+    """Raised after a report when an error-severity check failed."""
+
+
+def require_passing(report: DataFrame) -> DataFrame:
+    """Mark the run failed when any error-severity check failed.
+
+    The report is computed once, in full (every check has run), and only
+    then is the failure raised; warn-severity failures never fail the run.
+    Returns the report rows as a DataFrame when the run passes.
+    """
+    rows = report.collect()
+    failed = [r["check_name"] for r in rows if r["status"] == "fail"]
+    if failed:
+        raise ChecksFailed(f"checks failed: {failed}")
+    return report.sparkSession.createDataFrame(rows, report.schema)
+
+
 # --- schema contracts -------------------------------------------------------
 
 INTEGRAL = "integral"

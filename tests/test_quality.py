@@ -112,3 +112,11 @@ def test_freshness_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.age_seconds, row.status) == (12 * 3600, "pass")
+
+
+def test_require_passing_raises_only_for_errors(spark):
+    bad = spark.createDataFrame([(1,)], "x int")
+    warn_only = Q.quality_report([Q.Check("w", bad, severity="warn"), Q.Check("ok", bad.where("x > 1"))])
+    assert Q.require_passing(warn_only).count() == 2
+    with pytest.raises(Q.ChecksFailed, match="e"):
+        Q.require_passing(Q.quality_report([Q.Check("e", bad), Q.Check("w", bad, severity="warn")]))
