@@ -75,11 +75,22 @@ def denormalize(customers: DataFrame, addresses: DataFrame) -> DataFrame:
                          F.col("a.update_dt").alias("address_update_dt"))
 
 
+def stage(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` once to ``table`` and read it back: later steps reuse the
+    stored rows instead of recomputing (and rescanning the feed for) the
+    plan, and the lineage is cut."""
+    replace_table(df, table)
+    return read_table(df.sparkSession, table)
+
+
 def _apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Refuse an ambiguous batch, else merge it into ``table`` as one
-    snapshot; a failed run leaves the previous snapshot current."""
-    I.require_unique_batch(batch, CUSTOMER_KEY)
-    replace_table(I.merge_upsert(read_table(spark, table), batch, CUSTOMER_KEY), table)
+    snapshot; a failed run leaves the previous snapshot current.  The batch
+    is staged first, so the feed is scanned once for the check and the
+    merge together."""
+    staged = stage(batch, f"{table}__batch")
+    I.require_unique_batch(staged, CUSTOMER_KEY)
+    replace_table(I.merge_upsert(read_table(spark, table), staged, CUSTOMER_KEY), table)
     return read_table(spark, table)
 
 
@@ -240,9 +251,11 @@ def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str,
     day; re-applying a committed chunk is harmless since it only updates.
     """
     progress_table = f"{table}__progress"
-    rows = (rename_customers(feed).distinct()
-            .withColumn("__change", target_change_time())
-            .withColumn("__day", F.to_date("__change")))
+    # The distinct feed is staged once; the conflict scan, the bounds and
+    # every chunk read the staged rows.
+    rows = stage(rename_customers(feed).distinct()
+                 .withColumn("__change", target_change_time())
+                 .withColumn("__day", F.to_date("__change")), f"{table}__replay_input")
     conflict_days = (rows.groupBy(CUSTOMER_KEY, "__day").count()
                          .where(F.col(CUSTOMER_KEY).isNotNull() & (F.col("count") > 1))
                          .select("__day"))
