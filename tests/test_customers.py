@@ -27,6 +27,7 @@ def ts(text: str) -> dt.datetime:
 
 
 def cust(sk, name, load, update=None, addr=None):
+    # Customer rows made up for the tests; names and e-mails are not real.
     return (sk, f"ID{sk}", None, None, addr if addr is not None else sk, "Mr", name, "L", "X",
             f"{name}@example.com", ts(load), ts(update) if update else None)
 

@@ -21,6 +21,7 @@ TAG_SCHEMA = "object_database string, object_schema string, object_name string,
 
 
 def test_mask_classes_per_code_point(spark):
+    # Made-up e-mail and text for the test.
     df = spark.createDataFrame([("Ab1@x.io",), ("Éß 9٣ \U0001D400z-",), (None,)], "s string")
     got = [r[0] for r in df.select(mask_text("s")).collect()]
     assert got == ["Xxn@x.xx", "Xx nn Xx-", None]

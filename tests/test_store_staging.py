@@ -107,6 +107,7 @@ def test_seed_load_types_and_spaces(spark, scratch, table_path):
 @pytest.mark.parametrize("bad", ["1,10,2024-03-01,100.00\n", "x,10,2024-03-01,1.00,credit\n",
                                  "1,10,2024-13-45,1.00,credit\n", "1,10,2024-03-01,1.00,credit,9\n"])
 def test_seed_load_fails_whole_on_malformed_line(spark, scratch, table_path, bad):
+    # Deliberately malformed CSV lines, made up for the test.
     folder = f"{scratch}/seeds/bad_{abs(hash(bad))}"
     _write(f"{folder}/ledger.csv", "transaction_id,customer_id,transaction_date,amount,transaction_type\n"
            "5,1,2024-03-01,1.00,credit\n" + bad)
@@ -117,6 +118,7 @@ def test_seed_load_fails_whole_on_malformed_line(spark, scratch, table_path, bad
 
 
 def test_seed_header_must_match(spark, scratch):
+    # A deliberately wrong header, made up for the test.
     folder = f"{scratch}/seeds/header"
     _write(f"{folder}/rates.csv", "rate_id,lo,max_balance,interest_rate\n1,0,10,0.0100\n")
     with pytest.raises(Exception):
