@@ -29,6 +29,28 @@ DEFAULT_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_mb: int = 128) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of Parquet on
+    ``total_cores`` executor cores.
+
+    Scan splits are ``target_partition_mb`` (x2 for compressed Parquet, which
+    grows in memory), the initial shuffle width gives every partition about
+    that much data and at least two waves of tasks, and AQE coalesces
+    small partitions back to the same advisory size and splits skewed ones.
+    """
+    parts = max(2 * total_cores, -(-input_bytes // (target_partition_mb * MB)))
+    return {
+        "spark.sql.files.maxPartitionBytes": f"{2 * target_partition_mb}m",
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * target_partition_mb}m",
+    }
+
+
 def build_session(app_name: str = "tessera", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the defaults above plus ``conf`` overrides."""
