@@ -50,3 +50,24 @@ def mask_text(c: str | Column) -> Column:
     upper = F.regexp_replace(_col(c), r"\p{Lu}", "X")
     lower = F.regexp_replace(upper, r"\p{Ll}", "x")
     return F.regexp_replace(lower, r"\p{Nd}", "n")
+
+
+def as_date(text: str | Column, fmt: str | None = None) -> Column:
+    """Text to date (ISO ``yyyy-MM-dd`` unless ``fmt`` is given)."""
+    return F.to_date(_col(text), fmt) if fmt else F.to_date(_col(text))
+
+
+def add_days(date: str | Column, days: int | Column) -> Column:
+    """A date plus a number of days (negative goes back)."""
+    return F.date_add(_col(date), days if isinstance(days, Column) else F.lit(days))
+
+
+def days_between(later: str | Column, earlier: str | Column) -> Column:
+    """Whole days from ``earlier`` to ``later`` as an int (negative when
+    ``later`` is before ``earlier``); unlike ``-`` on dates, not an interval."""
+    return F.datediff(_col(later), _col(earlier)).cast("int")
+
+
+def today() -> Column:
+    """The session's current date; keep it out of repeatable results."""
+    return F.current_date()

@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import add_days, as_date, days_between
 from tessera.operators.ranges import band_join
 
 BALANCE = "decimal(38,2)"
 
 
 def _as_date(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(str(value)).cast("date")
+    return value if isinstance(value, Column) else as_date(F.lit(str(value)))
 
 
 def daily_totals(ledger: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def balance_intervals(ledger: DataFrame, period_end) -> DataFrame:
                     F.sum("day_total").over(cumulative).cast(BALANCE).alias("running_total"),
                     nxt.alias("next_transaction_date"))
             .withColumn("difference_days",
-                        F.datediff("next_transaction_date", "transaction_date").cast("int")))
+                        days_between("next_transaction_date", "transaction_date")))
 
 
 def balance_tier_match(intervals: DataFrame, rates: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def daily_balance_grid(ledger: DataFrame) -> DataFrame:
     _, hi = date_bounds(ledger)
     w = _customer_days()
     cumulative = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_day = F.coalesce(F.date_sub(F.lead("transaction_date", 1).over(w), 1), hi)
+    last_day = F.coalesce(add_days(F.lead("transaction_date", 1).over(w), -1), hi)
     spans = (daily_totals(ledger)
              .select("customer_id", "transaction_date",
                      F.sum("day_total").over(cumulative).cast(BALANCE).alias("balance"),

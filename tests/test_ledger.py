@@ -157,3 +157,11 @@ def test_empty_ledger_gives_empty_spine(spark):
 def test_running_balance_windows_after_daily_aggregation(spark, sf001):
     plan = I.running_balance_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Window") < plan.index("partial_sum")
+
+
+def test_date_helpers(spark):
+    from tessera.functions import add_days, as_date, days_between, today
+    row = spark.range(1).select(as_date(F.lit("2024-04-01")).alias("d")).select(
+        add_days("d", -1).alias("prev"), days_between(F.col("d"), as_date(F.lit("2024-04-05"))).alias("n"),
+        (today() >= F.col("d")).alias("after")).first()
+    assert (row.prev, row.n, row.after) == (dt.date(2024, 3, 31), -4, True)
