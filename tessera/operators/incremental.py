@@ -22,7 +22,7 @@ class BatchKeyConflict(ValueError):
     ambiguous; the run is refused and the target left as it was."""
 
 
-def _ts(value) -> Column:
+def as_timestamp(value) -> Column:
     """A timestamp literal (a date-only text means midnight), or a Column."""
     return value if isinstance(value, Column) else F.lit(str(value)).cast("timestamp_ntz")
 
@@ -46,13 +46,13 @@ def change_window_range(df: DataFrame, min_date, max_date, update_col: str = "up
 
     A date-only bound means midnight, so later changes on ``max_date`` are
     outside the window."""
-    return df.where(_change_between(_ts(min_date), _ts(max_date), True, update_col, load_col))
+    return df.where(_change_between(as_timestamp(min_date), as_timestamp(max_date), True, update_col, load_col))
 
 
 def change_window_day(df: DataFrame, day, update_col: str = "update_dt",
                       load_col: str = "load_dt") -> DataFrame:
     """Rows changed during the half-open day [day, day + 1)."""
-    lo = _ts(day)
+    lo = as_timestamp(day)
     hi = lo + F.expr("INTERVAL 1 DAY")
     return df.where(_change_between(lo, hi, False, update_col, load_col))
 
@@ -60,7 +60,7 @@ def change_window_day(df: DataFrame, day, update_col: str = "update_dt",
 def changed_before(df: DataFrame, bound, update_col: str = "update_dt",
                    load_col: str = "load_dt") -> DataFrame:
     """Rows whose change time is strictly before ``bound``."""
-    return df.where(change_time(update_col, load_col) < _ts(bound))
+    return df.where(change_time(update_col, load_col) < as_timestamp(bound))
 
 
 def high_watermark(df: DataFrame, ts: Column) -> DataFrame:

@@ -116,7 +116,7 @@ def latest_versions(feed: DataFrame, key: str, as_of) -> DataFrame:
     ``as_of`` (one partial then final aggregation, so a hot key collapses
     before the shuffle)."""
     cols = feed.columns
-    return (feed.where(change_time() <= I._ts(as_of))
+    return (feed.where(change_time() <= I.as_timestamp(as_of))
                 .groupBy(key)
                 .agg(F.max_by(F.struct(*cols), change_time()).alias("__v"))
                 .select(*[F.col(f"__v.{c}").alias(c) for c in cols]))
@@ -145,7 +145,7 @@ def load_customers_denormalized(spark: SparkSession, customers: DataFrame,
     if min_date is None or max_date is None:
         raise ValueError("an incremental run needs min_date and max_date")
     if either_side:
-        lo, hi = I._ts(min_date), I._ts(max_date)
+        lo, hi = I.as_timestamp(min_date), I.as_timestamp(max_date)
         c = latest_versions(customers, "c_customer_sk", max_date)
         a = latest_versions(addresses, "ca_address_sk", max_date)
         changed = (F.coalesce("customer_update_dt", "customer_load_dt").between(lo, hi)
