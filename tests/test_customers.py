@@ -196,9 +196,10 @@ def test_next_in_group_matches_lead_with_a_hot_key(spark):
     rows = [(7, i) for i in range(300)] + [(k, i) for k in range(20) for i in range(3)] + \
         [(None, 5), (None, 9)]
     df = spark.createDataFrame(rows, "g bigint, t bigint")
-    got = next_in_group(df, "g", "t", "nxt", num_partitions=6)
     expect = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t")))
-    assert bag(got.collect()) == bag(expect.collect())
+    for limit in [0, 10 ** 6]:
+        got = next_in_group(df, "g", "t", "nxt", num_partitions=6, max_rows_per_task=limit)
+        assert bag(got.collect()) == bag(expect.collect())
 
 
 def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, table_path):

@@ -27,12 +27,13 @@ def test_mask_classes_per_code_point(spark):
     assert got == ["Xxn@x.xx", "Xx nn Xx-", None]
 
 
+@pytest.mark.parametrize("small", [0, 10 ** 6])
 @pytest.mark.parametrize("parts", [1, 3, 8])
-def test_row_number_is_gapless_for_any_split(spark, parts):
+def test_row_number_is_gapless_for_any_split(spark, parts, small):
     rows = [(None, "z"), (3, "a"), (3, "a"), (3, None), (1, "b"), (2, "c")] * 5 + [(7, "q")] * 40
     df = spark.createDataFrame(rows, "k bigint, s string").repartition(parts)
     got = global_row_number(df, [F.col("k").asc_nulls_last(), F.col("s").asc_nulls_last()],
-                            num_partitions=parts).collect()
+                            num_partitions=parts, max_rows_per_task=small).collect()
     assert sorted(r.rn for r in got) == list(range(1, len(rows) + 1))
     ordered = [(r.k, r.s) for r in sorted(got, key=lambda r: r.rn)]
     key = [(k is None, k or 0, s is None, s or "") for k, s in ordered]
@@ -129,9 +130,11 @@ def test_detail_publish_matches_reference(spark, sf001):
                      P.CUSTOMER_DETAIL_PUBLISH_SQL)
 
 
-def test_row_number_output_stays_partitioned(spark, sf001):
-    numbered = P.customer_row_number_job(spark, sf001)
+def test_large_tables_are_numbered_without_one_task(spark, sf001):
+    contacts = read_source(spark, sf001, "customer_contact")
+    numbered = global_row_number(contacts, [F.col("customerid")], max_rows_per_task=100)
     assert numbered.rdd.getNumPartitions() > 1
+    assert sorted(r.rn for r in numbered.select("rn").collect()) == list(range(1, contacts.count() + 1))
 
 
 def _largest_share(df) -> float:
