@@ -5,7 +5,7 @@
 
 Jobs that publish tables write them under the session's warehouse
 (``spark.sql.warehouse.dir``); the job's result is shown, or counted with
-``--count``.
+``--count``.  A test run whose error-severity tests fail exits with 1.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ JOBS = {
     "order_items": orders.order_items_job,
     "order_items_summary": orders.order_items_summary_job,
     "order_mart_quality_report": order_quality.order_mart_quality_report_job,
+    "order_mart_test_run": order_quality.order_mart_test_run,
     "account_interest": interest.account_interest_job,
     "interest_parity_split": interest.interest_parity_split_job,
     "interest_by_tier": interest.interest_by_tier_job,
@@ -59,9 +60,14 @@ def main(argv: list[str]) -> int:
         return 0
     if args.job not in JOBS or not args.source_dir:
         parser.error("give a job from 'list' and a source folder")
+    from tessera.operators.quality import ChecksFailed
     from tessera.session import build_session
     spark = build_session(master=args.master)
-    result = JOBS[args.job](spark, args.source_dir)
+    try:
+        result = JOBS[args.job](spark, args.source_dir)
+    except ChecksFailed as failed:
+        print(failed, file=sys.stderr)
+        return 1
     if args.count:
         print(result.count())
     else:

@@ -12,9 +12,11 @@ from tessera.operators.quality import (
     check_relationships,
     check_unique,
     quality_report,
+    require_passing,
 )
 from tessera.plans import orders as O
 from tessera.session import job_warehouse
+from tessera.sources.store import read_table, replace_table
 from tessera.sources.tables import read_source
 
 # Order statuses the fact table may hold.
@@ -79,11 +81,22 @@ def order_mart_checks(orders: DataFrame, lineitem: DataFrame, fct: DataFrame) ->
 
 
 def order_mart_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the fact table, then test it and its sources in one report."""
-    fct = O.build_fct_orders(spark, source_dir, f"{job_warehouse(spark, source_dir)}/fct_orders")
+    """Build the fact table, then test it and its sources in one report.
+
+    Every test runs (a failing one never stops the others) and the report is
+    stored as the record of the run before it is returned."""
+    wh = job_warehouse(spark, source_dir)
+    fct = O.build_fct_orders(spark, source_dir, f"{wh}/fct_orders")
     checks = order_mart_checks(read_source(spark, source_dir, "orders"),
                                read_source(spark, source_dir, "lineitem"), fct)
-    return quality_report(checks)
+    replace_table(quality_report(checks), f"{wh}/order_mart_test_results")
+    return read_table(spark, f"{wh}/order_mart_test_results")
+
+
+def order_mart_test_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled test run: the stored report, and a failed run
+    (``ChecksFailed``) when any error-severity test failed."""
+    return require_passing(order_mart_quality_report_job(spark, source_dir))
 
 
 # Reference SQL (DuckDB) for the checks.

@@ -120,3 +120,23 @@ def test_require_passing_raises_only_for_errors(spark):
     assert Q.require_passing(warn_only).count() == 2
     with pytest.raises(Q.ChecksFailed, match="e"):
         Q.require_passing(Q.quality_report([Q.Check("e", bad), Q.Check("w", bad, severity="warn")]))
+
+
+def test_order_mart_test_run_fails_on_error_checks(spark, table_path):
+    # Made-up orders with a repeated key and an unknown status, for the test.
+    folder = table_path("mart_src")
+    spark.createDataFrame([(1, 7, "F", 1.0, None, "1"), (1, 7, "X", 1.0, None, "1")],
+                          "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
+                          "o_orderdate timestamp_ntz, o_orderpriority string") \
+        .write.parquet(f"{folder}/orders.parquet")
+    spark.createDataFrame([(1, 2, 3, 1, 1.0, 2.5, 0.0, 0.0, "N", "O", None)],
+                          "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, "
+                          "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
+                          "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz") \
+        .write.parquet(f"{folder}/lineitem.parquet")
+    report = {r.check_name: r.status for r in order_quality.order_mart_quality_report_job(spark, folder).collect()}
+    assert report["unique_orders_o_orderkey"] == "fail"
+    assert report["accepted_values_fct_orders_status_code"] == "fail"
+    assert report["relationships_lineitem_l_orderkey_orders"] == "pass"
+    with pytest.raises(Q.ChecksFailed):
+        order_quality.order_mart_test_run(spark, folder)
