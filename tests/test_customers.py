@@ -212,3 +212,10 @@ def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, tabl
     rows = {r.customer_sk: (r.first_name, r.street_name) for r in got.collect()}
     assert rows == {1: ("a2", "s1b"), 2: ("b2", "s2"), 3: ("c", "s3b"), 4: ("d", "s4"),
                     5: ("e", None)}
+
+
+def test_replay_commit_size_does_not_change_the_result(spark, sf001, table_path):
+    feed = read_source(spark, sf001, "customer_data")
+    whole = C.replay_daily_merges(spark, feed, table_path("replay_whole")).collect()
+    weekly = C.replay_daily_merges(spark, feed, table_path("replay_weekly"), days_per_commit=7).collect()
+    assert bag(whole) == bag(weekly)
