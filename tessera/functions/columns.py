@@ -7,8 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that stands in for a NULL part of a hashed key, so (1, NULL) and
-# (NULL, 1) hash to different, non-NULL keys.
-NULL_KEY_SENTINEL = "_surrogate_key_null_"
+# (NULL, 1) hash to different, non-NULL keys.  It is the sentinel of the
+# common warehouse surrogate-key macro, so keys with NULL parts equal the
+# keys that macro builds.
+NULL_KEY_SENTINEL = "_dbt_utils_surrogate_key_null_"
 
 # Floor used by high-water marks when a table holds no change time yet.
 WATERMARK_FLOOR = "1900-01-01 00:00:00"

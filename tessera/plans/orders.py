@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import surrogate_key
+from tessera.functions.columns import NULL_KEY_SENTINEL, surrogate_key
 from tessera.session import job_warehouse
 from tessera.sources.store import read_table, replace_table
 from tessera.sources.tables import read_source
@@ -142,9 +142,9 @@ SELECT o_orderkey AS order_key, o_custkey AS customer_key, o_orderstatus AS stat
 FROM orders
 """
 
-STG_LINE_ITEMS_SQL = """
-SELECT md5(coalesce(CAST(l_orderkey AS VARCHAR), '_surrogate_key_null_') || '-' ||
-           coalesce(CAST(l_linenumber AS VARCHAR), '_surrogate_key_null_')) AS order_item_key,
+STG_LINE_ITEMS_SQL = f"""
+SELECT md5(coalesce(CAST(l_orderkey AS VARCHAR), '{NULL_KEY_SENTINEL}') || '-' ||
+           coalesce(CAST(l_linenumber AS VARCHAR), '{NULL_KEY_SENTINEL}')) AS order_item_key,
        l_orderkey AS order_key, l_partkey AS part_key, l_linenumber AS line_number,
        l_quantity AS quantity, l_extendedprice AS extended_price,
        l_discount AS discount_percentage, l_tax AS tax_rate
