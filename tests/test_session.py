@@ -17,3 +17,14 @@ def test_job_warehouse_is_keyed_by_source(spark):
     a, b = job_warehouse(spark, "/data/a"), job_warehouse(spark, "/data/b")
     assert a != b and a == job_warehouse(spark, "/data/a/")
     assert job_warehouse(spark, "s3a://bucket/x") != job_warehouse(spark, "s3a://bucket/y")
+
+
+def test_command_line_lists_jobs():
+    import os
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-m", "tessera", "list"], cwd=repo, capture_output=True,
+                         text=True, timeout=120)
+    assert out.returncode == 0
+    assert {"fct_orders", "account_interest", "order_mart_test_run"} <= set(out.stdout.split())
