@@ -155,3 +155,22 @@ def test_ordered_operators_spread_a_hot_key(spark):
     versions = spark.createDataFrame([(7, i) for i in range(3000)] + [(k, 0) for k in range(6000)],
                                      "g bigint, t bigint")
     assert _largest_share(_range_placed(versions, [F.col("g"), F.col("t")], 8)) < 0.2
+
+
+def _scanned_rows(df) -> int:
+    df.collect()
+    leaf = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return leaf.metrics().apply("numOutputRows").value()
+
+
+def test_clustering_lets_id_lookups_skip_files(spark, sf001, table_path):
+    from tessera.sources.store import clustered
+    contacts = read_source(spark, sf001, "customer_contact")
+    total = contacts.count()
+    target = contacts.agg(F.min("customerid")).first()[0] + 5
+    sorted_table, plain_table = table_path("clustered_lookup"), table_path("plain_lookup")
+    replace_table(clustered(contacts, ["customerid"], 8), sorted_table)
+    replace_table(contacts.repartition(8), plain_table)
+    lookup = F.col("customerid") == target
+    assert _scanned_rows(read_table(spark, sorted_table).where(lookup)) <= total // 4
+    assert _scanned_rows(read_table(spark, plain_table).where(lookup)) == total
