@@ -167,7 +167,10 @@ def test_clustering_lets_id_lookups_skip_files(spark, sf001, table_path):
     from tessera.sources.store import clustered
     contacts = read_source(spark, sf001, "customer_contact")
     total = contacts.count()
-    target = contacts.agg(F.min("customerid")).first()[0] + 5
+    # an id in the middle of the range: every unclustered file's min/max
+    # covers it, one clustered file does
+    low, high = contacts.agg(F.min("customerid"), F.max("customerid")).first()
+    target = (low + high) // 2
     sorted_table, plain_table = table_path("clustered_lookup"), table_path("plain_lookup")
     replace_table(clustered(contacts, ["customerid"], 8), sorted_table)
     replace_table(contacts.repartition(8), plain_table)
