@@ -94,6 +94,33 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def table_history(spark: SparkSession, table: str) -> list[str]:
+    """Committed snapshots (``.base``) and appends (``.delta``), oldest first."""
+    return _committed_segments(spark, table.rstrip("/"))
+
+
+def read_table_as_of(spark: SparkSession, table: str, segment: str) -> DataFrame:
+    """The table as it was when ``segment`` (a name from ``table_history``)
+    was the newest commit: its last base at or before it plus the appends
+    in between."""
+    table = table.rstrip("/")
+    names = _committed_segments(spark, table)
+    if segment not in names:
+        raise TableNotFound(f"{table}/{segment}")
+    upto = names[:names.index(segment) + 1]
+    bases = [i for i, n in enumerate(upto) if n.endswith(".base")]
+    if not bases:
+        raise TableNotFound(f"{table}/{segment}")
+    paths = [f"{table}/{name}" for name in upto[bases[-1]:]]
+    return spark.read.schema(_read_schema(spark, paths[0])).parquet(*paths)
+
+
+def restore_table(spark: SparkSession, table: str, segment: str) -> str:
+    """Make an earlier state current again by committing it as a new
+    snapshot; history is kept."""
+    return replace_table(read_table_as_of(spark, table, segment), table)
+
+
 def _write_segment(df: DataFrame, table: str, kind: str) -> str:
     spark = df.sparkSession
     table = table.rstrip("/")

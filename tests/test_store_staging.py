@@ -138,3 +138,17 @@ def test_seed_without_schema_infers_types(spark, scratch):
     _write(f"{folder}/rates.csv", "rate_id,min_balance,max_balance,interest_rate\n1,0,10,0.0100\n")
     df = read_seed_csv(spark, folder)
     assert dict(df.dtypes)["rate_id"] == "int" and df.count() == 1
+
+
+def test_history_read_as_of_and_restore(spark, table_path):
+    from tessera.sources.store import read_table_as_of, restore_table, table_history
+    table = table_path("hist")
+    replace_table(spark.createDataFrame([(1,)], "a int"), table)
+    append_table(spark.createDataFrame([(2,)], "a int"), table)
+    replace_table(spark.createDataFrame([(9,)], "a int"), table)
+    first, appended, replaced = table_history(spark, table)
+    assert sorted(r.a for r in read_table_as_of(spark, table, appended).collect()) == [1, 2]
+    assert [r.a for r in read_table_as_of(spark, table, first).collect()] == [1]
+    restore_table(spark, table, appended)
+    assert sorted(r.a for r in read_table(spark, table).collect()) == [1, 2]
+    assert len(table_history(spark, table)) == 4
