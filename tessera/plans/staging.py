@@ -44,16 +44,23 @@ def too_long_reason(columns: list[str] = STAGE_TEXT_COLUMNS,
 
 
 def validate_stage(spark: SparkSession, landing: DataFrame, stage_table: str,
-                   quarantine_table: str) -> DataFrame:
+                   quarantine_table: str, append: bool = False) -> DataFrame:
     """Load the landing rows that fit the stage's declared lengths into the
     stage, write the others with a reason to a quarantine table, and return
-    the quarantined rows."""
+    this batch's quarantined rows.
+
+    By default the batch replaces both tables; with ``append`` it is added
+    to them, as when the stage is filled batch by batch between resets.
+    """
     checked = landing.withColumn("reason", too_long_reason())
-    replace_table(checked.where(F.col("reason").isNull()).drop("reason")
-                         .select(*[F.col(f.name).alias(f.name, metadata=f.metadata)
-                                   for f in STAGE_SCHEMA.fields]), stage_table)
-    replace_table(checked.where(F.col("reason").isNotNull()), quarantine_table)
-    return read_table(spark, quarantine_table)
+    passing = (checked.where(F.col("reason").isNull()).drop("reason")
+                      .select(*[F.col(f.name).alias(f.name, metadata=f.metadata)
+                                for f in STAGE_SCHEMA.fields]))
+    refused = checked.where(F.col("reason").isNotNull())
+    write = append_table if append else replace_table
+    write(passing, stage_table)
+    write(refused, quarantine_table)
+    return refused if append else read_table(spark, quarantine_table)
 
 
 def stage_customer_validate_job(spark: SparkSession, source_dir: str) -> DataFrame:

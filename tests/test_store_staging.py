@@ -152,3 +152,13 @@ def test_history_read_as_of_and_restore(spark, table_path):
     restore_table(spark, table, appended)
     assert sorted(r.a for r in read_table(spark, table).collect()) == [1, 2]
     assert len(table_history(spark, table)) == 4
+
+
+def test_stage_validate_appends_batches(spark, table_path):
+    # Made-up landing rows for the test.
+    rows = [("1", "n", "s", "c", "st", None), ("2", "x" * 300, "s", "c", "st", None)]
+    landing = spark.createDataFrame(rows, schemas.STAGE_CUSTOMER)
+    stage, quarantine = table_path("stage_app"), table_path("q_app")
+    S.validate_stage(spark, landing, stage, quarantine, append=True)
+    S.validate_stage(spark, landing, stage, quarantine, append=True)
+    assert read_table(spark, stage).count() == 2 and read_table(spark, quarantine).count() == 2
