@@ -26,6 +26,10 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark removes the checkpoint files it wrote once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (one entry per customer) kept in RocksDB on local disk
+    # rather than on the JVM heap, so it can grow with the number of keys.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
