@@ -70,3 +70,16 @@ def test_decimal_values_between_integer_bands(spark):
                                      "row_id int, x decimal(12,2)")
     got = band_join(value_df, F.col("x"), band_df, "lo", "hi").collect()
     assert [(r.row_id, r.rate_id) for r in got] == [(1, 1)]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 50)),
+                     max_size=40, unique_by=lambda r: r),
+       parts=st.integers(1, 6))
+def test_next_in_group_equals_lead(spark, rows, parts):
+    from pyspark.sql import Window
+    from tessera.operators.ordered import next_in_group
+    df = spark.createDataFrame(rows, "g bigint, t bigint")
+    got = next_in_group(df, "g", "t", "nxt", num_partitions=parts, max_rows_per_task=0)
+    expect = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t")))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expect.collect()))
