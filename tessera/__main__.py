@@ -2,6 +2,7 @@
 
     python -m tessera list
     python -m tessera <job> <source_dir> [--master local[8]] [--show 20]
+        [--conf key=value ...] [--input-gb N --cores N]
 
 Jobs that publish tables write them under the session's warehouse
 (``spark.sql.warehouse.dir``); the job's result is shown, or counted with
@@ -16,35 +17,20 @@ import sys
 from tessera.plans import customers, interest, order_quality, orders, pii, staging
 from tessera.streaming import upserted
 
-JOBS = {
-    "fct_orders": orders.fct_orders_job,
-    "stg_orders": orders.stg_orders_job,
-    "stg_line_items": orders.stg_line_items_job,
-    "order_items": orders.order_items_job,
-    "order_items_summary": orders.order_items_summary_job,
-    "order_mart_quality_report": order_quality.order_mart_quality_report_job,
-    "order_mart_test_run": order_quality.order_mart_test_run,
-    "account_interest": interest.account_interest_job,
-    "interest_parity_split": interest.interest_parity_split_job,
-    "interest_by_tier": interest.interest_by_tier_job,
-    "running_balance": interest.running_balance_job,
-    "balance_intervals": interest.balance_intervals_job,
-    "daily_balance_grid": interest.daily_balance_grid_job,
-    "rate_band_check": interest.rate_band_check_job,
-    "ledger_balance_stream": upserted.ledger_balance_stream_job,
-    "customer_full_load": customers.customer_full_load_job,
-    "customer_denormalized_full": customers.customer_denormalized_full_job,
-    "customer_daily_replay": customers.customer_daily_replay_job,
-    "customer_version_intervals": customers.customer_version_intervals_job,
-    "customer_change_stream": upserted.customer_change_stream_job,
-    "stage_customer_validate": staging.stage_customer_validate_job,
-    "dim_product_freshness": staging.dim_product_freshness_job,
-    "customer_detail_publish": pii.customer_detail_publish_job,
-    "customer_clustered_publish": pii.customer_clustered_publish_job,
-    "customer_tagged_publish": pii.customer_tagged_publish_job,
-    "customer_masked_view": pii.customer_masked_view_job,
-    "customer_row_number": pii.customer_row_number_job,
-}
+
+def _jobs() -> dict:
+    """Every ``<name>_job(spark, source_dir)`` of the plan and stream modules,
+    by name, plus the order-mart test run."""
+    found = {}
+    for module in (orders, order_quality, interest, customers, pii, staging, upserted):
+        for attr, fn in vars(module).items():
+            if attr.endswith("_job") and callable(fn):
+                found[attr[:-len("_job")]] = fn
+    found["order_mart_test_run"] = order_quality.order_mart_test_run
+    return found
+
+
+JOBS = _jobs()
 
 
 def main(argv: list[str]) -> int:
@@ -54,6 +40,11 @@ def main(argv: list[str]) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--count", action="store_true")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="a Spark setting; may be repeated")
+    parser.add_argument("--input-gb", type=float, default=None,
+                        help="input size, to size shuffles and scans (with --cores)")
+    parser.add_argument("--cores", type=int, default=None, help="total executor cores")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(sorted(JOBS)))
@@ -61,8 +52,14 @@ def main(argv: list[str]) -> int:
     if args.job not in JOBS or not args.source_dir:
         parser.error("give a job from 'list' and a source folder")
     from tessera.operators.quality import ChecksFailed
-    from tessera.session import build_session
-    spark = build_session(master=args.master)
+    from tessera.session import build_session, scale_conf
+    conf = {}
+    if args.input_gb is not None and args.cores:
+        conf.update(scale_conf(int(args.input_gb * 1024 ** 3), args.cores))
+    for item in args.conf:
+        key, _, value = item.partition("=")
+        conf[key] = value
+    spark = build_session(master=args.master, conf=conf)
     try:
         result = JOBS[args.job](spark, args.source_dir)
     except ChecksFailed as failed:
