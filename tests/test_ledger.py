@@ -165,3 +165,17 @@ def test_date_helpers(spark):
         add_days("d", -1).alias("prev"), days_between(F.col("d"), as_date(F.lit("2024-04-05"))).alias("n"),
         (today() >= F.col("d")).alias("after")).first()
     assert (row.prev, row.n, row.after) == (dt.date(2024, 3, 31), -4, True)
+
+
+def test_parity_split_writes_both_tables(spark, sf001):
+    from tessera.session import job_warehouse
+    from tessera.sources.store import read_table
+    out = I.interest_parity_split_job(spark, sf001)
+    wh = job_warehouse(spark, sf001)
+    even, odd = read_table(spark, f"{wh}/customer_even"), read_table(spark, f"{wh}/customer_odd")
+    assert even.where(F.col("customer_id") % 2 != 0).count() == 0
+    assert odd.where(F.col("customer_id") % 2 == 0).count() == 0
+    published = read_table(spark, f"{wh}/customer_account_balance")
+    assert even.count() + odd.count() == published.where(F.col("customer_id").isNotNull()).count()
+    assert out.count() == even.count() + odd.count()
+    assert even.columns == odd.columns == ["customer_id", "interest_earned"]
