@@ -40,21 +40,44 @@ def _change_between(lo: Column, hi: Column, hi_inclusive: bool,
             | (F.col(update_col).isNull() & _in_range(load_col, lo, hi, hi_inclusive)))
 
 
+def with_change_date(df: DataFrame, update_col: str = "update_dt", load_col: str = "load_dt",
+                     name: str = "change_date") -> DataFrame:
+    """Add the change time's calendar date as a column.
+
+    Parquet statistics on zone-less timestamp columns do not let Spark skip
+    row groups, while statistics on a DATE column do.  A feed stored with
+    this column (sorted or partitioned by it) lets the change windows below
+    skip everything outside the window when given ``date_col``."""
+    return df.withColumn(name, F.to_date(change_time(update_col, load_col)))
+
+
+def _on_days(date_col: str | None, lo: Column, hi: Column) -> Column:
+    # A redundant, skippable bound on the stored change date; the exact
+    # timestamp test is kept beside it.
+    if date_col is None:
+        return F.lit(True)
+    return F.col(date_col).between(F.to_date(lo), F.to_date(hi))
+
+
 def change_window_range(df: DataFrame, min_date, max_date, update_col: str = "update_dt",
-                        load_col: str = "load_dt") -> DataFrame:
+                        load_col: str = "load_dt", date_col: str | None = None) -> DataFrame:
     """Rows whose change time lies in the closed range [min_date, max_date].
 
     A date-only bound means midnight, so later changes on ``max_date`` are
-    outside the window."""
-    return df.where(_change_between(as_timestamp(min_date), as_timestamp(max_date), True, update_col, load_col))
+    outside the window.  ``date_col`` names a stored change-date column
+    (see ``with_change_date``) used to skip data."""
+    lo, hi = as_timestamp(min_date), as_timestamp(max_date)
+    return df.where(_on_days(date_col, lo, hi)
+                    & _change_between(lo, hi, True, update_col, load_col))
 
 
 def change_window_day(df: DataFrame, day, update_col: str = "update_dt",
-                      load_col: str = "load_dt") -> DataFrame:
-    """Rows changed during the half-open day [day, day + 1)."""
+                      load_col: str = "load_dt", date_col: str | None = None) -> DataFrame:
+    """Rows changed during the half-open day [day, day + 1); ``date_col`` as
+    in ``change_window_range``."""
     lo = as_timestamp(day)
     hi = lo + F.expr("INTERVAL 1 DAY")
-    return df.where(_change_between(lo, hi, False, update_col, load_col))
+    return df.where(_on_days(date_col, lo, lo) & _change_between(lo, hi, False, update_col, load_col))
 
 
 def changed_before(df: DataFrame, bound, update_col: str = "update_dt",

@@ -219,3 +219,26 @@ def test_replay_commit_size_does_not_change_the_result(spark, sf001, table_path)
     whole = C.replay_daily_merges(spark, feed, table_path("replay_whole")).collect()
     weekly = C.replay_daily_merges(spark, feed, table_path("replay_weekly"), days_per_commit=7).collect()
     assert bag(whole) == bag(weekly)
+
+
+def _scanned_rows(df) -> int:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics() \
+        .apply("numOutputRows").value()
+
+
+def test_stored_change_date_lets_windows_skip_data(spark, sf001, table_path):
+    from tessera.sources.store import clustered, replace_table
+    feed = read_source(spark, sf001, "customer_data")
+    table = table_path("dated_feed")
+    replace_table(clustered(INC.with_change_date(feed), ["change_date"], 8), table)
+    stored = read_table(spark, table)
+    plain_day = INC.change_window_day(feed, "2024-02-15")
+    dated_day = INC.change_window_day(stored, "2024-02-15", date_col="change_date")
+    assert bag(dated_day.drop("change_date").collect()) == bag(plain_day.collect())
+    plain_range = INC.change_window_range(feed, "2024-02-10", "2024-02-12")
+    dated_range = INC.change_window_range(stored, "2024-02-10", "2024-02-12", date_col="change_date")
+    assert bag(dated_range.drop("change_date").collect()) == bag(plain_range.collect())
+    total = feed.count()
+    assert _scanned_rows(dated_day) <= total // 2
+    assert _scanned_rows(INC.change_window_day(stored, "2024-02-15")) == total
