@@ -95,19 +95,20 @@ def _apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
 
 
 def load_customers(spark: SparkSession, feed: DataFrame, table: str, day=None,
-                   full_refresh: bool = False) -> DataFrame:
+                   full_refresh: bool = False, date_col: str | None = None) -> DataFrame:
     """The daily customer load.
 
     First run (or a forced full refresh): the target is created from every
     feed row.  Later runs: the distinct rows changed on ``day`` are upserted
-    on customer_sk.  Returns the stored target.
+    on customer_sk.  Returns the stored target.  ``date_col`` names a stored
+    change-date column of the feed, used to skip other days.
     """
     if full_refresh or not table_exists(spark, table):
         replace_table(rename_customers(feed), table)
         return read_table(spark, table)
     if day is None:
         raise ValueError("an incremental run needs the day to load")
-    batch = rename_customers(I.change_window_day(feed, day)).distinct()
+    batch = rename_customers(I.change_window_day(feed, day, date_col=date_col)).distinct()
     return _apply_batch(spark, table, batch)
 
 

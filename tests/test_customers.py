@@ -242,3 +242,17 @@ def test_stored_change_date_lets_windows_skip_data(spark, sf001, table_path):
     total = feed.count()
     assert _scanned_rows(dated_day) <= total // 2
     assert _scanned_rows(INC.change_window_day(stored, "2024-02-15")) == total
+
+
+def test_daily_load_with_dated_feed_matches_plain(spark, sf001, table_path):
+    from tessera.sources.store import replace_table
+    feed = read_source(spark, sf001, "customer_data")
+    dated = table_path("dated")
+    replace_table(INC.with_change_date(feed), dated)
+    plain_t, dated_t = table_path("plain_t"), table_path("dated_t")
+    for t in (plain_t, dated_t):
+        C.load_customers(spark, INC.changed_before(feed, "2024-02-15"), t, full_refresh=True)
+    plain = C.load_customers(spark, feed, plain_t, day="2024-02-15").collect()
+    with_dates = C.load_customers(spark, read_table(spark, dated), dated_t, day="2024-02-15",
+                                  date_col="change_date").collect()
+    assert bag(plain) == bag(with_dates)
