@@ -2,15 +2,13 @@
 
 Spark runs ``row_number()`` over an unpartitioned window in a single task,
 and ``lead()`` over ``partitionBy(key)`` puts each key's rows in one task, so
-a key holding a third of the rows becomes a third of the job.  Each operator
-first measures what one task would get (the whole table, or the largest
-group) with one aggregate; within ``MAX_ROWS_PER_TASK`` the plain window is
-used, and beyond it the rows are range-partitioned on the full sort order:
-the range partitioner splits a hot key across several partitions, and each
-partition is handled locally.  The rows are checkpointed (reliably, in the
-cluster's checkpoint folder) right after the range shuffle so that partition
-boundaries stay fixed while two passes read them; the only cross-partition
-information is one small row per partition, broadcast back.
+a key holding a third of the rows becomes a third of the job.  Here the rows
+are range-partitioned on the full sort order instead: the range partitioner
+splits a hot key across several partitions, and each partition is handled
+locally.  The rows are checkpointed (reliably, in the cluster's checkpoint
+folder) right after the range shuffle so that partition boundaries stay fixed
+while two passes read them; the only cross-partition information is one small
+row per partition, broadcast back.
 """
 
 from __future__ import annotations
@@ -20,20 +18,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-# Most rows one task may window over.  When a measured group (or, for
-# numbering, the whole table) is within this bound, a plain window is used;
-# beyond it, the range-partitioned path below.
-MAX_ROWS_PER_TASK = 1_000_000
-
-
-def _within(df: DataFrame, limit: int, group: str | None = None) -> bool:
-    """True when ``df`` (or its largest ``group``) holds at most ``limit`` rows.
-    One aggregate: partial counts per task, then the maximum."""
-    if group is None:
-        return df.limit(limit + 1).count() <= limit
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0]
-    return largest is None or largest <= limit
-
 
 def _range_placed(df: DataFrame, keys: list[Column], num_partitions: int | None) -> DataFrame:
     """``df`` range-partitioned and sorted on ``keys``, checkpointed, with
@@ -53,20 +37,16 @@ def _range_placed(df: DataFrame, keys: list[Column], num_partitions: int | None)
 
 
 def global_row_number(df: DataFrame, order_by: list[Column], name: str = "rn",
-                      num_partitions: int | None = None,
-                      max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                      num_partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name`` = 1..N over the whole table in ``order_by`` order.
 
-    A table of at most ``max_rows_per_task`` rows is numbered by one window.
-    Larger tables are range-partitioned: rows that tie on every key (exact
-    copies) are told apart by a salt from their input position, so they are
-    numbered consecutively in some order and a hot key still spreads over
-    several partitions, and each partition's offset is the count of rows in
-    the partitions before it.
+    Rows that tie on every key (exact copies) are told apart by a salt from
+    their input position, so they are numbered consecutively in some order and
+    a hot key still spreads over several partitions.  Each partition's offset
+    is the count of rows in the partitions before it.  The result keeps the
+    order: partitions follow each other and are sorted within.
     """
     cols = df.columns
-    if _within(df, max_rows_per_task):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
     salted = df.withColumn("__salt", F.monotonically_increasing_id())
     placed = _range_placed(salted, [*order_by, F.col("__salt")], num_partitions)
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -79,21 +59,15 @@ def global_row_number(df: DataFrame, order_by: list[Column], name: str = "rn",
 
 
 def next_in_group(df: DataFrame, group: str, order: str, name: str,
-                  num_partitions: int | None = None,
-                  max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """``df`` plus ``name`` = the ``order`` value of the next row of the same
     ``group`` in ``order`` order (NULL for a group's last row), like
     ``lead(order).over(partitionBy(group).orderBy(order))``.
 
-    When the largest group holds at most ``max_rows_per_task`` rows, that
-    window is used as is.  Otherwise the rows are range-partitioned: within
-    a partition the next row comes from a window on (partition, group), and
-    a group's last row in a partition takes the first row of the next
-    non-empty partition when that row belongs to the same group.
+    Within a partition the next row comes from a window on (partition,
+    group), and a group's last row in a partition takes the first row of the
+    next non-empty partition when that row belongs to the same group.
     """
-    if _within(df, max_rows_per_task, group):
-        by_group = Window.partitionBy(group).orderBy(F.col(order).asc_nulls_first())
-        return df.withColumn(name, F.lead(order, 1).over(by_group))
     keys = [F.col(group).asc_nulls_first(), F.col(order).asc_nulls_first()]
     placed = _range_placed(df, keys, num_partitions)
     local = Window.partitionBy("__part", group).orderBy(F.col(order).asc_nulls_first(), "__local")
