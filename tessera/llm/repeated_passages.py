@@ -89,16 +89,12 @@ def _shared_anchors(texts: DataFrame, size: int, shards: int) -> DataFrame:
             key, group = np.unique(anchor, return_inverse=True)
             known = np.bincount(group, weights=asked, minlength=len(key)) > 1
             shared = (settled > 0) | known[group]
-            found = pd.DataFrame({"doc_id": doc[shared], "anchor": anchor[shared]}).sort_values("doc_id")
-            docs, begin = np.unique(found["doc_id"], return_index=True)
-            values = found["anchor"].to_numpy()
-            yield pd.DataFrame({"doc_id": docs, "anchors": [v.tobytes() for v in np.split(values, begin[1:])]
-                                if len(docs) else []})
+            yield pd.DataFrame({"doc_id": doc[shared], "anchor": anchor[shared].astype(np.int64)})
 
     asked = texts.mapInArrow(find, ask)
     return (asked.repartition("shard").sortWithinPartitions("shard")
-                 .mapInPandas(answer, "doc_id bigint, anchors binary")
-                 .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
+                 .mapInPandas(answer, "doc_id bigint, anchor bigint")
+                 .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
 
 
 PASSAGE = "anchor bigint, doc_id bigint, first int, words int, passage string"
@@ -111,11 +107,12 @@ def _passages(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
+            listed, ends_at = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
             for row, data, offsets in text_slices(batch.column("text")):
                 hashes, starts, ends, first, text, anchor, begin, stop = anchored_runs(data, offsets, size)
                 edges, chosen = np.searchsorted(text, np.arange(len(offsets))), []
                 for k in range(len(offsets) - 1):
-                    shared = np.frombuffer(b"".join(lists[row + k].as_py()), np.uint64)
+                    shared = listed[ends_at[row + k]:ends_at[row + k + 1]]
                     chosen.append(np.isin(anchor[edges[k]:edges[k + 1]], shared))
                 runs = np.flatnonzero(np.concatenate(chosen))
                 runs = runs[np.argsort(ids[row + text[runs]], kind="stable")]
@@ -138,7 +135,9 @@ def _passages(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
 def repeated_spans(shard: pd.DataFrame, size: int) -> pd.DataFrame:
     """``doc_id``, ``first``, ``end``: words of the passages in ``shard`` inside
     windows that a smaller document of the shard has too."""
-    known = shard["passage"].isna().to_numpy()
+    # A copy of a smaller document's whole passage needs no search.
+    smallest = shard.groupby("passage")["doc_id"].transform("min")
+    known = (shard["passage"].isna() | (shard["doc_id"] > smallest)).to_numpy()
     spans = [shard[known].assign(end=lambda s: s["first"] + s["words"])[["doc_id", "first", "end"]]]
     shard = shard[~known]
     if len(shard) > 1:
@@ -188,7 +187,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = texts.where("doc_id is not null")
+    named = texts.where("doc_id is not null")  # both joins share one shuffle of it
     passages = _passages(named, _shared_anchors(named, size, shards), size)
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,5 +223,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    nameless = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<first int, end int>>"))
+    return named.join(spans, "doc_id", "left").select("doc_id", "text", "spans").unionByName(nameless).mapInArrow(
         keep, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
