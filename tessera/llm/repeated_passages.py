@@ -224,5 +224,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                  pa.array(columns[2], pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
     nameless = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<first int, end int>>"))
-    return named.join(spans, "doc_id", "left").select("doc_id", "text", "spans").unionByName(nameless).mapInArrow(
-        keep, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    searched = named.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    kept = "doc_id bigint, n_words bigint, n_removed bigint, kept string"
+    return searched.mapInArrow(keep, kept).unionByName(nameless.mapInArrow(keep, kept))
