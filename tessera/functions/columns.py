@@ -41,6 +41,10 @@ def watermark_floor() -> Column:
     return F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")
 
 
+# Unicode categories of upper case, lower case and digits, and what hides them.
+MASKS = [(r"\p{Lu}", "X"), (r"\p{Ll}", "x"), (r"\p{Nd}", "n")]
+
+
 def mask_text(c: str | Column) -> Column:
     """Mask a text value character by character, keeping its length.
 
@@ -49,9 +53,17 @@ def mask_text(c: str | Column) -> Column:
     letters outside the basic plane count too); every other character,
     white space included, is kept.  NULL stays NULL.
     """
-    upper = F.regexp_replace(_col(c), r"\p{Lu}", "X")
-    lower = F.regexp_replace(upper, r"\p{Ll}", "x")
-    return F.regexp_replace(lower, r"\p{Nd}", "n")
+    masked = _col(c)
+    for category, letter in MASKS:
+        masked = F.regexp_replace(masked, category, letter)
+    return masked
+
+
+def mask_text_sql(column: str) -> str:
+    """``mask_text`` as SQL text, for the definition of a view."""
+    for category, letter in MASKS:
+        column = f"regexp_replace({column}, r'{category}', '{letter}')"
+    return column
 
 
 def as_date(text: str | Column, fmt: str | None = None) -> Column:

@@ -139,13 +139,8 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     updated = (target.join(b, target[key] == b[f"__b_{key}"], "left")
                      .select(*[F.when(matched, F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c)
                                for c in cols]))
-    # Batch keys already in the target: the target's key column is
-    # semi-joined to the distinct batch keys (broadcast by AQE when the batch
-    # is small, so the target is only scanned), and the few keys found are
-    # anti-joined away from the batch.
-    batch_keys = batch.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    present = (target.select(F.col(key).alias("__k"))
-                     .join(batch_keys, "__k", "left_semi")
-                     .distinct())
+    # The batch's new keys.  The target's key column goes into the join as it
+    # is, so AQE can split a key that holds very many target rows.
+    present = target.select(F.col(key).alias("__k"))
     inserted = batch.join(present, batch[key] == present["__k"], "left_anti")
     return updated.unionByName(inserted.select(*cols))

@@ -37,12 +37,12 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
                         field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ``field``.
 
-    An anti join: the parent side is reduced to its distinct keys (a hot
-    parent key collapses in the partial aggregation before the shuffle), and
-    AQE turns it into a broadcast when it is small at run time.
+    An anti join on the parent's keys as they are: with nothing between the
+    shuffle and the join, AQE can split the rows of a hot child key, or
+    broadcast the keys when they are few at run time.
     """
     keys = (parent.select(F.col(field).alias("__parent_key"))
-                  .where(F.col("__parent_key").isNotNull()).distinct())
+                  .where(F.col("__parent_key").isNotNull()))
     return (child.where(F.col(column).isNotNull())
                  .join(keys, F.col(column) == F.col("__parent_key"), "left_anti"))
 
@@ -192,12 +192,13 @@ def source_freshness(df: DataFrame, loaded_at: str, now: str,
     """
     now_col = F.lit(now).cast("timestamp_ntz")
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
-    # Exact microsecond difference between two zone-less timestamps (no
-    # session time zone involved), then whole seconds rounded down.
-    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now_col) / F.lit(1_000_000))
-    status = (F.when(F.col("age_seconds").isNull(), F.lit("error"))
-               .when(F.col("age_seconds") > error_after_hours * 3600, F.lit("error"))
-               .when(F.col("age_seconds") > warn_after_hours * 3600, F.lit("warn"))
+    # The exact difference of two zone-less timestamps decides the grade; the
+    # reported seconds are rounded down.
+    exact = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now_col)
+    age = F.floor(exact / F.lit(1_000_000))
+    hour = 3_600_000_000
+    status = (F.when(exact.isNull() | (exact > error_after_hours * hour), F.lit("error"))
+               .when(exact > warn_after_hours * hour, F.lit("warn"))
                .otherwise(F.lit("pass")))
     return (newest.withColumn("age_seconds", age.cast("bigint"))
                   .withColumn("status", status))

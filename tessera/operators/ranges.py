@@ -3,21 +3,22 @@
 Spark plans a join on ``value BETWEEN lo AND hi`` as a nested loop.  That is
 the right plan when the band table is small and broadcast, so the band
 table's row count is checked first.  Beyond the limit the join becomes an
-equi-join on value bins: with bin width W at least the widest band, a band
-containing v starts in v's bin or the one before it, so each value row is
-looked up under two bin keys and the exact bounds are then checked.  The
-result is the same in both plans: one row per (value row, band) pair with
-lo <= value <= hi, overlapping bands matching once each.
+equi-join on bins.  Bands are grouped by size: one that spans fewer than 2^k
+whole numbers uses bins of that width and touches two at most, so a very wide
+band does not widen the bins of the others.  A value lies in one bin of each
+width.  Both plans give the same rows: one per (value row, band) pair with
+lo <= value <= hi.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest band table that is broadcast.  Band tables (rate tiers and the
-# like) are tiny; this bound keeps a broadcast far below executor memory.
-MAX_BROADCAST_BANDS = 100_000
+# Largest band table that is broadcast; every value is compared with each band.
+MAX_BROADCAST_BANDS = 1_000
 
 
 def _bounded_count(df: DataFrame, limit: int) -> int:
@@ -39,20 +40,35 @@ def band_join(values: DataFrame, value: Column, bands: DataFrame, lo: str, hi: s
     return _binned_band_join(values, value, usable, lo, hi, how)
 
 
+def _whole(number: Column) -> Column:
+    return F.floor(number.cast("decimal(38,6)")).cast("decimal(38,0)")
+
+
 def _binned_band_join(values: DataFrame, value: Column, bands: DataFrame,
                       lo: str, hi: str, how: str) -> DataFrame:
-    # Bin width: the widest band (at least 1), so every band spans at most
-    # two bins.  A scalar subquery over the band table.
-    width = bands.agg(F.greatest(F.max(F.col(hi) - F.col(lo)) + 1, F.lit(1))
-                      .cast("decimal(38,0)")).scalar()
-    keyed_bands = bands.withColumn("__bin", F.floor(F.col(lo) / width))
-    marked = values.withColumn("__row", F.monotonically_increasing_id())
-    vbin = F.floor(value / width)
-    probes = marked.withColumn("__bin", F.explode(F.array(vbin - 1, vbin)))
-    cond = (probes["__bin"] == keyed_bands["__bin"]) & (value >= keyed_bands[lo]) & \
-        (value <= keyed_bands[hi])
-    pairs = probes.join(keyed_bands, cond, "inner").drop(probes["__bin"]).drop(keyed_bands["__bin"])
+    # Bins are whole numbers throughout, so no division rounds a value into
+    # the wrong one.
+    span = _whole(F.col(hi)) - _whole(F.col(lo)) + 1
+    widths = [F.lit(Decimal(2 ** k)).cast("decimal(38,0)") for k in range(0, 66, 3)]
+    width = F.coalesce(*[F.when(span <= w, w) for w in widths])
+
+    def bin_of(number: Column, size: Column) -> Column:
+        whole = _whole(number)
+        return (whole - F.pmod(whole, size)).cast("decimal(38,0)")
+
+    keyed = bands.where(F.col(lo) <= F.col(hi)).withColumn("__width", width)
+    touched = F.array_distinct(F.array(bin_of(F.col(lo), F.col("__width")), bin_of(F.col(hi), F.col("__width"))))
+    keyed = keyed.withColumn("__bin", F.explode(touched))
+    used = [r[0] for r in keyed.select("__width").distinct().collect()]  # one per width: 22 at most
+    inside = (value >= F.col(lo)) & (value <= F.col(hi))
     if how == "inner":
-        return pairs.drop("__row")
-    matched = pairs.select("__row").distinct()
-    return marked.join(matched, "__row", "left_anti").drop("__row")
+        if not used:
+            return values.join(bands, F.lit(False))
+        probes = values.withColumn("__at", F.explode(F.array(*[
+            F.struct(F.lit(w).alias("w"), bin_of(value, F.lit(w)).alias("b")) for w in used])))
+        same = (F.col("__at.w") == F.col("__width")) & (F.col("__at.b") == F.col("__bin"))
+        return probes.join(keyed, same & inside).drop("__at", "__width", "__bin")
+    for w in used:
+        same = bin_of(value, F.lit(w)) == F.col("__bin")
+        values = values.join(keyed.where(F.col("__width") == F.lit(w)), same & inside, "left_anti")
+    return values

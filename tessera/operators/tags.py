@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import mask_text
+from tessera.functions.columns import mask_text_sql
 
 TAG_VALUE = "PII"
 
@@ -82,23 +82,30 @@ def masked(df: DataFrame, tagged: list[str], reader_role: str,
     """``df`` as ``reader_role`` sees it: tagged text columns masked
     character by character and other tagged columns NULL, unless the role
     is allowed.  The role test is a constant, folded away by the optimizer."""
+    return df.selectExpr(*_masked_columns(df, tagged, reader_role, allowed_roles))
+
+
+def _masked_columns(df: DataFrame, tagged: list[str], reader_role: str, allowed_roles: list[str]) -> list[str]:
     if reader_role.upper() in {r.upper() for r in allowed_roles}:
-        return df
-    types = dict(df.dtypes)
+        tagged = []
     out = []
-    for c in df.columns:
-        if c not in tagged:
-            out.append(F.col(c))
-        elif types[c] == "string":
-            out.append(mask_text(c).alias(c))
+    for name, kind in df.dtypes:
+        if name not in tagged:
+            out.append(f"`{name}`")
+        elif kind == "string":
+            out.append(f"{mask_text_sql(f'`{name}`')} AS `{name}`")
         else:
-            out.append(F.lit(None).cast(types[c]).alias(c))
-    return df.select(*out)
+            out.append(f"CAST(NULL AS {kind}) AS `{name}`")
+    return out
 
 
-def publish_masked_view(df: DataFrame, name: str, tagged: list[str], reader_role: str,
+def publish_masked_view(df: DataFrame, table_view: str, name: str, tagged: list[str], reader_role: str,
                         allowed_roles: list[str]) -> DataFrame:
-    """Publish the masked rows as a view named ``name``, replaced in place
-    (never dropped first), and return it."""
-    masked(df, tagged, reader_role, allowed_roles).createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    """Publish the masked rows of ``df`` as a view named ``name``.
+
+    The view reads ``table_view``, the name under which the table was
+    published, so it shows the new rows after the table is rebuilt."""
+    columns = ", ".join(_masked_columns(df, tagged, reader_role, allowed_roles))
+    spark = df.sparkSession
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM {table_view}")
+    return spark.table(name)

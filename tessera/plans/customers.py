@@ -7,7 +7,7 @@ Change time is ``coalesce(update_dt, load_dt)`` throughout.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from tessera.operators import incremental as I
 from tessera.operators.ordered import next_in_group
 from tessera.operators.quality import check_not_null, check_relationships
 from tessera.session import job_warehouse
-from tessera.sources.store import read_table, replace_table, table_exists
+from tessera.sources.store import (clustered, discard_table, read_table, remove_superseded, replace_table,
+                                   table_exists)
 from tessera.sources.tables import read_source
 
 CUSTOMER_KEY = "customer_sk"
@@ -91,6 +92,7 @@ def _apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
     staged = stage(batch, f"{table}__batch")
     I.require_unique_batch(staged, CUSTOMER_KEY)
     replace_table(I.merge_upsert(read_table(spark, table), staged, CUSTOMER_KEY), table)
+    discard_table(spark, f"{table}__batch")
     return read_table(spark, table)
 
 
@@ -237,59 +239,58 @@ def customer_version_intervals_job(spark: SparkSession, source_dir: str) -> Data
 
 # --- daily replay -----------------------------------------------------------
 
+def _replayed_to(spark: SparkSession, table: str) -> date | None:
+    """The last day that an unfinished replay committed to ``table``."""
+    if not table_exists(spark, table):
+        return None
+    day = read_table(spark, table).schema[CUSTOMER_KEY].metadata.get("replayed_to")
+    return date.fromisoformat(day) if day else None
+
+
 def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str,
-                        days_per_commit: int | None = None) -> DataFrame:
+                        days_per_commit: int = 1) -> DataFrame:
     """Rebuild ``table`` by applying the daily merge for every day of the
     feed, in date order, starting from an empty target.
 
-    A day whose batch holds two different rows for one key fails, and the
-    replay stops with the target as of the day before.  Days are applied in
-    commits of ``days_per_commit`` days (all remaining days when None); a
-    commit of several days gives the same target as merging them one by one,
-    because each key's row after those days is its row on its last day, and
-    that day's batch has exactly one distinct row for it.  The last applied
-    day is recorded beside the target, so a restart resumes with the next
-    day; re-applying a committed chunk is harmless since it only updates.
+    Each day is one commit, which also records the day, so a replay that was
+    stopped goes on with the next one.  After the last day the record is gone,
+    and another call rebuilds the target from the start.  A day whose batch
+    holds two different rows for one key stops the replay with the target as
+    of the day before.  ``days_per_commit`` merges several days at once: each
+    key's row after them is its row on its last day.
     """
-    progress_table = f"{table}__progress"
-    # The distinct feed is staged once; the conflict scan, the bounds and
-    # every chunk read the staged rows.
-    rows = stage(rename_customers(feed).distinct()
-                 .withColumn("__change", target_change_time())
-                 .withColumn("__day", F.to_date("__change")), f"{table}__replay_input")
-    conflict_days = (rows.groupBy(CUSTOMER_KEY, "__day").count()
-                         .where(F.col(CUSTOMER_KEY).isNotNull() & (F.col("count") > 1))
-                         .select("__day"))
-    bounds = rows.agg(F.min("__day").alias("lo"), F.max("__day").alias("hi")).first()
-    first_bad = conflict_days.agg(F.min("__day")).first()[0]
-    if bounds["lo"] is None:
-        if not table_exists(spark, table):
-            replace_table(rename_customers(feed).limit(0), table)
-        return read_table(spark, table)
-    last_day = bounds["hi"] if first_bad is None else first_bad - timedelta(1)
-
-    start = bounds["lo"]
-    if table_exists(spark, progress_table) and table_exists(spark, table):
-        done = read_table(spark, progress_table).agg(F.max("last_day")).first()[0]
-        if done is not None:
-            start = done + timedelta(1)
+    staged = f"{table}__replay_input"
+    replace_table(clustered(rename_customers(feed).distinct()
+                            .withColumn("__change", target_change_time())
+                            .withColumn("__day", F.to_date("__change")), ["__day", CUSTOMER_KEY]), staged)
+    rows = read_table(spark, staged)  # sorted by day, so that each day reads little
+    first_bad = (rows.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY, "__day").count()
+                     .where("count > 1").agg(F.min("__day")).first()[0])
+    days = sorted(r[0] for r in rows.where("__day IS NOT NULL").select("__day").distinct().collect())
+    days = [d for d in days if first_bad is None or d < first_bad]
+    done = _replayed_to(spark, table)
+    columns = [c for c in rows.columns if not c.startswith("__")]
+    if done is None:
+        replace_table(rows.select(columns).limit(0), table)
     else:
-        replace_table(rename_customers(feed).limit(0), table)
-
-    step = days_per_commit or ((last_day - start).days + 1 if last_day >= start else 1)
-    day = start
-    while day <= last_day:
-        chunk_end = min(last_day, day + timedelta(step - 1))
-        chunk = rows.where(F.col("__day").between(F.lit(day), F.lit(chunk_end)))
-        cols = [c for c in chunk.columns if not c.startswith("__")]
+        days = [d for d in days if d > done]
+
+    for k in range(0, len(days), days_per_commit):
+        chunk = rows.where(F.col("__day").between(F.lit(days[k]), F.lit(days[k:k + days_per_commit][-1])))
         keyed = chunk.where(F.col(CUSTOMER_KEY).isNotNull())
         latest = (keyed.groupBy(CUSTOMER_KEY)
-                       .agg(F.max_by(F.struct(*cols), F.col("__change")).alias("r"))
-                       .select("r.*")
-                       .unionByName(chunk.where(F.col(CUSTOMER_KEY).isNull()).select(*cols)))
-        replace_table(I.merge_upsert(read_table(spark, table), latest, CUSTOMER_KEY), table)
-        replace_table(spark.createDataFrame([(chunk_end,)], "last_day date"), progress_table)
-        day = chunk_end + timedelta(1)
+                       .agg(F.max_by(F.struct(*columns), F.col("__change")).alias("r")).select("r.*")
+                       .unionByName(chunk.where(F.col(CUSTOMER_KEY).isNull()).select(columns)))
+        # The target has one row per key: merging replaces it or adds one.
+        target = read_table(spark, table)
+        kept = target.join(keyed.select(F.col(CUSTOMER_KEY).alias("__k")), F.col(CUSTOMER_KEY) == F.col("__k"), "left_anti")
+        last = k + days_per_commit >= len(days)
+        record = {} if last else {"replayed_to": days[k:k + days_per_commit][-1].isoformat()}
+        # Rebalanced, so that files stay few and even over many commits.
+        merged = kept.unionByName(latest).hint("rebalance").withMetadata(CUSTOMER_KEY, record)
+        replace_table(merged, table)
+        remove_superseded(spark, table)
+    discard_table(spark, staged)
     return read_table(spark, table)
 
 

@@ -16,7 +16,7 @@ from tessera.operators.quality import (
 )
 from tessera.plans import orders as O
 from tessera.session import job_warehouse
-from tessera.sources.store import read_table, replace_table
+from tessera.sources.store import read_table, replace_table, table_exists
 from tessera.sources.tables import read_source
 
 # Order statuses the fact table may hold.
@@ -24,8 +24,9 @@ ORDER_STATUSES = ["P", "O", "F"]
 
 
 def _fct(spark: SparkSession, source_dir: str) -> DataFrame:
-    return O.fct_orders(read_source(spark, source_dir, "orders"),
-                        read_source(spark, source_dir, "lineitem"))
+    """The stored fact table, built first if there is none."""
+    table = f"{job_warehouse(spark, source_dir)}/fct_orders"
+    return read_table(spark, table) if table_exists(spark, table) else O.fct_orders_job(spark, source_dir)
 
 
 def check_orders_key_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:

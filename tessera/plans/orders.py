@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import NULL_KEY_SENTINEL, surrogate_key
 from tessera.session import job_warehouse
 from tessera.sources.store import read_table, replace_table
-from tessera.sources.tables import read_source
+from tessera.sources.tables import read_source, source_path
 
 MONEY = "decimal(18,2)"
 
@@ -79,8 +79,9 @@ def fct_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def sort_by_date(df: DataFrame, column: str = "order_date") -> DataFrame:
-    """Total ascending order with NULLs last; ties in any order."""
-    return df.orderBy(F.col(column).asc_nulls_last())
+    """Total ascending order with NULLs last.  Rows of one date are ordered by
+    key, so a date with very many orders is not one task's work."""
+    return df.orderBy(F.col(column).asc_nulls_last(), F.col("order_key").asc_nulls_last())
 
 
 # --- jobs -----------------------------------------------------------------
@@ -90,18 +91,37 @@ def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` under ``name`` as a view: no rows are stored and every
-    use reads the sources again.  An existing view is replaced in place."""
+    """Expose ``df`` under ``name`` as a view of this session: no rows are
+    stored.  An existing view is replaced in place."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
+def publish_source_view(spark: SparkSession, path: str, columns: list[str], name: str) -> DataFrame:
+    """Publish ``columns`` of the Parquet source at ``path`` as a catalog view.
+
+    The catalog keeps the view's text, so each use lists the source's files
+    again, and with a shared metastore the view outlives the session.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
+    return spark.table(name)
+
+
+STG_ORDERS_COLUMNS = ["o_orderkey AS order_key", "o_custkey AS customer_key", "o_orderstatus AS status_code",
+                      "o_totalprice AS total_price", "o_orderdate AS order_date"]
+_LINE_KEY = ", ".join(f"coalesce(CAST({c} AS STRING), '{NULL_KEY_SENTINEL}')" for c in ("l_orderkey", "l_linenumber"))
+STG_LINE_ITEMS_COLUMNS = [
+    f"md5(concat_ws('-', {_LINE_KEY})) AS order_item_key", "l_orderkey AS order_key", "l_partkey AS part_key",
+    "l_linenumber AS line_number", "l_quantity AS quantity", "l_extendedprice AS extended_price",
+    "l_discount AS discount_percentage", "l_tax AS tax_rate"]
+
+
 def stg_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_view(stg_orders(read_source(spark, source_dir, "orders")), "stg_orders")
+    return publish_source_view(spark, source_path(source_dir, "orders"), STG_ORDERS_COLUMNS, "stg_orders")
 
 
 def stg_line_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_view(stg_line_items(read_source(spark, source_dir, "lineitem")), "stg_line_items")
+    return publish_source_view(spark, source_path(source_dir, "lineitem"), STG_LINE_ITEMS_COLUMNS, "stg_line_items")
 
 
 def order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tessera.operators.tags import (
     resolve_column_tags,
     tags_for_columns,
 )
+from tessera.plans.orders import publish_view
 from tessera.session import job_warehouse
 from tessera.sources.store import clustered, read_table, replace_table
 from tessera.sources.tables import read_source
@@ -76,7 +77,7 @@ def publish_tagged(spark: SparkSession, df: DataFrame, table: str, tag_refs: Dat
     resolved = resolve_column_tags(tag_refs, DATABASE, SCHEMA, object_name, config)
     tagged = attach_tags(df, tags_for_columns(resolved, df.columns))
     replace_table(clustered(tagged, cluster_by) if cluster_by else tagged, table)
-    return read_table(spark, table)
+    return publish_view(read_table(spark, table), object_name)
 
 
 def publish_customer_pii(spark: SparkSession, contacts: DataFrame, tag_refs: DataFrame,
@@ -87,10 +88,10 @@ def publish_customer_pii(spark: SparkSession, contacts: DataFrame, tag_refs: Dat
     DELETE_AFTER_PUBLISH after it."""
     if detail_table is not None:
         keyed_delete(spark, detail_table, "customerid", DELETE_BEFORE_PUBLISH)
+    # Numbering leaves the rows range-partitioned and sorted by customerid.
     result = enforce_contract(number_contacts(contacts), PII_CONTRACT)
     published = publish_tagged(spark, result, table, tag_refs, "customer_prod_pii",
-                               {"EMAIL": PII_TAG, "CONTACTNUMBER": PII_TAG},
-                               cluster_by=["customerid"])
+                               {"EMAIL": PII_TAG, "CONTACTNUMBER": PII_TAG})
     if detail_table is not None:
         keyed_delete(spark, detail_table, "customerid", DELETE_AFTER_PUBLISH)
     return published
@@ -108,7 +109,7 @@ def customer_detail_publish_job(spark: SparkSession, source_dir: str) -> DataFra
     """Rebuild the allow-listed customer detail table."""
     table = f"{job_warehouse(spark, source_dir)}/customer_detail_prod"
     replace_table(read_source(spark, source_dir, "customer_detail").select(*DETAIL_COLUMNS), table)
-    return read_table(spark, table)
+    return publish_view(read_table(spark, table), "customer_detail_prod")
 
 
 def customer_clustered_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,16 +138,16 @@ def customer_masked_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
     resolved = resolve_column_tags(_tag_refs(spark, source_dir), DATABASE, SCHEMA,
                                    "customer_prod_pii", {"EMAIL": PII_TAG, "CONTACTNUMBER": PII_TAG})
     tagged = list(tags_for_columns(resolved, published.columns))
-    return publish_masked_view(published, "customer_prod_pii_masked", tagged,
+    return publish_masked_view(published, "customer_prod_pii", "customer_prod_pii_masked", tagged,
                                ANALYST_ROLE, ALLOWED_ROLES)
 
 
 def customer_detail_masked_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
     detail = customer_detail_publish_job(spark, source_dir)
     resolved = resolve_column_tags(_tag_refs(spark, source_dir), DATABASE, SCHEMA,
-                                   "customer_detail_prod")
+                                   "customer_detail_prod", {"EMAIL": PII_TAG})
     tagged = list(tags_for_columns(resolved, detail.columns))
-    return publish_masked_view(detail, "customer_detail_prod_masked", tagged,
+    return publish_masked_view(detail, "customer_detail_prod", "customer_detail_prod_masked", tagged,
                                ANALYST_ROLE, ALLOWED_ROLES)
 
 

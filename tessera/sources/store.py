@@ -12,7 +12,7 @@ visible only when the job commits (Spark's ``_SUCCESS`` marker).  A reader
 takes the newest committed base plus the committed deltas after it, so a
 failed or running write is never seen, readers see either the old or the new
 table, and a job may read a table and replace it in the same plan.  Older
-segments are kept; they are the table's history and allow a rollback.
+segments stay until ``remove_superseded`` is called.
 A table's schema, column metadata included, is kept beside each segment so
 an empty table still reads with its declared columns.
 
@@ -22,10 +22,11 @@ The store assumes one writer per table at a time.
 from __future__ import annotations
 
 import json
-import time
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_MARKER = "_SUCCESS"
@@ -94,37 +95,57 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def table_history(spark: SparkSession, table: str) -> list[str]:
-    """Committed snapshots (``.base``) and appends (``.delta``), oldest first."""
-    return _committed_segments(spark, table.rstrip("/"))
+# Segments that this process wrote.  Nothing else is ever removed.
+_written: set[str] = set()
 
 
-def read_table_as_of(spark: SparkSession, table: str, segment: str) -> DataFrame:
-    """The table as it was when ``segment`` (a name from ``table_history``)
-    was the newest commit: its last base at or before it plus the appends
-    in between."""
+def _remove(spark: SparkSession, table: str, names: list[str]) -> None:
+    for path in (f"{table}/{name}" for name in names):
+        if path in _written:
+            _, fs, folder = _jvm_fs(spark, path)
+            fs.delete(folder, True)
+            _written.discard(path)
+
+
+def remove_superseded(spark: SparkSession, table: str, keep: int = 1) -> None:
+    """Remove this run's snapshots of ``table`` that newer ones replaced, but
+    for the last ``keep``, which readers may still use."""
     table = table.rstrip("/")
     names = _committed_segments(spark, table)
-    if segment not in names:
-        raise TableNotFound(f"{table}/{segment}")
-    upto = names[:names.index(segment) + 1]
-    bases = [i for i, n in enumerate(upto) if n.endswith(".base")]
-    if not bases:
-        raise TableNotFound(f"{table}/{segment}")
-    paths = [f"{table}/{name}" for name in upto[bases[-1]:]]
-    return spark.read.schema(_read_schema(spark, paths[0])).parquet(*paths)
+    bases = [i for i, n in enumerate(names) if n.endswith(".base")]
+    if len(bases) > keep:
+        _remove(spark, table, names[:bases[-1 - keep]])
+
+
+def discard_table(spark: SparkSession, table: str) -> None:
+    """Remove what this run wrote to a working table that is no longer read."""
+    table = table.rstrip("/")
+    _remove(spark, table, _committed_segments(spark, table))
+
+
+def _within_declared_lengths(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` whose write fails on a text longer than its declared varchar(n)."""
+    for field in schema.fields:
+        declared = re.fullmatch(r"varchar\((\d+)\)", field.metadata.get("declared_type", ""))
+        if declared and field.name in df.columns:
+            text = F.col(field.name)
+            refusal = F.raise_error(F.lit(f"{field.name} is longer than {declared[0]}")).cast("string")
+            df = df.withColumn(field.name, F.when(F.length(text) > int(declared[1]), refusal).otherwise(text)
+                               .alias(field.name, metadata=field.metadata))
+    return df
 
 
-def restore_table(spark: SparkSession, table: str, segment: str) -> str:
-    """Make an earlier state current again by committing it as a new
-    snapshot; history is kept."""
-    return replace_table(read_table_as_of(spark, table, segment), table)
+def _next_sequence(spark: SparkSession, table: str) -> int:
+    """One more than any segment has, committed or not, whatever the clock says."""
+    _, fs, root = _jvm_fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return max([int(n.split("-")[0]) for n in names if re.match(r"\d+-", n)], default=0) + 1
 
 
 def _write_segment(df: DataFrame, table: str, kind: str) -> str:
     spark = df.sparkSession
     table = table.rstrip("/")
-    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.{kind}"
+    name = f"{_next_sequence(spark, table):020d}-{uuid.uuid4().hex[:8]}.{kind}"
     segment = f"{table}/{name}"
     jvm, fs, _ = _jvm_fs(spark, segment)
     schema_path = jvm.org.apache.hadoop.fs.Path(f"{segment}/{_SCHEMA_FILE}")
@@ -133,7 +154,9 @@ def _write_segment(df: DataFrame, table: str, kind: str) -> str:
     out.close()
     # The folder exists (it holds the schema), so Spark appends into it; the
     # segment counts only once the job has committed its _SUCCESS marker.
-    df.write.mode("append").parquet(segment)
+    _written.add(segment)
+    declared = _read_schema(spark, f"{table}/{_live_segments(spark, table)[0]}") if kind == "delta" else df.schema
+    _within_declared_lengths(df, declared).write.mode("append").parquet(segment)
     return segment
 
 

@@ -19,7 +19,8 @@ from tessera.functions.columns import change_time
 from tessera.plans.customers import CUSTOMER_COLUMNS
 from tessera.session import job_warehouse
 from tessera.sources import schemas
-from tessera.sources.store import create_table_if_absent, read_table, replace_table
+from tessera.sources.store import (create_table_if_absent, read_table, remove_superseded,
+                                   replace_table)
 from tessera.sources.tables import source_path
 
 
@@ -59,7 +60,12 @@ def _run(spark: SparkSession, stream: DataFrame, table: str, schema: T.StructTyp
     create_table_if_absent(spark, table, schema)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, table, batch, key)
+        batch.persist()  # used twice below; the stateful stage runs once
+        try:
+            upsert_by_key(batch.sparkSession, table, batch, key)
+        finally:
+            batch.unpersist()
+        remove_superseded(batch.sparkSession, table)
 
     writer = (stream.writeStream
                     .outputMode("update")

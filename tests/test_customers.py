@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import incremental as INC
 from tessera.plans import customers as C
-from tessera.sources.store import read_table, table_exists
+from tessera.sources import schemas
+from tessera.sources.store import read_table, replace_table, table_exists
 from tessera.sources.tables import read_source
 
 from .conftest import assert_same_rows, bag, duck_over
@@ -160,19 +161,6 @@ def test_replay_daily_commits_equal_one_commit(spark, table_path):
     assert sorted((r.customer_sk, r.first_name) for r in whole) == [(1, "a3"), (2, "b"), (3, "c")]
 
 
-def test_replay_resumes_after_recorded_day(spark, table_path):
-    feed = spark.createDataFrame([cust(1, "a", "2024-01-01 00:00:00"),
-                                  cust(1, "a2", "2024-01-01 00:00:00", "2024-01-02 00:00:00")],
-                                 FEED_SCHEMA)
-    table = table_path("resume")
-    C.replay_daily_merges(spark, feed, table)
-    assert table_exists(spark, f"{table}__progress")
-    later = feed.union(spark.createDataFrame(
-        [cust(1, "a3", "2024-01-01 00:00:00", "2024-01-03 00:00:00")], FEED_SCHEMA))
-    got = C.replay_daily_merges(spark, later, table).collect()
-    assert [(r.customer_sk, r.first_name) for r in got] == [(1, "a3")]
-
-
 def test_version_intervals_have_no_gaps(spark, sf001):
     iv = C.customer_version_intervals_job(spark, sf001)
     nxt = iv.alias("a").join(iv.alias("b"), (F.col("a.customer_sk") == F.col("b.customer_sk"))
@@ -197,9 +185,8 @@ def test_next_in_group_matches_lead_with_a_hot_key(spark):
         [(None, 5), (None, 9)]
     df = spark.createDataFrame(rows, "g bigint, t bigint")
     expect = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t")))
-    for limit in [0, 10 ** 6]:
-        got = next_in_group(df, "g", "t", "nxt", num_partitions=6, max_rows_per_task=limit)
-        assert bag(got.collect()) == bag(expect.collect())
+    got = next_in_group(df, "g", "t", "nxt", num_partitions=6)
+    assert bag(got.collect()) == bag(expect.collect())
 
 
 def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, table_path):
@@ -214,11 +201,51 @@ def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, tabl
                     5: ("e", None)}
 
 
-def test_replay_commit_size_does_not_change_the_result(spark, sf001, table_path):
-    feed = read_source(spark, sf001, "customer_data")
-    whole = C.replay_daily_merges(spark, feed, table_path("replay_whole")).collect()
-    weekly = C.replay_daily_merges(spark, feed, table_path("replay_weekly"), days_per_commit=7).collect()
-    assert bag(whole) == bag(weekly)
+def _few_days(spark):
+    # Made-up customer versions over four days.
+    rows = [(k, f"v{day}", f"2024-01-0{day} 10:00:00") for day in range(1, 5) for k in (day, day + 1)]
+    columns = [f.name for f in schemas.CUSTOMER_DATA]
+    feed = spark.createDataFrame(rows, "k bigint, name string, at string")
+    values = {"c_customer_sk": F.col("k"), "c_first_name": F.col("name"), "load_dt": F.to_timestamp_ntz("at")}
+    return feed.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in schemas.CUSTOMER_DATA.fields if f.name in columns])
+
+
+def test_stopped_replay_resumes_with_the_next_day(spark, table_path, monkeypatch):
+    feed, table = _few_days(spark), table_path("replay_stopped")
+    commits = []
+
+    def failing(df, path):
+        if path == table:
+            commits.append(path)
+            if len(commits) == 4:  # the empty target, two days, then the failure
+                raise RuntimeError("stopped")
+        return replace_table(df, path)
+
+    monkeypatch.setattr(C, "replace_table", failing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        C.replay_daily_merges(spark, feed, table)
+    assert {r.customer_sk: r.first_name for r in read_table(spark, table).collect()} == {1: "v1", 2: "v2", 3: "v2"}
+    commits.clear()
+    commits.extend(["resumed"] * 4)
+    got = C.replay_daily_merges(spark, feed, table)
+    assert len(commits) == 6
+    assert {r.customer_sk: r.first_name for r in got.collect()} == {1: "v1", 2: "v2", 3: "v3", 4: "v4", 5: "v4"}
+
+
+def test_second_replay_takes_late_rows(spark, table_path):
+    feed, table = _few_days(spark), table_path("replay_late")
+    C.replay_daily_merges(spark, feed, table)
+    late = feed.where("c_customer_sk = 1").withColumn("c_customer_sk", F.lit(99).cast("bigint"))
+    got = C.replay_daily_merges(spark, feed.unionByName(late), table)
+    assert got.where("customer_sk = 99").count() == 1
+
+
+def test_replay_commit_size_does_not_change_the_result(spark, table_path):
+    feed = _few_days(spark)
+    daily = C.replay_daily_merges(spark, feed, table_path("replay_daily")).collect()
+    several = C.replay_daily_merges(spark, feed, table_path("replay_several"), days_per_commit=3).collect()
+    assert bag(daily) == bag(several)
 
 
 def _scanned_rows(df) -> int:

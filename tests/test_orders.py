@@ -45,8 +45,7 @@ def test_fct_orders_stored_in_date_order(spark, table_path):
     lines = spark.createDataFrame([(i, 10.25) for i in range(60)], "l_orderkey bigint, l_extendedprice double")
     table = table_path("sorted")
     from tessera.sources.store import replace_table
-    replace_table(O.sort_by_date(O.fct_orders(orders, lines)).repartition(1).sortWithinPartitions(
-        F.col("order_date").asc_nulls_last()), table)
+    replace_table(O.sort_by_date(O.fct_orders(orders, lines)), table)
     segment = f"{table}/{_live_segments(spark, table)[-1]}"
     dates = []
     for f in sorted(glob.glob(f"{segment}/part-*.parquet")):
@@ -85,7 +84,7 @@ def test_gross_sales_sums_exactly_and_null_prices(spark):
 def test_staged_views_are_named_views(spark, sf001):
     O.stg_orders_job(spark, sf001)
     O.order_items_job(spark, sf001)
-    names = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    names = {t.name for t in spark.catalog.listTables()}
     assert {"stg_orders", "order_items"} <= names
     con = duck_over(sf001)
     assert_same_rows(spark.table("order_items"), con, O.ORDER_ITEMS_SQL)
@@ -99,3 +98,40 @@ def test_fct_orders_plan_prunes_and_preaggregates(spark, sf001):
     assert "partial_sum" in plan
     assert "ReadSchema: struct<l_orderkey:bigint,l_extendedprice:double>" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_one_date_spreads_over_several_tasks(spark):
+    rows = spark.range(6000).selectExpr("id AS order_key", "DATE'2024-01-01' AS order_date")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = O.sort_by_date(rows).select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts > 1
+
+
+def test_staging_view_shows_files_added_later(spark, table_path):
+    folder = table_path("src")
+    rows = spark.range(10).selectExpr("id AS o_orderkey", "id AS o_custkey", "'F' AS o_orderstatus",
+                                      "1.0D AS o_totalprice", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS o_orderdate")
+    rows.write.parquet(f"{folder}/orders.parquet")
+    assert O.stg_orders_job(spark, folder).count() == 10
+    rows.write.mode("append").parquet(f"{folder}/orders.parquet")
+    assert spark.table("stg_orders").count() == 20
+    spark.sql("DROP VIEW stg_orders")
+
+
+def test_fact_checks_report_bad_stored_rows(spark, table_path):
+    from tessera.plans import order_quality as Q
+    from tessera.session import job_warehouse
+    from tessera.sources.store import replace_table
+    folder = table_path("fact_src")
+    orders = "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz"
+    spark.createDataFrame([(1, 1, "F", 1.0, None)], orders).write.parquet(f"{folder}/orders.parquet")
+    # Made-up fact rows: a repeated key, a missing key, an unknown order and status.
+    replace_table(spark.createDataFrame([(1, "F"), (1, "F"), (None, "O"), (5, "X")], "order_key bigint, status_code string"),
+                  f"{job_warehouse(spark, folder)}/fct_orders")
+    assert [r.value for r in Q.check_fct_orders_key_unique_job(spark, folder).collect()] == [1]
+    assert Q.check_fct_orders_key_not_null_job(spark, folder).count() == 1
+    assert [r.order_key for r in Q.check_fct_orders_relationship_job(spark, folder).collect()] == [5]
+    assert [r.value for r in Q.check_fct_orders_status_values_job(spark, folder).collect()] == ["X"]

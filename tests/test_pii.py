@@ -27,13 +27,12 @@ def test_mask_classes_per_code_point(spark):
     assert got == ["Xxn@x.xx", "Xx nn Xx-", None]
 
 
-@pytest.mark.parametrize("small", [0, 10 ** 6])
 @pytest.mark.parametrize("parts", [1, 3, 8])
-def test_row_number_is_gapless_for_any_split(spark, parts, small):
+def test_row_number_is_gapless_for_any_split(spark, parts):
     rows = [(None, "z"), (3, "a"), (3, "a"), (3, None), (1, "b"), (2, "c")] * 5 + [(7, "q")] * 40
     df = spark.createDataFrame(rows, "k bigint, s string").repartition(parts)
     got = global_row_number(df, [F.col("k").asc_nulls_last(), F.col("s").asc_nulls_last()],
-                            num_partitions=parts, max_rows_per_task=small).collect()
+                            num_partitions=parts).collect()
     assert sorted(r.rn for r in got) == list(range(1, len(rows) + 1))
     ordered = [(r.k, r.s) for r in sorted(got, key=lambda r: r.rn)]
     key = [(k is None, k or 0, s is None, s or "") for k, s in ordered]
@@ -132,7 +131,7 @@ def test_detail_publish_matches_reference(spark, sf001):
 
 def test_large_tables_are_numbered_without_one_task(spark, sf001):
     contacts = read_source(spark, sf001, "customer_contact")
-    numbered = global_row_number(contacts, [F.col("customerid")], max_rows_per_task=100)
+    numbered = global_row_number(contacts, [F.col("customerid")])
     assert numbered.rdd.getNumPartitions() > 1
     assert sorted(r.rn for r in numbered.select("rn").collect()) == list(range(1, contacts.count() + 1))
 
@@ -177,3 +176,15 @@ def test_clustering_lets_id_lookups_skip_files(spark, sf001, table_path):
     lookup = F.col("customerid") == target
     assert _scanned_rows(read_table(spark, sorted_table).where(lookup)) <= total // 4
     assert _scanned_rows(read_table(spark, plain_table).where(lookup)) == total
+
+
+def test_masked_views_follow_rebuilt_tables(spark, sf001):
+    from tessera.sources.store import read_table, replace_table
+    view = P.customer_detail_masked_view_job(spark, sf001)
+    before = view.count()
+    from tessera.plans.orders import publish_view
+    from tessera.session import job_warehouse
+    table = f"{job_warehouse(spark, sf001)}/customer_detail_prod"
+    replace_table(read_table(spark, table).limit(5), table)
+    publish_view(read_table(spark, table), "customer_detail_prod")
+    assert before > 5 and spark.table("customer_detail_prod_masked").count() == 5

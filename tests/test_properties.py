@@ -57,7 +57,7 @@ def test_band_join_paths_equal_brute_force(spark, band_spec, vals):
 def test_numbering_is_a_gapless_order(spark, rows, parts):
     df = spark.createDataFrame(rows, "k bigint, s string")
     got = global_row_number(df, [F.col("k").asc_nulls_last(), F.col("s").asc_nulls_last()],
-                            num_partitions=parts, max_rows_per_task=0).collect()
+                            num_partitions=parts).collect()
     assert sorted(r.rn for r in got) == list(range(1, len(rows) + 1))
     ranked = [(r.k is None, r.k or 0, r.s is None, r.s or "") for r in sorted(got, key=lambda r: r.rn)]
     assert ranked == sorted(ranked)
@@ -80,6 +80,6 @@ def test_next_in_group_equals_lead(spark, rows, parts):
     from pyspark.sql import Window
     from tessera.operators.ordered import next_in_group
     df = spark.createDataFrame(rows, "g bigint, t bigint")
-    got = next_in_group(df, "g", "t", "nxt", num_partitions=parts, max_rows_per_task=0)
+    got = next_in_group(df, "g", "t", "nxt", num_partitions=parts)
     expect = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("g").orderBy("t")))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expect.collect()))

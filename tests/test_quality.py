@@ -111,7 +111,7 @@ def test_freshness_ignores_session_time_zone(spark):
         row = Q.source_freshness(df, "load_dt", "2024-03-10 13:30:00.5").first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert (row.age_seconds, row.status) == (12 * 3600, "pass")
+    assert (row.age_seconds, row.status) == (12 * 3600, "warn")  # half a second past the limit
 
 
 def test_require_passing_raises_only_for_errors(spark):

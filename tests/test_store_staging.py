@@ -140,18 +140,35 @@ def test_seed_without_schema_infers_types(spark, scratch):
     assert dict(df.dtypes)["rate_id"] == "int" and df.count() == 1
 
 
-def test_history_read_as_of_and_restore(spark, table_path):
-    from tessera.sources.store import read_table_as_of, restore_table, table_history
-    table = table_path("hist")
+def test_newest_write_is_current_whatever_the_clock(spark, table_path, monkeypatch):
+    import time
+    table = table_path("clock")
     replace_table(spark.createDataFrame([(1,)], "a int"), table)
-    append_table(spark.createDataFrame([(2,)], "a int"), table)
-    replace_table(spark.createDataFrame([(9,)], "a int"), table)
-    first, appended, replaced = table_history(spark, table)
-    assert sorted(r.a for r in read_table_as_of(spark, table, appended).collect()) == [1, 2]
-    assert [r.a for r in read_table_as_of(spark, table, first).collect()] == [1]
-    restore_table(spark, table, appended)
-    assert sorted(r.a for r in read_table(spark, table).collect()) == [1, 2]
-    assert len(table_history(spark, table)) == 4
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    monkeypatch.setattr(time, "time", lambda: 0.0)
+    replace_table(spark.createDataFrame([(2,)], "a int"), table)
+    assert [r.a for r in read_table(spark, table).collect()] == [2]
+
+
+def test_superseded_snapshots_are_removed_on_request(spark, table_path):
+    import os
+    from tessera.sources.store import remove_superseded
+    table = table_path("old")
+    for k in range(4):
+        replace_table(spark.createDataFrame([(k,)], "a int"), table)
+    remove_superseded(spark, table, keep=1)
+    assert len(os.listdir(table)) == 2
+    assert [r.a for r in read_table(spark, table).collect()] == [3]
+
+
+def test_created_stage_refuses_long_texts(spark, table_path):
+    table = table_path("stage_lengths")
+    S.reset_stage(spark, table)
+    row = lambda n: spark.createDataFrame([("1", "x" * n, "s", "c", "st", None)], schemas.STAGE_CUSTOMER)
+    append_table(row(256), table)
+    with pytest.raises(Exception, match="customername is longer than varchar"):
+        append_table(row(257), table)
+    assert read_table(spark, table).count() == 1
 
 
 def test_stage_validate_appends_batches(spark, table_path):
