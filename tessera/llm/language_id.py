@@ -102,12 +102,28 @@ def _sampled_features(labelled: DataFrame, per_language: int) -> tuple[list[str]
     return [r["lang"] for r in rows], x.reshape(len(rows), BUCKETS).astype(np.float64)
 
 
+def _ridge(likeness: np.ndarray, y: np.ndarray, penalty: float = 0.01, steps: int = 300) -> np.ndarray:
+    """The weight of each text in each bit's classifier, by conjugate gradients."""
+    out, rest = np.zeros_like(y), y.copy()
+    way, size = rest.copy(), (rest * rest).sum(axis=0)
+    for _ in range(steps):
+        if (size < 1e-12).all():
+            break
+        ahead = likeness @ way + penalty * way
+        step = size / np.maximum((way * ahead).sum(axis=0), 1e-300)
+        out += step * way
+        rest -= step * ahead
+        size, before = (rest * rest).sum(axis=0), size
+        way = rest + size / np.maximum(before, 1e-300) * way
+    return out
+
+
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on the rows of ``labelled`` that have a text and a language.
 
     Every bit is a ridge classifier.  Its weight in decoding comes from its
-    leave-one-out error.  Without labelled rows the model knows no language
+    errors on each half of the texts when fitted on the other.  Without labelled rows the model knows no language
     and every text is undetermined.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
@@ -121,10 +137,13 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     y = codes[[names.index(lang) for lang in langs]].astype(float)
     mean, bias = x.mean(axis=0), y.mean(axis=0)
     x = x - mean
-    inverse = np.linalg.inv(x @ x.T + 0.01 * np.eye(len(x)))
-    dual = inverse @ (y - bias)
-    left_out = y - dual / np.diag(inverse)[:, None]
-    error = (left_out * y <= 0).mean(axis=0)
+    likeness = x @ x.T
+    halves = np.arange(len(x)) % 2 == 0
+    error = np.zeros(y.shape[1])
+    for half in (halves, ~halves):
+        other = likeness[np.ix_(~half, half)] @ _ridge(likeness[np.ix_(half, half)], (y - bias)[half]) + bias
+        error += (other * y[~half] <= 0).sum(axis=0) / len(x)
+    dual = _ridge(likeness, y - bias)
     return LanguageModel(names, codes, np.maximum(1 - 2 * error, 0.01),
                          (x.T @ dual).astype(np.float32), bias, mean.astype(np.float32))
 
