@@ -76,7 +76,7 @@ def test_band_join_plans_agree_on_wide_and_hot_bands(spark, sf001):
     bands = spark.createDataFrame([(1, 0, 499, Decimal("0.01")), (2, 19999999, 29999998, Decimal("0.02")),
                                    (3, -5, 10**12, Decimal("0.03")), (4, 30000000, 30000000, Decimal("0.04"))], RATES_SCHEMA)
     intervals = I.balance_intervals_job(spark, sf001).select("customer_id", "running_total")
-    intervals = intervals.unionByName(intervals.limit(1).withColumn("running_total", F.lit(29999998).cast("decimal(28,2)")))
+    intervals = intervals.unionByName(intervals.limit(1).withColumn("running_total", F.lit(29999998).cast("decimal(28,2)"))).cache()
     value = F.col("running_total")
     for how in ["inner", "left_anti"]:
         small, binned = (band_join(intervals, value, bands, "min_balance", "max_balance", how, max_broadcast=n)
