@@ -239,6 +239,11 @@ def customer_version_intervals_job(spark: SparkSession, source_dir: str) -> Data
 
 # --- daily replay -----------------------------------------------------------
 
+# Batches of up to this many rows (8 bytes of key each) are broadcast to the
+# target; larger ones are joined by a shuffle, with the same result.
+BROADCAST_KEYS = 1_000_000
+
+
 def _replayed_to(spark: SparkSession, table: str) -> date | None:
     """The last day that an unfinished replay committed to ``table``."""
     if not table_exists(spark, table):
@@ -266,8 +271,8 @@ def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str,
     rows = read_table(spark, staged)  # sorted by day, so that each day reads little
     first_bad = (rows.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY, "__day").count()
                      .where("count > 1").agg(F.min("__day")).first()[0])
-    days = sorted(r[0] for r in rows.where("__day IS NOT NULL").select("__day").distinct().collect())
-    days = [d for d in days if first_bad is None or d < first_bad]
+    sizes = {r[0]: r[1] for r in rows.where("__day IS NOT NULL").groupBy("__day").count().collect()}
+    days = sorted(d for d in sizes if first_bad is None or d < first_bad)
     done = _replayed_to(spark, table)
     columns = [c for c in rows.columns if not c.startswith("__")]
     if done is None:
@@ -276,19 +281,21 @@ def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str,
         days = [d for d in days if d > done]
 
     for k in range(0, len(days), days_per_commit):
-        chunk = rows.where(F.col("__day").between(F.lit(days[k]), F.lit(days[k:k + days_per_commit][-1])))
-        keyed = chunk.where(F.col(CUSTOMER_KEY).isNotNull())
-        latest = (keyed.groupBy(CUSTOMER_KEY)
-                       .agg(F.max_by(F.struct(*columns), F.col("__change")).alias("r")).select("r.*")
-                       .unionByName(chunk.where(F.col(CUSTOMER_KEY).isNull()).select(columns)))
-        # The target has one row per key: merging replaces it or adds one.
-        target = read_table(spark, table)
-        kept = target.join(keyed.select(F.col(CUSTOMER_KEY).alias("__k")), F.col(CUSTOMER_KEY) == F.col("__k"), "left_anti")
+        merged_days = days[k:k + days_per_commit]
+        batch = rows.where(F.col("__day").between(F.lit(merged_days[0]), F.lit(merged_days[-1])))
+        keyed = batch.where(F.col(CUSTOMER_KEY).isNotNull())
+        keys = keyed.select(F.col(CUSTOMER_KEY).alias("__k"))
+        if sum(sizes[d] for d in merged_days) <= BROADCAST_KEYS:
+            keys = F.broadcast(keys)  # the target is then merged where it is read, without a shuffle
+        if len(merged_days) > 1:
+            batch = (keyed.groupBy(CUSTOMER_KEY)
+                          .agg(F.max_by(F.struct(*columns), F.col("__change")).alias("r")).select("r.*")
+                          .unionByName(batch.where(F.col(CUSTOMER_KEY).isNull()).select(columns)))
+        # Both sides have one row per key: merging replaces a row or adds one.
+        kept = read_table(spark, table).join(keys, F.col(CUSTOMER_KEY) == F.col("__k"), "left_anti")
         last = k + days_per_commit >= len(days)
-        record = {} if last else {"replayed_to": days[k:k + days_per_commit][-1].isoformat()}
-        # Rebalanced, so that files stay few and even over many commits.
-        merged = kept.unionByName(latest).hint("rebalance").withMetadata(CUSTOMER_KEY, record)
-        replace_table(merged, table)
+        record = {} if last else {"replayed_to": merged_days[-1].isoformat()}
+        replace_table(kept.unionByName(batch.select(columns)).withMetadata(CUSTOMER_KEY, record), table)
         remove_superseded(spark, table)
     discard_table(spark, staged)
     return read_table(spark, table)

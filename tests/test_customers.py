@@ -156,7 +156,7 @@ def test_replay_daily_commits_equal_one_commit(spark, table_path):
         cust(2, "b2", "2024-01-02 00:00:00", "2024-01-08 00:00:00"),
     ], FEED_SCHEMA)
     daily = C.replay_daily_merges(spark, feed, table_path("replay1"), days_per_commit=1).collect()
-    whole = C.replay_daily_merges(spark, feed, table_path("replay_all")).collect()
+    whole = C.replay_daily_merges(spark, feed, table_path("replay_all"), days_per_commit=30).collect()
     assert bag(daily) == bag(whole)
     assert sorted((r.customer_sk, r.first_name) for r in whole) == [(1, "a3"), (2, "b"), (3, "c")]
 
