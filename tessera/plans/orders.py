@@ -52,24 +52,11 @@ def stg_line_items(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def order_items(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each staged line joined to its staged order (inner join on order_key)."""
-    o = orders.select("order_key", "customer_key", "order_date")
-    return (lines.join(o, "order_key", "inner")
-                 .select("order_item_key", "part_key", "line_number", "extended_price",
-                         "order_key", "customer_key", "order_date"))
-
-
 def _gross(price: str) -> F.Column:
     # Prices are taken at two decimals and summed exactly; NULLs add nothing.
     return F.sum(F.col(price).cast(MONEY)).cast("double")
 
 
-def order_items_summary(items: DataFrame) -> DataFrame:
-    """Gross line sales per order, before discount and tax."""
-    return items.groupBy("order_key").agg(_gross("extended_price").alias("gross_item_sales_amount"))
-
-
 def fct_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """One row per order that has lines, with its gross line sales."""
     line_totals = (lineitem.where(F.col("l_orderkey").isNotNull())
@@ -124,22 +111,31 @@ def stg_line_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_source_view(spark, source_path(source_dir, "lineitem"), STG_LINE_ITEMS_COLUMNS, "stg_line_items")
 
 
+def _publish_query_view(spark: SparkSession, source_dir: str, query: str, name: str) -> DataFrame:
+    """Publish a query over the staged views as a catalog view."""
+    stg_orders_job(spark, source_dir)
+    stg_line_items_job(spark, source_dir)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
 def order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders, lineitem = _sources(spark, source_dir)
-    return publish_view(order_items(stg_line_items(lineitem), stg_orders(orders)), "order_items")
+    """Each staged line with its order, as a view."""
+    return _publish_query_view(spark, source_dir, """
+        SELECT order_item_key, part_key, line_number, extended_price, order_key, customer_key, order_date
+        FROM stg_line_items JOIN stg_orders USING (order_key)""", "order_items")
 
 
 def order_items_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gross sales per order for lines whose order exists, as a view.
 
-    Lines are pre-aggregated per key before the shuffle and then
-    semi-joined to the order keys (unique in the source)."""
-    orders, lineitem = _sources(spark, source_dir)
-    line_totals = (lineitem.where(F.col("l_orderkey").isNotNull())
-                           .groupBy(F.col("l_orderkey").alias("order_key"))
-                           .agg(_gross("l_extendedprice").alias("gross_item_sales_amount")))
-    keys = orders.select(F.col("o_orderkey").alias("order_key"))
-    return publish_view(line_totals.join(keys, "order_key", "left_semi"), "order_items_summary")
+    Lines are aggregated per key before they meet the order keys, which are
+    unique in the source."""
+    return _publish_query_view(spark, source_dir, f"""
+        SELECT order_key, gross_item_sales_amount
+        FROM (SELECT order_key, CAST(SUM(CAST(extended_price AS {MONEY})) AS DOUBLE) AS gross_item_sales_amount
+              FROM stg_line_items WHERE order_key IS NOT NULL GROUP BY order_key)
+        LEFT SEMI JOIN stg_orders USING (order_key)""", "order_items_summary")
 
 
 def build_fct_orders(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

@@ -121,6 +121,22 @@ def test_staging_view_shows_files_added_later(spark, table_path):
     spark.sql("DROP VIEW stg_orders")
 
 
+def test_order_item_views_follow_their_sources_in_any_session(spark, table_path):
+    folder = table_path("items_src")
+    orders = spark.range(4).selectExpr("id AS o_orderkey", "id AS o_custkey", "'F' AS o_orderstatus",
+                                       "1.0D AS o_totalprice", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS o_orderdate")
+    lines = spark.range(4).selectExpr("id + 2 AS l_orderkey", "id AS l_linenumber", "id AS l_partkey", "1.0D AS l_quantity",
+                                      "0.1D AS l_extendedprice", "0.0D AS l_discount", "0.0D AS l_tax")
+    orders.write.parquet(f"{folder}/orders.parquet")
+    lines.write.parquet(f"{folder}/lineitem.parquet")
+    assert O.order_items_job(spark, folder).count() == 2
+    assert O.order_items_summary_job(spark, folder).count() == 2
+    lines.write.mode("append").parquet(f"{folder}/lineitem.parquet")
+    other = spark.newSession()
+    assert other.table("order_items").count() == 4
+    assert {tuple(r) for r in other.table("order_items_summary").collect()} == {(2, 0.2), (3, 0.2)}
+
+
 def test_fact_checks_report_bad_stored_rows(spark, table_path):
     from tessera.plans import order_quality as Q
     from tessera.session import job_warehouse
