@@ -31,10 +31,18 @@ def _texts(seed=3):
     return [" ".join(w) for w in [*base, *near, *mixed, *base[:5]]] + ["", None, "\n \t", "é", "x " * 3000]
 
 
+def _with_clashing_names(df):
+    """``df`` plus columns named like those that the operators compute."""
+    names = ["salt", "words", "size", "node", "copies", "bucket", "items", "hit_id", "site", "target", "block", "kept",
+             "score", "held", "page", "text_sha256", "class_id", "lang_pred", "features"]
+    return df.select("*", *[F.lit("clash").alias(n) for n in names if n not in df.columns])
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, None if i % 9 == 0 else f"s{i % 4}", "extra") for i, t in enumerate(_texts())]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, source string, digest string").cache()
+    return _with_clashing_names(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string, digest string")).cache()
 
 
 def _rows(docs):
@@ -99,7 +107,7 @@ def test_mix_comes_near_its_targets_and_repeats(docs):
 def test_boilerplate_lines_go_by_site(spark):
     rows = [(i, f"own {i}\nmenu\n\n", "a") for i in range(30)] + [(99, "menu", "b"), (100, None, None)]
     got = {r.doc_id: r.text for r in drop_boilerplate_lines(
-        spark.createDataFrame(rows, "doc_id bigint, text string, source string"), "source").collect()}
+        _with_clashing_names(spark.createDataFrame(rows, "doc_id bigint, text string, source string")), "source").collect()}
     assert got[3] == "own 3\n\n" and got[99] == "menu" and got[100] == ""
 
 
@@ -107,8 +115,8 @@ def test_page_text_uses_markup_and_the_nearest_page(spark):
     page = "<p>Site menu</p><p>Text &amp; more {0}</p><aside>no</aside><script>var a='<p>';</script><p>Imprint</p>"
     rows = [(i, f"http://h.test/a/{i}", page.format(i)) for i in range(4)]
     rows += [(9, None, None), (10, "x", "<nav>n</nav><article><h1>T</h1><p>A  b<br>c<div class='ad'>buy</div></article><footer>f")]
-    got = {r.page_id: r.text for r in extract_text(
-        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    got = {r.page_id: r.text for r in extract_text(_with_clashing_names(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string"))).collect()}
     assert got == {**{i: f"Text & more {i}" for i in range(4)}, 9: "", 10: "T\nA b c"}
 
 
@@ -119,6 +127,7 @@ def test_shared_lines_follow_order():
 def test_archive_round_trip_and_header_filters(spark, scratch):
     pages = spark.createDataFrame([(1, "u1", "é" * 90000), (2, "u2", "é" * 90000), (3, "u\n3", None), (4, None, "")],
                                   "page_id bigint, url string, html string")
+    pages = _with_clashing_names(pages)
     warc.register(spark)
     warc.page_records(pages).write.format("warc").mode("append").save(f"{scratch}/archive")
     read = spark.read.format("warc").load(f"{scratch}/archive")
@@ -135,7 +144,7 @@ def test_language_and_toxicity_learn_from_few_labels(spark):
         words = [rng.choice(["blen", "tion", "ther"] if i % 2 else ["cuor", "aque", "iolla"]) for _ in range(40)]
         return " ".join(words + (["you", "stupid", "idiot"] if i % 5 == 0 else []))
     rows = [(i, text(i), "aa" if i % 2 else "bb", int(i % 5 == 0)) for i in range(200)] + [(900, None, None, None), (901, "12 !", None, None)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    docs = _with_clashing_names(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int"))
     found = {r.doc_id: r.lang_pred for r in identify_language(docs, fit_language_model(docs.where("doc_id < 100"))).collect()}
     assert all(found[i] == ("aa" if i % 2 else "bb") for i in range(100, 200)) and found[900] == found[901] == "und"
     scores = {r.doc_id: r.score for r in score_toxicity(docs, docs.where("doc_id < 100")).collect()}
@@ -150,3 +159,15 @@ def test_empty_tables(spark, docs):
                    score_toxicity(none, none.withColumn("toxic", F.lit(1))), decontaminate(none, benchmark)):
         assert result.count() == 0
     assert decontaminate(docs, benchmark).where("contaminated").count() == 0
+
+
+def test_repeated_rows_and_missing_ids_are_answered_row_by_row(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(1, text, "a"), (1, text, "a"), (None, text, None), (None, None, None), (2, "", "a"), (3, text + " end", None)]
+    docs = _with_clashing_names(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    benchmark = spark.createDataFrame([(1, text)], "item_id bigint, text string")
+    labelled = docs.withColumn("lang", F.lit("aa")).withColumn("toxic", F.lit(0))
+    for result in (exact_duplicates(docs), near_duplicates(docs), drop_repeated_passages(docs), mix_sources(docs),
+                   drop_boilerplate_lines(docs, "source"), decontaminate(docs, benchmark),
+                   identify_language(docs, fit_language_model(labelled)), score_toxicity(docs, labelled)):
+        assert sorted((r.doc_id or 0) for r in result.select("doc_id").collect()) == [0, 0, 1, 1, 2, 3]
