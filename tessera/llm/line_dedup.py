@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATIO = 0.02
-MIN_PAGES = 10
 
 
 def _digest(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
     """Digests of the lines found on more than ``ratio`` of a site's pages,
-    one row per site, from the columns ``site`` and ``text``.
+    and on two at least, one row per site, from the columns ``site`` and ``text``.
 
     A site has at most (mean lines per page) / ``ratio`` such lines, so each
     list stays short however large the site is.  Tasks count their own pages'
@@ -26,25 +25,25 @@ def boilerplate_lines(pages: DataFrame, ratio: float = RATIO, min_pages: int = M
     counts = (pages.select("site", F.explode(on_page).alias("line"))
                    .where(F.col("line") != F.xxhash64(F.lit("")))
                    .groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line"))
-                   .where(F.col("with_line") >= min_pages))
+                   .where(F.col("with_line") > 1))
     return (counts.join(totals, F.col("site").eqNullSafe(F.col("counted")))
                   .where(F.col("with_line") > ratio * F.col("pages"))
                   .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_col: str, id_col: str = "doc_id", text_col: str = "text",
-                           ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+                           ratio: float = RATIO) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_lines``, ``n_removed`` and
     the remaining ``text``.
 
     A line is boilerplate where it stands, trimmed, on more than ``ratio`` of
-    the site's pages and on ``min_pages`` at least, so small sites keep their
-    lines.  A page that repeats a line counts once.  Blank lines stay, and
+    the site's pages.  A line of a single page never is, however small the
+    site.  A page that repeats a line counts once.  Blank lines stay, and
     pages without a site are a site.  A NULL text counts as empty.
     """
     pages = docs.select(F.col(id_col).alias("doc_id"), F.col(site_col).alias("site"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    known = boilerplate_lines(pages, ratio, min_pages).withColumnRenamed("site", "known_site")
+    known = boilerplate_lines(pages, ratio).withColumnRenamed("site", "known_site")
     lines = F.split("text", "\n")
     kept = F.when(F.col("boilerplate").isNull(), lines).otherwise(
         F.filter(lines, lambda line: ~F.array_contains(F.col("boilerplate"), _digest(line))))

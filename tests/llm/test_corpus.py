@@ -111,6 +111,15 @@ def test_boilerplate_lines_go_by_site(spark):
     assert got[3] == "own 3\n\n" and got[99] == "menu" and got[100] == ""
 
 
+@pytest.mark.parametrize("n_pages", [2, 9, 99, 100, 150])
+def test_boilerplate_ratio_alone_decides_at_every_site_size(spark, n_pages):
+    rows = [(i, f"own {i}\nmenu" + "\ntwice" * (i < 2), "a") for i in range(n_pages)]
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string"), "source").collect()}
+    kept = "" if 2 > 0.02 * n_pages else "\ntwice"
+    assert got == {i: f"own {i}" + kept * (i < 2) for i in range(n_pages)}
+
+
 def test_page_text_uses_markup_and_the_nearest_page(spark):
     page = "<p>Site menu</p><p>Text &amp; more {0}</p><aside>no</aside><script>var a='<p>';</script><p>Imprint</p>"
     rows = [(i, f"http://h.test/a/{i}", page.format(i)) for i in range(4)]
