@@ -1,22 +1,26 @@
 """Main text of web pages.
 
 Markup that says what it is decides first: menus, footers, forms, adverts and
-the like go, and a page with an article keeps the article.  A page without
-one is compared with the page of the nearest URL on its host.  Lines that
-both share, in the same order, belong to the site and not to the page.
+the like go, and a page with text in an article keeps that.  A page without
+is compared with the page of the nearest URL on its host, which may well have
+an article.  Lines that both share, in the same order, belong to the site and
+not to the page.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import next_in_group
+from tessera.session import ensure_checkpoint_dir
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
                     re.DOTALL)
@@ -47,12 +51,12 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return not FURNITURE.isdisjoint(re.split(r"[^a-z]+", named)) or bool(_HIDDEN.search(attributes))
 
 
-def text_blocks(page: str) -> list[str]:
-    """The text of each block element in page order, white space collapsed.
+def text_blocks(page: str) -> tuple[list[str], list[str]]:
+    """The text of each block element in page order, white space collapsed:
+    of those in an article (or else in a ``main`` element), and of all.
 
-    Furniture of the site is left out.  If the page has an article (or else a
-    ``main`` element), only what is inside counts.  Elements that are never
-    closed end with the element around them.
+    Furniture of the site is left out.  Elements that are never closed end
+    with the element around them.
     """
     blocks: dict[str, list[str]] = {"article": [], "main": [], "": []}
     texts: list[str] = []
@@ -110,7 +114,7 @@ def text_blocks(page: str) -> list[str]:
         stack.append((tag, out))
         left_out += out
     end_block()
-    return blocks["article"] or blocks["main"] or blocks[""]
+    return blocks["article"] or blocks["main"], blocks[""]
 
 
 def shared_lines(a: list, b: list) -> set[int]:
@@ -139,56 +143,82 @@ def shared_lines(a: list, b: list) -> set[int]:
     return found
 
 
-def _with_blocks(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``blocks`` from ``page_id``, ``url``, ``html``."""
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest(block: str) -> int:
+    return int.from_bytes(hashlib.blake2b(block.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """``pages`` (``row``, ``page_id``, ``url``, ``html``) with, in place of
+    the html, the compressed ``text`` of the main blocks or else of all,
+    whether that is ``settled`` or needs a comparison, and the digests of all
+    blocks (``frame``)."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [text_blocks(h.as_py() or "") for h in batch.column("html")]
+            texts, settled, frames = [], [], []
+            for page in batch.column("html"):
+                main, blocks = text_blocks(page.as_py())
+                texts.append(zlib.compress("\n".join(main or blocks).encode()))
+                settled.append(bool(main) or not blocks)
+                frames.append([_digest(b) for b in blocks])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(blocks, pa.list_(pa.string()))],
-                names=["page_id", "url", "blocks"])
+                [*(batch.column(c) for c in ("row", "page_id", "url")), pa.array(texts, pa.binary()),
+                 pa.array(settled, pa.bool_()), pa.array(frames, pa.list_(pa.int64()))],
+                names=["row", "page_id", "url", "text", "settled", "frame"])
+
+    return pages.mapInArrow(
+        parse, "row bigint, page_id bigint, url string, text binary, settled boolean, frame array<bigint>")
 
-    return pages.mapInArrow(extract, "page_id bigint, url string, blocks array<string>")
+
+def _host(url: str) -> Column:
+    return F.lower(F.regexp_extract(url, r"^[a-zA-Z]+://([^/?#]*)", 1))
 
 
 def nearest_pages(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``partner``: of the pages before and after it in the
-    URL order of its host, the one that shares more of the path."""
-    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1))
+    """``row`` and ``partner``: of the pages before and after it in the URL
+    order of its host, the one that shares more of the path."""
     path = F.regexp_extract("url", r"^(?:[a-zA-Z]+://[^/?#]*)?([^?#]*)", 1)
-    keys = pages.select(host.alias("host"), F.struct(path.alias("path"), "page_id").alias("here"))
+    keys = pages.select(_host("url").alias("host"), F.struct(path.alias("path"), "row").alias("here"))
     pairs = next_in_group(keys, "host", "here", "next").where("next is not null")
     steps = F.zip_with(F.split("here.path", "/"), F.split("next.path", "/"), lambda x, y: x.eqNullSafe(y))
     shared = F.coalesce(F.array_position(steps, F.lit(False)) - 1, F.lit(0))
     shared = F.when(shared < 0, F.size(steps)).otherwise(shared)
-    one = pairs.select(F.col("here.page_id").alias("page_id"), F.col("next.page_id").alias("partner"), shared.alias("shared"))
-    other = one.select(F.col("partner").alias("page_id"), F.col("page_id").alias("partner"), "shared")
-    return one.unionByName(other).groupBy("page_id").agg(
+    one = pairs.select(F.col("here.row").alias("row"), F.col("next.row").alias("partner"), shared.alias("shared"))
+    other = one.select(F.col("partner").alias("row"), F.col("row").alias("partner"), "shared")
+    return one.unionByName(other).groupBy("row").agg(
         F.max(F.struct("shared", "partner"))["partner"].alias("partner"))
 
 
-def without_shared_lines(pages: DataFrame) -> DataFrame:
-    """``pages`` (``page_id``, ``url``, ``blocks``) without the blocks that the
-    page of the nearest URL has too.  A page whose partner has all its blocks
-    is a copy, not a frame around nothing, and keeps them."""
-    digests = F.transform("blocks", lambda b: F.xxhash64(b))
-    partners = pages.select(F.col("page_id").alias("partner"), digests.alias("theirs"))
-    paired = (pages.join(nearest_pages(pages.select("page_id", "url")), "page_id", "left")
-                   .join(partners, "partner", "left")
-                   .select("page_id", "url", "blocks", digests.alias("ours"), "theirs"))
+def _with_partners(parsed: DataFrame) -> DataFrame:
+    """The pages that are not settled, with the blocks of the page of the
+    nearest URL (``theirs``).  Any page with text can be that page, and only
+    hosts with unsettled pages are put in order."""
+    unsettled = parsed.where("not settled")
+    hosts = unsettled.select(_host("url").alias("wanted")).distinct()
+    known = parsed.where(F.size("frame") > 0).select("row", "url").join(
+        hosts, _host("url").eqNullSafe(F.col("wanted")), "left_semi")
+    partners = parsed.select(F.col("row").alias("partner"), F.col("frame").alias("theirs"))
+    return unsettled.join(nearest_pages(known), "row", "left").join(partners, "partner", "left")
+
 
+def _own_text(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and the ``text`` without the blocks that are among
+    ``theirs`` too.  A page whose partner has all its blocks is a copy, not a
+    frame around nothing, and keeps them."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for row in batch.select(["blocks", "ours", "theirs"]).to_pylist():
-                shared = shared_lines(row["ours"], row["theirs"] or [])
-                own = [b for i, b in enumerate(row["blocks"]) if i not in shared]
-                kept.append(own or row["blocks"])
+            texts = []
+            for packed, ours, theirs in zip(*(batch.column(c) for c in ("text", "frame", "theirs"))):
+                text = zlib.decompress(packed.as_py()).decode()
+                if theirs.is_valid:
+                    shared = shared_lines(ours.as_py(), theirs.as_py())
+                    text = "\n".join(b for i, b in enumerate(text.split("\n")) if i not in shared) or text
+                texts.append(text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(kept, pa.list_(pa.string()))],
-                names=["page_id", "url", "blocks"])
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                names=["page_id", "url", "text"])
 
-    return paired.mapInArrow(compare, "page_id bigint, url string, blocks array<string>")
+    return pages.select("page_id", "url", "text", "frame", "theirs").mapInArrow(
+        compare, "page_id bigint, url string, text string")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -197,11 +227,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     page's blocks joined by line feeds.
 
     A NULL or empty html gives an empty text.  Pages without a URL are one
-    host.  Pages that need no comparison are not shuffled.
+    host.  Every page is parsed once, and the texts of pages that need no
+    comparison are not shuffled.
     """
-    pages = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
+    ensure_checkpoint_dir(pages.sparkSession)
+    pages = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    declared = F.col("html").rlike(r"(?i)<(?:article|main)[\s>]") | (F.col("html") == "")
-    texts = _with_blocks(pages.where(declared)).unionByName(
-        without_shared_lines(_with_blocks(pages.where(~declared))))
-    return texts.select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+    parsed = _parsed(pages).checkpoint()
+    settled = parsed.where("settled").withColumn("theirs", F.lit(None).cast("array<bigint>"))
+    return _own_text(settled.unionByName(_with_partners(parsed).drop("partner")))

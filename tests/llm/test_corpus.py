@@ -129,6 +129,20 @@ def test_page_text_uses_markup_and_the_nearest_page(spark):
     assert got == {**{i: f"Text & more {i}" for i in range(4)}, 9: "", 10: "T\nA b c"}
 
 
+def test_pages_without_article_text_are_compared_with_any_page_of_the_host(spark):
+    page = "<p>Site menu</p>{0}<p>Imprint</p>"
+    parts = ["<article><p>Story</p></article>", "<p>About us</p>", "<script>'<article>'</script><!-- <main> --><p>Prices</p>",
+             "<article><img src=a></article><p>Photo</p>", "<main><p>Jobs</p></main>"]
+    # A host each, so that every partner is an article page.
+    rows = [(2 * k + n, f"http://h{k}.test/a/{n}", page.format(part)) for k, part in enumerate(parts)
+            for n, part in enumerate([part, parts[0]])]
+    rows += [(None, "http://h1.test/b/1", page.format("<p>No id</p>")), (None, "http://h1.test/c/1", "<nav>Menu only</nav>")]
+    got = sorted((-1 if r.page_id is None else r.page_id, r.text) for r in extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect())
+    own = ["Story", "About us", "Prices", "Photo", "Jobs"]
+    assert got == [(-1, ""), (-1, "No id")] + [(k, "Story" if k % 2 else own[k // 2]) for k in range(10)]
+
+
 def test_shared_lines_follow_order():
     assert shared_lines(list("xaby"), list("abz")) == {1, 2} and shared_lines([], [1]) == set()
 
