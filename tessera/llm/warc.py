@@ -36,6 +36,7 @@ BATCH_BYTES = 8 * 1024 * 1024
 READ_BYTES = 64 * 1024
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "_written-"
+WRITTEN = "tessera-"  # files of this writer, as opposed to other archives in the folder
 
 
 def payload_digest(payload: bytes) -> str:
@@ -154,9 +155,10 @@ class WarcReader(DataSourceReader):
         fs, root = open_folder(self.path)
         found = [f.path for f in fs.get_file_info(pafs.FileSelector(root))]
         manifests = [p for p in found if p.rpartition("/")[2].startswith(MANIFEST)]
-        if manifests:  # files of failed attempts are not listed in any manifest
+        if manifests:  # written files of failed attempts are not listed in any manifest
             names = [n for m in manifests for n in json.loads(fs.open_input_stream(m).readall())]
-            found = [f"{root}/{n}" for n in names]
+            others = [p for p in found if not p.rpartition("/")[2].startswith(WRITTEN)]
+            found = {*others, *(f"{root.rstrip('/')}/{n}" for n in names)}
         return [InputPartition(p) for p in sorted(found) if p.endswith(".warc.gz")]
 
     def read(self, partition):
@@ -196,7 +198,7 @@ class WarcWriter(DataSourceArrowWriter):
                 if stream is None or stream.tell() > FILE_BYTES:
                     if stream is not None:
                         stream.close()
-                    names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    names.append(f"{WRITTEN}{uuid.uuid4().hex}.warc.gz")
                     stream = fs.open_output_stream(f"{root}/{names[-1]}", compression=None)
                     stream.write(encode_record(
                         {"WARC-Type": "warcinfo", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
@@ -228,7 +230,8 @@ class WarcWriter(DataSourceArrowWriter):
             out.write(json.dumps([n for m in messages if m for n in m.names]).encode())
 
     def abort(self, messages):
-        """Nothing to undo: files without a manifest are never read."""
+        """An empty manifest keeps the files of this attempt from being read."""
+        self.commit([])
 
 
 class WarcSource(DataSource):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,25 @@ def test_archive_round_trip_and_header_filters(spark, scratch):
     assert bytes(read.where("record_id = '<urn:page:1>'").first().payload).decode() == "é" * 90000
 
 
+def _record(name):
+    """A made-up record as a gzip member."""
+    return warc.encode_record({"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http"},
+                              b"HTTP/1.1 200 OK\r\n\r\n" + name.encode() * 50_000)
+
+
+def test_appending_keeps_other_archives_readable(spark, scratch):
+    folder = Path(f"{scratch}/crawl")
+    folder.mkdir()
+    (folder / "crawl-1.warc.gz").write_bytes(_record("old"))
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, "u", "x")], "page_id bigint, url string, html string")
+    read = lambda: sorted(r.record_id for r in spark.read.format("warc").load(str(folder)).where("record_type = 'response'").collect())
+    warc.page_records(pages).write.format("warc").mode("append").save(str(folder))
+    assert read() == ["<urn:page:1>", "old"]
+    (folder / f"{warc.WRITTEN}lost.warc.gz").write_bytes(_record("failed attempt"))
+    assert read() == ["<urn:page:1>", "old"]
+
+
 def test_language_and_toxicity_learn_from_few_labels(spark):
     rng = random.Random(5)
     # Made-up texts in two invented languages, some with insults.
