@@ -1,9 +1,10 @@
 """Reading and writing WARC archives as a Spark data source.
 
-Archives are ``.warc.gz`` files with one gzip member per record.  Members
-written here carry their length in the gzip header (the ``sl`` field of the
-WARC recommendations), so a reader can step over records it does not want;
-members without it are decompressed and discarded.
+Archives are written as ``.warc.gz`` files with one gzip member per record.
+Members carry their length in the gzip header (the ``sl`` field of the WARC
+recommendations), so a reader can step over records it does not want; members
+without it are decompressed and discarded.  Archives with several records in
+a member and plain ``.warc`` files are read too.
 
     register(spark)
     df.write.format("warc").mode("append").save(path)
@@ -15,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -34,7 +36,10 @@ HEADER_COLUMNS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type",
 FILE_BYTES = 256 * 1024 * 1024  # a task starts another file beyond this size
 BATCH_BYTES = 8 * 1024 * 1024
 READ_BYTES = 64 * 1024
+READABLE = (".warc.gz", ".warc")
+_ARCHIVE = re.compile(r"\.w?arc(\.w[ae]t)?(\.(gz|bz2|xz|zst|lz4))?$", re.IGNORECASE)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+GZIP = b"\x1f\x8b"
 MANIFEST = "_written-"
 WRITTEN = "tessera-"  # files of this writer, as opposed to other archives in the folder
 
@@ -65,10 +70,13 @@ def encode_record(headers: dict[str, str | None], block: bytes) -> bytes:
             + body + struct.pack("<II", zlib.crc32(plain), len(plain) & 0xFFFFFFFF))
 
 
-def member_length(start: bytes) -> int | None:
-    """The length a gzip member states in its header, if it does."""
-    if len(start) >= 24 and start[3] & 4 and start[12:16] == b"sl\x08\0":
-        return struct.unpack_from("<I", start, 16)[0] or None
+def member_length(start: bytes, record: int) -> int | None:
+    """The length a gzip member states in its header, if it does and holds no
+    more than one record of ``record`` bytes."""
+    if len(start) >= 24 and start[:2] == GZIP and start[3] & 4 and start[12:16] == b"sl\x08\0":
+        packed, plain = struct.unpack_from("<II", start, 16)
+        # Lengths from 4 GiB on do not fit the field.
+        return packed if plain == record and packed else None
     return None
 
 
@@ -84,37 +92,51 @@ def scan_records(stream, wanted) -> Iterator[tuple[dict[str, str], bytes]]:
     position = 0
     while True:
         stream.seek(position)
-        chunk = stream.read(READ_BYTES)
-        if not chunk:
+        start = stream.read(READ_BYTES)
+        if not start:
             return
-        length, read = member_length(chunk), len(chunk)
-        unpacker = zlib.decompressobj(31)
-        plain = unpacker.decompress(chunk)
+        unpacker = zlib.decompressobj(31) if start.startswith(GZIP) else None
+        plain, read, step = bytearray(), 0, None
 
-        def more() -> bytes:
+        def add(chunk: bytes) -> None:
             nonlocal read
-            chunk = stream.read(READ_BYTES)
-            if not chunk:
-                raise ValueError(f"archive ends inside the record at byte {position}")
             read += len(chunk)
-            return unpacker.decompress(chunk)
-
-        while b"\r\n\r\n" not in plain:
-            plain += more()
-        head, _, start = plain.partition(b"\r\n\r\n")
-        headers = parse_headers(head)
-        keep = wanted(headers)
-        if not keep and length:
-            position += length
-            continue
-        parts = [start]
-        while not unpacker.eof:
-            parts.append(more())
-            if not keep:
-                parts.clear()
-        position += read - len(unpacker.unused_data)
-        if keep:
-            yield headers, b"".join(parts)[:int(headers["Content-Length"])]
+            plain.extend(unpacker.decompress(chunk) if unpacker else chunk)
+
+        def more(inside: bool) -> bool:
+            """Read on; false at the end of the member or plain file."""
+            chunk = b"" if unpacker and unpacker.eof else stream.read(READ_BYTES)
+            if not chunk and (inside or unpacker and not unpacker.eof):
+                raise ValueError(f"archive ends inside a record after byte {position}")
+            add(chunk)
+            return bool(chunk)
+
+        add(start)
+        while True:
+            while plain[:1] in (b"\r", b"\n"):
+                del plain[:1]
+            if not plain:
+                if more(inside=False):
+                    continue
+                break
+            while (end := plain.find(b"\r\n\r\n")) < 0:
+                more(inside=True)
+            if not plain.startswith(b"WARC/"):
+                raise ValueError(f"no record where one should start, after byte {position}")
+            headers = parse_headers(bytes(plain[:end]))
+            size, keep = int(headers["Content-Length"]), wanted(headers)
+            if not keep and (step := member_length(start, end + 4 + size + 4)):
+                break
+            del plain[:end + 4]
+            while len(plain) < size:
+                if not keep:
+                    size -= len(plain)
+                    plain.clear()
+                more(inside=True)
+            if keep:
+                yield headers, bytes(plain[:size])
+            del plain[:size]
+        position += step or read - len(unpacker.unused_data if unpacker else b"")
 
 
 def record_row(headers: dict[str, str], block: bytes) -> tuple:
@@ -159,7 +181,10 @@ class WarcReader(DataSourceReader):
             names = [n for m in manifests for n in json.loads(fs.open_input_stream(m).readall())]
             others = [p for p in found if not p.rpartition("/")[2].startswith(WRITTEN)]
             found = {*others, *(f"{root.rstrip('/')}/{n}" for n in names)}
-        return [InputPartition(p) for p in sorted(found) if p.endswith(".warc.gz")]
+        archives = sorted(p for p in found if _ARCHIVE.search(p))
+        if unknown := [p for p in archives if not p.lower().endswith(READABLE)]:
+            raise ValueError(f"only {' and '.join(READABLE)} archives can be read, not {', '.join(unknown[:5])}")
+        return [InputPartition(p) for p in archives]
 
     def read(self, partition):
         fs, _ = open_folder(self.path)

@@ -3,7 +3,9 @@ empty texts, repeated rows and extra columns among them."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import random
 from pathlib import Path
 
@@ -180,6 +182,25 @@ def test_appending_keeps_other_archives_readable(spark, scratch):
     assert read() == ["<urn:page:1>", "old"]
 
 
+def test_archives_of_other_layouts_are_read_whole(tmp_path):
+    plain = [gzip.decompress(_record(n)) for n in "abcd"]
+    layouts = {"one-member.warc.gz": gzip.compress(b"".join(plain)), "plain.warc": b"".join(plain),
+               "pairs.warc.gz": gzip.compress(plain[0] + plain[1]) + gzip.compress(plain[2] + plain[3]),
+               "members.warc.gz": b"".join(map(_record, "abcd"))}
+    for name, content in layouts.items():
+        (tmp_path / name).write_bytes(content)
+        for wanted in ("abcd", "bd", "a", ""):
+            found = list(warc.scan_records(io.BytesIO(content), lambda h: h["WARC-Record-ID"] in [*wanted]))
+            assert [(h["WARC-Record-ID"], b[19:]) for h, b in found] == [(n, n.encode() * 50_000) for n in wanted]
+        with pytest.raises(ValueError):
+            list(warc.scan_records(io.BytesIO(content[:-40]), lambda h: True))
+    reader = warc.WarcReader(str(tmp_path))
+    assert {Path(p.value).name for p in reader.partitions()} == set(layouts)
+    (tmp_path / "crawl.warc.zst").write_bytes(b"")
+    with pytest.raises(ValueError, match="crawl.warc.zst"):
+        reader.partitions()
+
+
 def test_language_and_toxicity_learn_from_few_labels(spark):
     rng = random.Random(5)
     # Made-up texts in two invented languages, some with insults.
