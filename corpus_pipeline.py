@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import decontaminate
 from tessera.llm.exact_dedup import exact_duplicates
-from tessera.llm.language_id import UNDETERMINED, fit_language_model, identify_language
+from tessera.llm.language_id import UNDETERMINED, fit_language_model, has_letter, identify_language
 from tessera.llm.mixing import mix_sources, word_count
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.session import ensure_checkpoint_dir, job_warehouse
@@ -30,8 +30,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = identify_language(docs, fit_language_model(docs))
+    """Documents whose language can be told; those without a letter go.
+    Where no document has a label, all others stay."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return _without(docs, docs.where(~has_letter(F.col("text"))))
+    found = identify_language(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.wordhash import text_slices
@@ -118,6 +118,10 @@ def _ridge(likeness: np.ndarray, y: np.ndarray, penalty: float = 0.01, steps: in
     return out
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on the rows of ``labelled`` that have a text and a language.
@@ -127,7 +131,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     and every text is undetermined.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        F.col("lang").isNotNull() & has_letter(F.col("text")))
     langs, x = _sampled_features(known, per_language)
     names = sorted(set(langs))
     if not names:
@@ -183,6 +187,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                     [part.column("doc_id"), pa.array(names, pa.string()), pa.array(score),
                      pa.array(unclear)], names=["doc_id", "lang_pred", "score", "ambiguous"])
 
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
-                       lettered.alias("lettered")).mapInArrow(predict, schema)
+                       has_letter(F.col(text_col)).alias("lettered")).mapInArrow(predict, schema)

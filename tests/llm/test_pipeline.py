@@ -44,6 +44,14 @@ def test_language_stage_drops_texts_without_letters(spark):
     assert {r.doc_id for r in left.collect()} == {*range(20), 103, None}
 
 
+def test_language_stage_keeps_texts_when_none_is_labelled(spark):
+    docs = _docs(spark, [(1, "some words", None, "s"), (2, "é", None, None), (3, "12 !?", None, "s"), (4, None, None, "s"),
+                         (None, "no id", None, None)])
+    left = P.known_language(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.collect()} == {1, 2, None}
+
+
 def test_exact_stage_keeps_each_text_once(spark):
     rows = [(1, "x", "aa", "s"), (1, "y", "aa", "s"), (2, "x", None, None), (2, "x", None, None),
             (3, None, None, None), (4, "", "aa", "s"), (None, "z", None, None), (None, "z", None, None),
