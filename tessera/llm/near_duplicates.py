@@ -25,9 +25,9 @@ from tessera.session import ensure_checkpoint_dir
 
 NGRAM_WORDS = 5
 THRESHOLD = 0.8
-# A pair of similarity 0.8 misses all 25 bands of 5 values once in 20,000.
-BANDS, BAND_VALUES = 25, 5
-TOLERANCE = 1e-6
+# A pair of similarity 0.8 misses all 48 bands of 4 values once in 10^11.
+BANDS, BAND_VALUES = 48, 4
+TOLERANCE = 1e-13
 # Larger buckets are compared block by block, each pair of blocks in a task.
 BLOCK_ROWS = 1000
 _PAIRS_AT_ONCE = 200_000

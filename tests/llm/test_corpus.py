@@ -18,7 +18,7 @@ from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.language_id import fit_language_model, identify_language
 from tessera.llm.line_dedup import drop_boilerplate_lines
 from tessera.llm.mixing import mix_sources
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import BAND_VALUES, BANDS, THRESHOLD, near_duplicates
 from tessera.llm.page_text import extract_text, shared_lines
 from tessera.llm.repeated_passages import drop_repeated_passages
 from tessera.llm.toxicity import score_toxicity
@@ -70,6 +70,10 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert all(got[i].class_id == got[40 + i].class_id for i in range(12) if links[40 + i])
 
 
+def test_bands_miss_no_pair_at_the_threshold():
+    assert (1 - THRESHOLD**BAND_VALUES) ** BANDS < 1e-10
+
+
 def test_repeated_passages_equal_brute_force(docs):
     first = {}
     for i, w in sorted(_rows(docs)):
