@@ -49,7 +49,7 @@ def _binned_band_join(values: DataFrame, value: Column, bands: DataFrame,
     # Bins are whole numbers throughout, so no division rounds a value into
     # the wrong one.
     span = _whole(F.col(hi)) - _whole(F.col(lo)) + 1
-    widths = [F.lit(Decimal(2 ** k)).cast("decimal(38,0)") for k in range(0, 66, 3)]
+    widths = [F.lit(Decimal(2 ** k)).cast("decimal(38,0)") for k in range(0, 109, 3)]
     width = F.coalesce(*[F.when(span <= w, w) for w in widths])
 
     def bin_of(number: Column, size: Column) -> Column:
@@ -59,7 +59,7 @@ def _binned_band_join(values: DataFrame, value: Column, bands: DataFrame,
     keyed = bands.where(F.col(lo) <= F.col(hi)).withColumn("__width", width)
     touched = F.array_distinct(F.array(bin_of(F.col(lo), F.col("__width")), bin_of(F.col(hi), F.col("__width"))))
     keyed = keyed.withColumn("__bin", F.explode(touched))
-    used = [r[0] for r in keyed.select("__width").distinct().collect()]  # one per width: 22 at most
+    used = [r[0] for r in keyed.select("__width").distinct().collect()]  # one per width: 37 at most
     inside = (value >= F.col(lo)) & (value <= F.col(hi))
     if how == "inner":
         if not used:

@@ -64,6 +64,16 @@ def test_numbering_is_a_gapless_order(spark, rows, parts):
     assert Counter((r.k, r.s) for r in got) == Counter(rows)
 
 
+def test_bands_over_the_whole_bigint_range(spark):
+    least, most = -2**63, 2**63 - 1
+    bands = spark.createDataFrame([(1, -1, most), (2, least, most), (3, 5, 5)], "rate_id int, lo bigint, hi bigint")
+    values = spark.createDataFrame([(least,), (-1,), (5,), (most,)], "x bigint")
+    for limit in [100, 0]:
+        got = band_join(values, F.col("x"), bands, "lo", "hi", max_broadcast=limit)
+        assert sorted((r.x, r.rate_id) for r in got.collect()) == [
+            (least, 2), (-1, 1), (-1, 2), (5, 1), (5, 2), (5, 3), (most, 1), (most, 2)]
+
+
 def test_decimal_values_between_integer_bands(spark):
     band_df = spark.createDataFrame([(1, 0, 249), (2, 250, 999)], "rate_id int, lo bigint, hi bigint")
     value_df = spark.createDataFrame([(0, Decimal("249.50")), (1, Decimal("249.00"))],
