@@ -16,7 +16,9 @@ from tessera.llm.line_dedup import drop_boilerplate_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.page_text import extract_text
+from tessera.llm.periodic_runs import periodic_runs
 from tessera.llm.repeated_passages import drop_repeated_passages
+from tessera.llm.secret_scan import find_secrets, listed
 from tessera.llm.toxicity import score_toxicity
 from tessera.session import job_warehouse
 
@@ -100,3 +102,26 @@ def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every document keeps once passages of earlier ones are removed."""
     return drop_repeated_passages(_table(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document (the first of equals), and
+    digests of all its runs and of its text without their repetitions."""
+    found = periodic_runs(docs)
+    best = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.withColumn("best", F.when(F.size("runs") > 0, best)).withColumn("length", -F.col("best.order"))
+    return longest.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "length", "best.period",
+        F.floor(1000 * F.col("length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The secrets in every document, counted and listed."""
+    found = find_secrets(_table(spark, source_dir, "documents"))
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
