@@ -9,7 +9,7 @@ not access control; whoever can read the files can read the raw values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,13 +99,12 @@ def _masked_columns(df: DataFrame, tagged: list[str], reader_role: str, allowed_
     return out
 
 
-def publish_masked_view(df: DataFrame, table_view: str, name: str, tagged: list[str], reader_role: str,
+def publish_masked_view(spark: SparkSession, table: str, name: str, tagged: list[str], reader_role: str,
                         allowed_roles: list[str]) -> DataFrame:
-    """Publish the masked rows of ``df`` as a view named ``name``.
+    """Publish the masked rows of a catalog table as a catalog view.
 
-    The view reads ``table_view``, the name under which the table was
-    published, so it shows the new rows after the table is rebuilt."""
-    columns = ", ".join(_masked_columns(df, tagged, reader_role, allowed_roles))
-    spark = df.sparkSession
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM {table_view}")
+    The catalog keeps the view's text: later sessions can read it, and it
+    shows the new rows after the table is rebuilt."""
+    columns = ", ".join(_masked_columns(spark.table(table), tagged, reader_role, allowed_roles))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {table}")
     return spark.table(name)

@@ -7,8 +7,6 @@ Change time is ``coalesce(update_dt, load_dt)`` throughout.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,8 @@ from tessera.functions.columns import change_time
 from tessera.operators import incremental as I
 from tessera.operators.ordered import next_in_group
 from tessera.operators.quality import check_not_null, check_relationships
-from tessera.session import job_warehouse
-from tessera.sources.store import (clustered, discard_table, read_table, remove_superseded, replace_table,
-                                   table_exists)
+from tessera.session import job_database
+from tessera.sources.store import clustered, drop_table, new_folder, read_table, replace_table, table_exists
 from tessera.sources.tables import read_source
 
 CUSTOMER_KEY = "customer_sk"
@@ -92,7 +89,7 @@ def _apply_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
     staged = stage(batch, f"{table}__batch")
     I.require_unique_batch(staged, CUSTOMER_KEY)
     replace_table(I.merge_upsert(read_table(spark, table), staged, CUSTOMER_KEY), table)
-    discard_table(spark, f"{table}__batch")
+    drop_table(spark, f"{table}__batch")
     return read_table(spark, table)
 
 
@@ -163,13 +160,13 @@ def load_customers_denormalized(spark: SparkSession, customers: DataFrame,
 def customer_full_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """First run of the daily load: rebuild the target from every row."""
     return load_customers(spark, _feed(spark, source_dir),
-                          f"{job_warehouse(spark, source_dir)}/data_prod", full_refresh=True)
+                          f"{job_database(spark, source_dir)}.data_prod", full_refresh=True)
 
 
 def customer_denormalized_full_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_customers_denormalized(
         spark, _feed(spark, source_dir), _addresses(spark, source_dir),
-        f"{job_warehouse(spark, source_dir)}/customer_denormalized", full_refresh=True)
+        f"{job_database(spark, source_dir)}.customer_denormalized", full_refresh=True)
 
 
 def target_change_time() -> F.Column:
@@ -239,71 +236,58 @@ def customer_version_intervals_job(spark: SparkSession, source_dir: str) -> Data
 
 # --- daily replay -----------------------------------------------------------
 
-# Batches of up to this many rows (8 bytes of key each) are broadcast to the
-# target; larger ones are joined by a shuffle, with the same result.
-BROADCAST_KEYS = 1_000_000
-
+def _latest_per_customer(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """What merging ``rows`` day by day leaves: each customer's last row, and
+    every row without a key, which never matches another."""
+    keyed = rows.where(F.col(CUSTOMER_KEY).isNotNull())
+    last = keyed.groupBy(CUSTOMER_KEY).agg(F.max_by(F.struct(*columns), target_change_time()).alias("r"))
+    return last.select("r.*").unionByName(rows.where(F.col(CUSTOMER_KEY).isNull()).select(columns))
 
-def _replayed_to(spark: SparkSession, table: str) -> date | None:
-    """The last day that an unfinished replay committed to ``table``."""
-    if not table_exists(spark, table):
-        return None
-    day = read_table(spark, table).schema[CUSTOMER_KEY].metadata.get("replayed_to")
-    return date.fromisoformat(day) if day else None
 
-
-def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str,
-                        days_per_commit: int = 1) -> DataFrame:
+def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
     """Rebuild ``table`` by applying the daily merge for every day of the
     feed, in date order, starting from an empty target.
 
-    Each day is one commit, which also records the day, so a replay that was
-    stopped goes on with the next one.  After the last day the record is gone,
-    and another call rebuilds the target from the start.  A day whose batch
-    holds two different rows for one key stops the replay with the target as
-    of the day before.  ``days_per_commit`` merges several days at once: each
-    key's row after them is its row on its last day.
+    The batches of all days are written once, one folder a day.  A day is then
+    committed by adding its folder to a log table, which costs the same
+    however large the target is.  The target is each customer's last row in
+    the log, and is written when the replay stops.  A day whose batch holds two
+    different rows for one key stops it, with the target as of the day before.
+
+    The log also tells which days are done: a replay that was stopped goes on
+    with the next one, from the feed as it then is.  After the last day the log
+    is dropped, and another call rebuilds the target from the start.
     """
-    staged = f"{table}__replay_input"
-    replace_table(clustered(rename_customers(feed).distinct()
-                            .withColumn("__change", target_change_time())
-                            .withColumn("__day", F.to_date("__change")), ["__day", CUSTOMER_KEY]), staged)
-    rows = read_table(spark, staged)  # sorted by day, so that each day reads little
-    first_bad = (rows.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy(CUSTOMER_KEY, "__day").count()
-                     .where("count > 1").agg(F.min("__day")).first()[0])
-    sizes = {r[0]: r[1] for r in rows.where("__day IS NOT NULL").groupBy("__day").count().collect()}
-    days = sorted(d for d in sizes if first_bad is None or d < first_bad)
-    done = _replayed_to(spark, table)
-    columns = [c for c in rows.columns if not c.startswith("__")]
-    if done is None:
-        replace_table(rows.select(columns).limit(0), table)
+    log = f"{table}__days"
+    rows = rename_customers(feed).distinct().withColumn("day", F.to_date(target_change_time()))
+    if table_exists(spark, log):
+        done = read_table(spark, log).agg(F.max("day")).first()[0]
+        rows = rows.where(F.col("day") > F.lit(done)) if done else rows
     else:
-        days = [d for d in days if d > done]
-
-    for k in range(0, len(days), days_per_commit):
-        merged_days = days[k:k + days_per_commit]
-        batch = rows.where(F.col("__day").between(F.lit(merged_days[0]), F.lit(merged_days[-1])))
-        keyed = batch.where(F.col(CUSTOMER_KEY).isNotNull())
-        keys = keyed.select(F.col(CUSTOMER_KEY).alias("__k"))
-        if sum(sizes[d] for d in merged_days) <= BROADCAST_KEYS:
-            keys = F.broadcast(keys)  # the target is then merged where it is read, without a shuffle
-        if len(merged_days) > 1:
-            batch = (keyed.groupBy(CUSTOMER_KEY)
-                          .agg(F.max_by(F.struct(*columns), F.col("__change")).alias("r")).select("r.*")
-                          .unionByName(batch.where(F.col(CUSTOMER_KEY).isNull()).select(columns)))
-        # Both sides have one row per key: merging replaces a row or adds one.
-        kept = read_table(spark, table).join(keys, F.col(CUSTOMER_KEY) == F.col("__k"), "left_anti")
-        last = k + days_per_commit >= len(days)
-        record = {} if last else {"replayed_to": merged_days[-1].isoformat()}
-        replace_table(kept.unionByName(batch.select(columns)).withMetadata(CUSTOMER_KEY, record), table)
-        remove_superseded(spark, table)
-    discard_table(spark, staged)
+        columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        spark.sql(f"CREATE TABLE {log} ({columns}) USING parquet PARTITIONED BY (day) LOCATION '{new_folder(spark, log)}'")
+
+    batches = new_folder(spark, log)
+    clustered(rows.where("day IS NOT NULL"), ["day", CUSTOMER_KEY]).write.partitionBy("day").parquet(batches)
+    written = spark.read.schema(rows.schema).parquet(batches)
+    conflicts = (written.where(F.col(CUSTOMER_KEY).isNotNull()).groupBy("day", CUSTOMER_KEY).count()
+                        .where("count > 1").groupBy("day").agg(F.lit(True).alias("conflict")))
+    days = written.select("day").distinct().join(conflicts, "day", "left").orderBy("day").collect()
+    for day, conflict in days:
+        if conflict:
+            break
+        spark.sql(f"ALTER TABLE {log} ADD PARTITION (day = '{day}') LOCATION '{batches}/day={day}'")
+
+    columns = [c for c in rows.columns if c != "day"]
+    replace_table(_latest_per_customer(read_table(spark, log), columns), table)
+    if not any(conflict for _, conflict in days):
+        drop_table(spark, log)
     return read_table(spark, table)
 
 
 def customer_daily_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_daily_merges(spark, _feed(spark, source_dir),
-                               f"{job_warehouse(spark, source_dir)}/data_prod_replay")
+                               f"{job_database(spark, source_dir)}.data_prod_replay")
 
 
 # Reference SQL (DuckDB).

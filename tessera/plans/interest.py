@@ -22,7 +22,7 @@ from tessera.operators.quality import (
     enforce_contract,
 )
 from tessera.operators.ranges import band_join
-from tessera.session import job_warehouse
+from tessera.session import job_database
 from tessera.sources.store import read_table, replace_table
 from tessera.sources.tables import read_source
 
@@ -68,7 +68,7 @@ def publish_account_interest(spark: SparkSession, source_dir: str, table: str,
 def account_interest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute, check against the contract, and publish the interest table."""
     return publish_account_interest(spark, source_dir,
-                                    f"{job_warehouse(spark, source_dir)}/customer_account_balance")
+                                    f"{job_database(spark, source_dir)}.customer_account_balance")
 
 
 def parity_split(df: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
@@ -81,13 +81,13 @@ def parity_split(df: DataFrame, key: str = "customer_id") -> tuple[DataFrame, Da
 def interest_parity_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the interest table, then write its even and odd customer
     tables (each replaced) and return both with a parity column."""
-    wh = job_warehouse(spark, source_dir)
+    db = job_database(spark, source_dir)
     interest = account_interest_job(spark, source_dir)
     even, odd = parity_split(interest)
-    replace_table(even, f"{wh}/customer_even")
-    replace_table(odd, f"{wh}/customer_odd")
-    return (read_table(spark, f"{wh}/customer_even").withColumn("parity", F.lit("even"))
-            .unionByName(read_table(spark, f"{wh}/customer_odd").withColumn("parity", F.lit("odd"))))
+    replace_table(even, f"{db}.customer_even")
+    replace_table(odd, f"{db}.customer_odd")
+    return (read_table(spark, f"{db}.customer_even").withColumn("parity", F.lit("even"))
+            .unionByName(read_table(spark, f"{db}.customer_odd").withColumn("parity", F.lit("odd"))))
 
 
 def interest_contract_check_job(spark: SparkSession, source_dir: str) -> DataFrame:

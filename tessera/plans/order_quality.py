@@ -15,7 +15,7 @@ from tessera.operators.quality import (
     require_passing,
 )
 from tessera.plans import orders as O
-from tessera.session import job_warehouse
+from tessera.session import job_database
 from tessera.sources.store import read_table, replace_table, table_exists
 from tessera.sources.tables import read_source
 
@@ -25,7 +25,7 @@ ORDER_STATUSES = ["P", "O", "F"]
 
 def _fct(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored fact table, built first if there is none."""
-    table = f"{job_warehouse(spark, source_dir)}/fct_orders"
+    table = f"{job_database(spark, source_dir)}.fct_orders"
     return read_table(spark, table) if table_exists(spark, table) else O.fct_orders_job(spark, source_dir)
 
 
@@ -86,12 +86,12 @@ def order_mart_quality_report_job(spark: SparkSession, source_dir: str) -> DataF
 
     Every test runs (a failing one never stops the others) and the report is
     stored as the record of the run before it is returned."""
-    wh = job_warehouse(spark, source_dir)
-    fct = O.build_fct_orders(spark, source_dir, f"{wh}/fct_orders")
+    db = job_database(spark, source_dir)
+    fct = O.build_fct_orders(spark, source_dir, f"{db}.fct_orders")
     checks = order_mart_checks(read_source(spark, source_dir, "orders"),
                                read_source(spark, source_dir, "lineitem"), fct)
-    replace_table(quality_report(checks), f"{wh}/order_mart_test_results")
-    return read_table(spark, f"{wh}/order_mart_test_results")
+    replace_table(quality_report(checks), f"{db}.order_mart_test_results")
+    return read_table(spark, f"{db}.order_mart_test_results")
 
 
 def order_mart_test_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import NULL_KEY_SENTINEL, surrogate_key
-from tessera.session import job_warehouse
+from tessera.session import job_database
 from tessera.sources.store import read_table, replace_table
 from tessera.sources.tables import read_source, source_path
 
@@ -77,13 +77,6 @@ def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame
     return read_source(spark, source_dir, "orders"), read_source(spark, source_dir, "lineitem")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` under ``name`` as a view of this session: no rows are
-    stored.  An existing view is replaced in place."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def publish_source_view(spark: SparkSession, path: str, columns: list[str], name: str) -> DataFrame:
     """Publish ``columns`` of the Parquet source at ``path`` as a catalog view.
 
@@ -104,38 +97,42 @@ STG_LINE_ITEMS_COLUMNS = [
 
 
 def stg_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_source_view(spark, source_path(source_dir, "orders"), STG_ORDERS_COLUMNS, "stg_orders")
+    return publish_source_view(spark, source_path(source_dir, "orders"), STG_ORDERS_COLUMNS,
+                               f"{job_database(spark, source_dir)}.stg_orders")
 
 
 def stg_line_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_source_view(spark, source_path(source_dir, "lineitem"), STG_LINE_ITEMS_COLUMNS, "stg_line_items")
+    return publish_source_view(spark, source_path(source_dir, "lineitem"), STG_LINE_ITEMS_COLUMNS,
+                               f"{job_database(spark, source_dir)}.stg_line_items")
 
 
-def _publish_query_view(spark: SparkSession, source_dir: str, query: str, name: str) -> DataFrame:
-    """Publish a query over the staged views as a catalog view."""
+def publish_order_views(spark: SparkSession, source_dir: str) -> str:
+    """Publish the staged orders and lines, their join and the sales per order
+    as catalog views, and return their database.  Each use of the views reads
+    the sources as they then are."""
     stg_orders_job(spark, source_dir)
     stg_line_items_job(spark, source_dir)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-    return spark.table(name)
+    database = job_database(spark, source_dir)
+    spark.sql(f"""CREATE OR REPLACE VIEW {database}.order_items AS
+        SELECT order_item_key, part_key, line_number, extended_price, order_key, customer_key, order_date
+        FROM {database}.stg_line_items JOIN {database}.stg_orders USING (order_key)""")
+    # Lines are added up per key before they meet the order keys, which are unique in the source.
+    spark.sql(f"""CREATE OR REPLACE VIEW {database}.order_items_summary AS
+        SELECT order_key, gross_item_sales_amount
+        FROM (SELECT order_key, CAST(SUM(CAST(extended_price AS {MONEY})) AS DOUBLE) AS gross_item_sales_amount
+              FROM {database}.stg_line_items WHERE order_key IS NOT NULL GROUP BY order_key)
+        LEFT SEMI JOIN {database}.stg_orders USING (order_key)""")
+    return database
 
 
 def order_items_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each staged line with its order, as a view."""
-    return _publish_query_view(spark, source_dir, """
-        SELECT order_item_key, part_key, line_number, extended_price, order_key, customer_key, order_date
-        FROM stg_line_items JOIN stg_orders USING (order_key)""", "order_items")
+    """Each staged line with its order."""
+    return spark.table(f"{publish_order_views(spark, source_dir)}.order_items")
 
 
 def order_items_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gross sales per order for lines whose order exists, as a view.
-
-    Lines are aggregated per key before they meet the order keys, which are
-    unique in the source."""
-    return _publish_query_view(spark, source_dir, f"""
-        SELECT order_key, gross_item_sales_amount
-        FROM (SELECT order_key, CAST(SUM(CAST(extended_price AS {MONEY})) AS DOUBLE) AS gross_item_sales_amount
-              FROM stg_line_items WHERE order_key IS NOT NULL GROUP BY order_key)
-        LEFT SEMI JOIN stg_orders USING (order_key)""", "order_items_summary")
+    """Gross sales per order for lines whose order exists."""
+    return spark.table(f"{publish_order_views(spark, source_dir)}.order_items_summary")
 
 
 def build_fct_orders(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -147,7 +144,7 @@ def build_fct_orders(spark: SparkSession, source_dir: str, table: str) -> DataFr
 
 
 def fct_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_fct_orders(spark, source_dir, f"{job_warehouse(spark, source_dir)}/fct_orders")
+    return build_fct_orders(spark, source_dir, f"{job_database(spark, source_dir)}.fct_orders")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what

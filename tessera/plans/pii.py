@@ -15,8 +15,7 @@ from tessera.operators.tags import (
     resolve_column_tags,
     tags_for_columns,
 )
-from tessera.plans.orders import publish_view
-from tessera.session import job_warehouse
+from tessera.session import job_database
 from tessera.sources.store import clustered, read_table, replace_table
 from tessera.sources.tables import read_source
 
@@ -30,6 +29,9 @@ DATABASE = "analytics_db"
 SCHEMA = "published"
 PII_TAG = "PII_POLICY_TAG_PROD"
 
+# Tags of the published PII table where none are stored.
+PII_TABLE_TAGS = {"EMAIL": PII_TAG, "CONTACTNUMBER": PII_TAG}
+
 # Declared columns of the published PII table.
 PII_CONTRACT = {
     "customerid": INTEGRAL, "customername": TEXT, "contactnumber": TEXT, "email": TEXT,
@@ -77,7 +79,7 @@ def publish_tagged(spark: SparkSession, df: DataFrame, table: str, tag_refs: Dat
     resolved = resolve_column_tags(tag_refs, DATABASE, SCHEMA, object_name, config)
     tagged = attach_tags(df, tags_for_columns(resolved, df.columns))
     replace_table(clustered(tagged, cluster_by) if cluster_by else tagged, table)
-    return publish_view(read_table(spark, table), object_name)
+    return read_table(spark, table)
 
 
 def publish_customer_pii(spark: SparkSession, contacts: DataFrame, tag_refs: DataFrame,
@@ -91,7 +93,7 @@ def publish_customer_pii(spark: SparkSession, contacts: DataFrame, tag_refs: Dat
     # Numbering leaves the rows range-partitioned and sorted by customerid.
     result = enforce_contract(number_contacts(contacts), PII_CONTRACT)
     published = publish_tagged(spark, result, table, tag_refs, "customer_prod_pii",
-                               {"EMAIL": PII_TAG, "CONTACTNUMBER": PII_TAG})
+                               PII_TABLE_TAGS)
     if detail_table is not None:
         keyed_delete(spark, detail_table, "customerid", DELETE_AFTER_PUBLISH)
     return published
@@ -107,20 +109,20 @@ def pii_contract_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_detail_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the allow-listed customer detail table."""
-    table = f"{job_warehouse(spark, source_dir)}/customer_detail_prod"
+    table = f"{job_database(spark, source_dir)}.customer_detail_prod"
     replace_table(read_source(spark, source_dir, "customer_detail").select(*DETAIL_COLUMNS), table)
-    return publish_view(read_table(spark, table), "customer_detail_prod")
+    return read_table(spark, table)
 
 
 def customer_clustered_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact columns stored clustered by customerid."""
-    table = f"{job_warehouse(spark, source_dir)}/customer_table_materialized"
+    table = f"{job_database(spark, source_dir)}.customer_table_materialized"
     replace_table(clustered(_contacts(spark, source_dir), ["customerid"]), table)
     return read_table(spark, table)
 
 
 def customer_tagged_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = f"{job_warehouse(spark, source_dir)}/customer_prod"
+    table = f"{job_database(spark, source_dir)}.customer_prod"
     return publish_tagged(spark, _contacts(spark, source_dir), table,
                           _tag_refs(spark, source_dir), "customer_prod", {"EMAIL": PII_TAG})
 
@@ -130,25 +132,26 @@ def resolve_column_tags_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                "customer_detail_prod", {"EMAIL": PII_TAG})
 
 
+def publish_masked(spark: SparkSession, table: str, tag_refs: DataFrame, object_name: str,
+                   config: dict[str, str]) -> DataFrame:
+    """Publish ``table`` as analysts see it, in a view named ``<table>_masked``."""
+    resolved = resolve_column_tags(tag_refs, DATABASE, SCHEMA, object_name, config)
+    tagged = list(tags_for_columns(resolved, spark.table(table).columns))
+    return publish_masked_view(spark, table, f"{table}_masked", tagged, ANALYST_ROLE, ALLOWED_ROLES)
+
+
 def customer_masked_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the PII table, then its masked view as an analyst sees it."""
-    table = f"{job_warehouse(spark, source_dir)}/customer_prod_pii"
-    published = publish_customer_pii(spark, _contacts(spark, source_dir),
-                                     _tag_refs(spark, source_dir), table)
-    resolved = resolve_column_tags(_tag_refs(spark, source_dir), DATABASE, SCHEMA,
-                                   "customer_prod_pii", {"EMAIL": PII_TAG, "CONTACTNUMBER": PII_TAG})
-    tagged = list(tags_for_columns(resolved, published.columns))
-    return publish_masked_view(published, "customer_prod_pii", "customer_prod_pii_masked", tagged,
-                               ANALYST_ROLE, ALLOWED_ROLES)
+    """Publish the PII table, then its masked view."""
+    table = f"{job_database(spark, source_dir)}.customer_prod_pii"
+    tag_refs = _tag_refs(spark, source_dir)
+    publish_customer_pii(spark, _contacts(spark, source_dir), tag_refs, table)
+    return publish_masked(spark, table, tag_refs, "customer_prod_pii", PII_TABLE_TAGS)
 
 
 def customer_detail_masked_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    detail = customer_detail_publish_job(spark, source_dir)
-    resolved = resolve_column_tags(_tag_refs(spark, source_dir), DATABASE, SCHEMA,
-                                   "customer_detail_prod", {"EMAIL": PII_TAG})
-    tagged = list(tags_for_columns(resolved, detail.columns))
-    return publish_masked_view(detail, "customer_detail_prod", "customer_detail_prod_masked", tagged,
-                               ANALYST_ROLE, ALLOWED_ROLES)
+    customer_detail_publish_job(spark, source_dir)
+    table = f"{job_database(spark, source_dir)}.customer_detail_prod"
+    return publish_masked(spark, table, _tag_refs(spark, source_dir), "customer_detail_prod", {"EMAIL": PII_TAG})
 
 
 # Reference SQL (DuckDB).

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.functions.columns import WATERMARK_FLOOR
+from tessera.operators.incremental import as_timestamp, high_watermark
 from tessera.operators.quality import source_freshness
-from tessera.session import job_warehouse
+from tessera.session import job_database
 from tessera.sources.store import (
     append_table,
     create_table_if_absent,
@@ -24,15 +24,7 @@ from tessera.sources.tables import read_source
 # Text columns of the landing stage, each declared varchar(256).
 STAGE_TEXT_COLUMNS = ["customerid", "customername", "segment", "country", "state"]
 STAGE_TEXT_LENGTH = 256
-
-
-def _varchar(name: str) -> T.StructField:
-    return T.StructField(name, T.StringType(), True,
-                         {"declared_type": f"varchar({STAGE_TEXT_LENGTH})"})
-
-
-STAGE_SCHEMA = T.StructType([*[_varchar(c) for c in STAGE_TEXT_COLUMNS],
-                             T.StructField("load_dt", T.TimestampNTZType(), True)])
+STAGE_COLUMNS = ", ".join([*(f"{c} VARCHAR({STAGE_TEXT_LENGTH})" for c in STAGE_TEXT_COLUMNS), "load_dt TIMESTAMP_NTZ"])
 
 
 def too_long_reason(columns: list[str] = STAGE_TEXT_COLUMNS,
@@ -53,20 +45,24 @@ def validate_stage(spark: SparkSession, landing: DataFrame, stage_table: str,
     to them, as when the stage is filled batch by batch between resets.
     """
     checked = landing.withColumn("reason", too_long_reason())
-    passing = (checked.where(F.col("reason").isNull()).drop("reason")
-                      .select(*[F.col(f.name).alias(f.name, metadata=f.metadata)
-                                for f in STAGE_SCHEMA.fields]))
     refused = checked.where(F.col("reason").isNotNull())
+    if not create_table_if_absent(spark, stage_table, STAGE_COLUMNS) and not append:
+        truncate_table(spark, stage_table)
+    append_table(checked.where(F.col("reason").isNull()).drop("reason"), stage_table)
     write = append_table if append else replace_table
-    write(passing, stage_table)
     write(refused, quarantine_table)
     return refused if append else read_table(spark, quarantine_table)
 
 
 def stage_customer_validate_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = job_warehouse(spark, source_dir)
+    db = job_database(spark, source_dir)
     return validate_stage(spark, read_source(spark, source_dir, "stage_customer"),
-                          f"{wh}/stage_customer_typed", f"{wh}/stage_customer_quarantine")
+                          f"{db}.stage_customer_typed", f"{db}.stage_customer_quarantine")
+
+
+def _stage_mark(spark: SparkSession, stage_table: str, loaded_at: str) -> datetime:
+    """The greatest non-NULL ``loaded_at`` in the stage, or 1900-01-01."""
+    return high_watermark(read_table(spark, stage_table), F.col(loaded_at)).first()["max_change_dt"]
 
 
 def reset_stage(spark: SparkSession, stage_table: str, loaded_at: str = "load_dt") -> DataFrame:
@@ -77,13 +73,25 @@ def reset_stage(spark: SparkSession, stage_table: str, loaded_at: str = "load_dt
     when there is none; it is read before the delete, so a second call
     returns the floor.  Returns one row: mark.
     """
-    if create_table_if_absent(spark, stage_table, STAGE_SCHEMA):
-        mark = None
-    else:
-        mark = read_table(spark, stage_table).agg(F.max(loaded_at)).first()[0]
-        truncate_table(spark, stage_table)
-    return (spark.createDataFrame([(mark,)], "mark timestamp_ntz")
-                 .select(F.coalesce("mark", F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")).alias("mark")))
+    create_table_if_absent(spark, stage_table, STAGE_COLUMNS)
+    mark = _stage_mark(spark, stage_table, loaded_at)
+    truncate_table(spark, stage_table)
+    return spark.createDataFrame([(mark,)], "mark timestamp_ntz")
+
+
+def refresh_stage(spark: SparkSession, feed: DataFrame, stage_table: str, quarantine_table: str,
+                  loaded_at: str = "load_dt") -> DataFrame:
+    """Take the next landing batch: empty the stage and load the feed rows
+    newer than its high-water mark, then return the stage.
+
+    The stage is a catalog table with declared text lengths, which any insert
+    has to keep.  Longer rows of the batch are added to the quarantine table.
+    Rows without a load time are never newer.
+    """
+    mark = reset_stage(spark, stage_table, loaded_at).first()["mark"]
+    validate_stage(spark, feed.where(F.col(loaded_at) > as_timestamp(mark)), stage_table, quarantine_table,
+                   append=True)
+    return read_table(spark, stage_table)
 
 
 # Freshness of the product dimension, graded at a fixed "now".

@@ -1,8 +1,7 @@
 """Session helpers: building a session and locating shared folders.
 
-Jobs never pick a machine-local folder on their own.  Stored tables go under
-the session's warehouse (``spark.sql.warehouse.dir``) unless the caller passes
-a location, and lineage is cut with reliable checkpoints in the folder the
+Jobs never pick a machine-local folder on their own.  Tables are kept in the
+session's catalog and warehouse (``spark.sql.warehouse.dir``), and lineage is cut with reliable checkpoints in the folder the
 cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -72,16 +71,24 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def job_warehouse(spark: SparkSession, source_dir: str) -> str:
-    """Folder for the stored tables built from one source folder.
+    """Folder for the files built from one source folder.
 
-    Tables built from different inputs must not share state (a stream's
-    progress, an incremental target), so the folder is keyed by the source.
+    Jobs on different inputs must not share state (a stream's progress, an
+    incremental target), so the folder is keyed by the source.
     """
     key = source_dir if "://" in source_dir else os.path.abspath(source_dir)
     digest = hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/tessera_{digest}"
 
 
+def job_database(spark: SparkSession, source_dir: str) -> str:
+    """The catalog database for the tables and views built from one source
+    folder, created if absent."""
+    name = job_warehouse(spark, source_dir).rpartition("/")[2]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, setting one only when unset.
 

@@ -1,197 +1,129 @@
-"""Stored tables with all-or-nothing replace and append on plain Parquet.
+"""Catalog tables on plain Parquet that are replaced in one step.
 
-Parquet folders have no MERGE, DELETE or atomic CREATE OR REPLACE, and a
-job cannot overwrite a folder it is reading.  A stored table is therefore a
-folder of *segments*::
+Spark cannot overwrite a Parquet table that the same query reads, and a failed
+overwrite leaves it empty.  So the new rows go to a folder of their own, and
+once they are complete the catalog is pointed at it: readers see the old table
+or the new one, and a failed write changes nothing.  Appends are ordinary
+inserts, which check the lengths of declared ``VARCHAR`` columns.
 
-    <table>/<sequence>-<id>.base/    a full snapshot (replace)
-    <table>/<sequence>-<id>.delta/   rows appended on top of the last base
-
-Each segment is written by one Spark job into a fresh folder and becomes
-visible only when the job commits (Spark's ``_SUCCESS`` marker).  A reader
-takes the newest committed base plus the committed deltas after it, so a
-failed or running write is never seen, readers see either the old or the new
-table, and a job may read a table and replace it in the same plan.  Older
-segments stay until ``remove_superseded`` is called.
-A table's schema, column metadata included, is kept beside each segment so
-an empty table still reads with its declared columns.
-
-The store assumes one writer per table at a time.
+Tables are named ``database.table``.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_MARKER = "_SUCCESS"
-_SCHEMA_FILE = "_schema.json"
+# Folders that this process wrote, by table.  Nothing else is ever removed.
+_written: dict[str, list[str]] = {}
 
 
 class TableNotFound(Exception):
-    """Raised when a stored table has no committed snapshot."""
-
-
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
-
-
-def _committed_segments(spark: SparkSession, table: str) -> list[str]:
-    jvm, fs, root = _jvm_fs(spark, table)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        if not status.isDirectory():
-            continue
-        child = status.getPath()
-        name = child.getName()
-        if not (name.endswith(".base") or name.endswith(".delta")):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(child, _COMMIT_MARKER)):
-            names.append(name)
-    return sorted(names)
-
-
-def _live_segments(spark: SparkSession, table: str) -> list[str]:
-    names = _committed_segments(spark, table)
-    bases = [i for i, n in enumerate(names) if n.endswith(".base")]
-    if not bases:
-        return []
-    return names[bases[-1]:]
+    """Raised when the catalog has no such table."""
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    """True once the table has a committed snapshot."""
-    return bool(_live_segments(spark, table))
-
-
-def _read_schema(spark: SparkSession, segment_path: str) -> T.StructType:
-    _, fs, path = _jvm_fs(spark, f"{segment_path}/{_SCHEMA_FILE}")
-    stream = fs.open(path)
-    try:
-        text = bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
-    return T.StructType.fromJson(json.loads(text))
+    return spark.catalog.tableExists(table)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows of a stored table."""
-    table = table.rstrip("/")
-    segments = _live_segments(spark, table)
-    if not segments:
+    """The current rows of a table, also where another session replaced them."""
+    if not table_exists(spark, table):
         raise TableNotFound(table)
-    paths = [f"{table}/{name}" for name in segments]
-    schema = _read_schema(spark, paths[0])
-    return spark.read.schema(schema).parquet(*paths)
-
-
-# Segments that this process wrote.  Nothing else is ever removed.
-_written: set[str] = set()
-
-
-def _remove(spark: SparkSession, table: str, names: list[str]) -> None:
-    for path in (f"{table}/{name}" for name in names):
-        if path in _written:
-            _, fs, folder = _jvm_fs(spark, path)
-            fs.delete(folder, True)
-            _written.discard(path)
-
-
-def remove_superseded(spark: SparkSession, table: str, keep: int = 1) -> None:
-    """Remove this run's snapshots of ``table`` that newer ones replaced, but
-    for the last ``keep``, which readers may still use."""
-    table = table.rstrip("/")
-    names = _committed_segments(spark, table)
-    bases = [i for i, n in enumerate(names) if n.endswith(".base")]
-    if len(bases) > keep:
-        _remove(spark, table, names[:bases[-1 - keep]])
-
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
-def discard_table(spark: SparkSession, table: str) -> None:
-    """Remove what this run wrote to a working table that is no longer read."""
-    table = table.rstrip("/")
-    _remove(spark, table, _committed_segments(spark, table))
 
+def new_folder(spark: SparkSession, table: str) -> str:
+    """A folder for rows of ``table`` that nothing has used, in its database."""
+    database, _, name = table.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{location}/{name}-{uuid.uuid4().hex}"
+    _written.setdefault(table, []).append(folder)
+    return folder
 
-def _within_declared_lengths(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """``df`` whose write fails on a text longer than its declared varchar(n)."""
-    for field in schema.fields:
-        declared = re.fullmatch(r"varchar\((\d+)\)", field.metadata.get("declared_type", ""))
-        if declared and field.name in df.columns:
-            text = F.col(field.name)
-            refusal = F.raise_error(F.lit(f"{field.name} is longer than {declared[0]}")).cast("string")
-            df = df.withColumn(field.name, F.when(F.length(text) > int(declared[1]), refusal).otherwise(text)
-                               .alias(field.name, metadata=field.metadata))
-    return df
 
+def _nullable(schema: T.StructType) -> list[tuple]:
+    return [(f.name, f.dataType, f.metadata) for f in schema]
 
-def _next_sequence(spark: SparkSession, table: str) -> int:
-    """One more than any segment has, committed or not, whatever the clock says."""
-    _, fs, root = _jvm_fs(spark, table)
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    return max([int(n.split("-")[0]) for n in names if re.match(r"\d+-", n)], default=0) + 1
 
+def replace_table(df: DataFrame, table: str) -> None:
+    """Replace the table's rows with ``df`` in one step, creating it if absent.
 
-def _write_segment(df: DataFrame, table: str, kind: str) -> str:
+    Where the columns or their metadata change, the table is dropped from the
+    catalog and created anew, and is missing in between."""
     spark = df.sparkSession
-    table = table.rstrip("/")
-    name = f"{_next_sequence(spark, table):020d}-{uuid.uuid4().hex[:8]}.{kind}"
-    segment = f"{table}/{name}"
-    jvm, fs, _ = _jvm_fs(spark, segment)
-    schema_path = jvm.org.apache.hadoop.fs.Path(f"{segment}/{_SCHEMA_FILE}")
-    out = fs.create(schema_path, False)
-    out.write(bytearray(df.schema.json().encode("utf-8")))
-    out.close()
-    # The folder exists (it holds the schema), so Spark appends into it; the
-    # segment counts only once the job has committed its _SUCCESS marker.
-    _written.add(segment)
-    declared = _read_schema(spark, f"{table}/{_live_segments(spark, table)[0]}") if kind == "delta" else df.schema
-    _within_declared_lengths(df, declared).write.mode("append").parquet(segment)
-    return segment
-
-
-def replace_table(df: DataFrame, table: str) -> str:
-    """Replace the table's rows with ``df`` in one step; returns the segment."""
-    return _write_segment(df, table, "base")
+    folder = new_folder(spark, table)
+    df.write.parquet(folder)
+    if table_exists(spark, table):
+        if _nullable(spark.table(table).schema) == _nullable(df.schema):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
 
 
 def replace_table_from(spark: SparkSession, data, table: str,
-                       schema: T.StructType | None = None) -> str:
+                       schema: T.StructType | None = None) -> None:
     """Replace ``table`` with ``data``: a Spark DataFrame, or a pandas
     DataFrame converted first (through Arrow when the session enables it)."""
     if not isinstance(data, DataFrame):
         data = spark.createDataFrame(data, schema) if schema is not None else spark.createDataFrame(data)
-    return replace_table(data, table)
+    replace_table(data, table)
 
 
-def append_table(df: DataFrame, table: str) -> str:
-    """Append ``df`` to an existing table (creating it when absent)."""
-    kind = "delta" if table_exists(df.sparkSession, table) else "base"
-    return _write_segment(df, table, kind)
+def append_table(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a table, creating it when absent."""
+    if table_exists(df.sparkSession, table):
+        df.select(df.sparkSession.table(table).columns).write.insertInto(table)
+    else:
+        replace_table(df, table)
 
 
-def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType) -> bool:
-    """Create an empty table with ``schema`` unless one exists; True if created."""
+def create_table_if_absent(spark: SparkSession, table: str, columns: str) -> bool:
+    """Create an empty table with ``columns``, declared as in SQL, unless one
+    exists; True if created."""
     if table_exists(spark, table):
         return False
-    replace_table(spark.createDataFrame([], schema), table)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{new_folder(spark, table)}'")
     return True
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
-    """Make the table empty, keeping its schema."""
-    current = read_table(spark, table)
-    replace_table(spark.createDataFrame([], current.schema), table)
+    """Make the table empty in one step, keeping its declared columns."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_folder(spark, table)}'")
+
+
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """A property that the catalog keeps with the table."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{key}'").first()
+    return found["value"] if found else None
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds the table's current rows."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def remove_superseded(spark: SparkSession, table: str, keep: int = 1) -> None:
+    """Delete what this process wrote to ``table`` and newer rows replaced, but
+    for the last ``keep`` folders, which readers may still use."""
+    current = table_folder(spark, table).rstrip("/") if table_exists(spark, table) else None
+    old = [f for f in _written.get(table, []) if f.rstrip("/") != current]
+    jvm = spark.sparkContext._jvm
+    for folder in old[:len(old) - keep]:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _written[table].remove(folder)
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Take a working table out of the catalog and delete what this process
+    wrote to it."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    remove_superseded(spark, table, keep=0)
 
 
 def clustered(df: DataFrame, keys: list[str], num_partitions: int | None = None) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import change_time
 from tessera.plans.customers import CUSTOMER_COLUMNS
-from tessera.session import job_warehouse
+from tessera.session import job_database
 from tessera.sources import schemas
-from tessera.sources.store import (create_table_if_absent, read_table, remove_superseded,
-                                   replace_table)
+from tessera.sources.store import (create_table_if_absent, new_folder, read_table, remove_superseded,
+                                   replace_table, table_property)
 from tessera.sources.tables import source_path
 
 
@@ -52,12 +52,18 @@ def upsert_by_key(spark: SparkSession, table: str, changes: DataFrame, key: str)
 
 
 def _run(spark: SparkSession, stream: DataFrame, table: str, schema: T.StructType, key: str,
-         checkpoint: str, processing_time: str | None = None):
+         checkpoint: str | None, processing_time: str | None = None):
     """Run the stream into ``table``.  By default it processes everything
     available and stops (a scheduled incremental run) and returns the table;
     with ``processing_time`` (e.g. "5 minutes") it keeps running on that
-    trigger and the running query is returned."""
-    create_table_if_absent(spark, table, schema)
+    trigger and the running query is returned.  Without a ``checkpoint``
+    folder, the catalog keeps the name of one with the table, so that progress
+    and results are lost together or not at all."""
+    create_table_if_absent(spark, table, schema.toDDL())
+    checkpoint = checkpoint or table_property(spark, table, "stream_progress")
+    if checkpoint is None:
+        checkpoint = new_folder(spark, f"{table}__progress")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('stream_progress' = '{checkpoint}')")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()  # used twice below; the stateful stage runs once
@@ -95,7 +101,7 @@ def latest_customers(feed: DataFrame) -> DataFrame:
                 .select("v.*"))
 
 
-def customer_change_stream(spark: SparkSession, feed_path: str, table: str, checkpoint: str,
+def customer_change_stream(spark: SparkSession, feed_path: str, table: str, checkpoint: str | None = None,
                            max_files_per_trigger: int | None = None,
                            processing_time: str | None = None):
     """Stream the customer change feed at ``feed_path`` into ``table``, one
@@ -123,7 +129,7 @@ def ledger_balances(ledger: DataFrame) -> DataFrame:
                        F.max("transaction_date").alias("last_transaction_date")))
 
 
-def ledger_balance_stream(spark: SparkSession, ledger_path: str, table: str, checkpoint: str,
+def ledger_balance_stream(spark: SparkSession, ledger_path: str, table: str, checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None,
                           processing_time: str | None = None):
     """Stream the ledger at ``ledger_path`` into a per-customer balance table."""
@@ -133,15 +139,13 @@ def ledger_balance_stream(spark: SparkSession, ledger_path: str, table: str, che
 
 
 def customer_change_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = job_warehouse(spark, source_dir)
     return customer_change_stream(spark, source_path(source_dir, "customer_data"),
-                                  f"{wh}/customer_latest", f"{wh}/_streams/customer_latest")
+                                  f"{job_database(spark, source_dir)}.customer_latest")
 
 
 def ledger_balance_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = job_warehouse(spark, source_dir)
     return ledger_balance_stream(spark, source_path(source_dir, "transaction_data"),
-                                 f"{wh}/ledger_balances", f"{wh}/_streams/ledger_balances")
+                                 f"{job_database(spark, source_dir)}.ledger_balances")
 
 
 LEDGER_BALANCE_STREAM_SQL = """

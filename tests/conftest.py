@@ -3,10 +3,10 @@ over the same tables."""
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import os
 import tempfile
+import uuid
 from collections import Counter
 
 import duckdb
@@ -77,10 +77,12 @@ def assert_same_rows(df, con, sql: str):
 
 
 @pytest.fixture
-def table_path(scratch):
-    counter = {"n": 0}
+def new_folder(scratch):
+    """Names folders that do not exist yet."""
+    return lambda name: f"{scratch}/{name}_{uuid.uuid4().hex}"
 
-    def make(name: str) -> str:
-        counter["n"] += 1
-        return f"{scratch}/tables/{name}_{os.getpid()}_{counter['n']}_{dt.datetime.now().timestamp()}"
-    return make
+
+@pytest.fixture
+def table_name(spark):
+    """Names catalog tables that do not exist yet."""
+    return lambda name: f"default.{name}_{uuid.uuid4().hex}"

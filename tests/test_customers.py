@@ -54,9 +54,9 @@ def denorm_case(spark):
     return customers, addresses
 
 
-def test_denormalized_incremental_case(spark, denorm_case, table_path):
+def test_denormalized_incremental_case(spark, denorm_case, table_name):
     customers, addresses = denorm_case
-    table = table_path("denorm")
+    table = table_name("denorm")
     before = "2024-01-11"
     C.load_customers_denormalized(spark, INC.changed_before(customers, before),
                                   INC.changed_before(addresses, before), table, full_refresh=True)
@@ -67,22 +67,22 @@ def test_denormalized_incremental_case(spark, denorm_case, table_path):
                     5: ("e", None)}
 
 
-def test_merge_same_batch_twice_equals_once(spark, sf001, table_path):
+def test_merge_same_batch_twice_equals_once(spark, sf001, table_name):
     feed = read_source(spark, sf001, "customer_data")
-    table = table_path("daily")
+    table = table_name("daily")
     C.load_customers(spark, INC.changed_before(feed, "2024-02-15"), table, full_refresh=True)
     once = C.load_customers(spark, feed, table, day="2024-02-15").collect()
     twice = C.load_customers(spark, feed, table, day="2024-02-15").collect()
     assert bag(once) == bag(twice)
 
 
-def test_conflicting_batch_is_refused_and_target_kept(spark, table_path):
+def test_conflicting_batch_is_refused_and_target_kept(spark, table_name):
     feed = spark.createDataFrame([
         cust(1, "a", "2024-01-01 00:00:00"),
         cust(1, "x", "2024-01-01 00:00:00", "2024-01-05 01:00:00"),
         cust(1, "y", "2024-01-01 00:00:00", "2024-01-05 02:00:00"),
     ], FEED_SCHEMA)
-    table = table_path("conflict")
+    table = table_name("conflict")
     C.load_customers(spark, INC.changed_before(feed, "2024-01-05"), table, full_refresh=True)
     with pytest.raises(INC.BatchKeyConflict):
         C.load_customers(spark, feed, table, day="2024-01-05")
@@ -123,9 +123,9 @@ def test_customer_jobs_match_reference(spark, request, folder, job, sql):
     assert_same_rows(job(spark, source), duck_over(source), sql)
 
 
-def test_watermark_and_lookback(spark, sf001, table_path):
+def test_watermark_and_lookback(spark, sf001, table_name):
     feed = read_source(spark, sf001, "customer_data")
-    table = table_path("wm")
+    table = table_name("wm")
     target = C.load_customers(spark, INC.changed_before(feed, "2024-02-15"), table, full_refresh=True)
     after = C.select_after_watermark(feed, target)
     lookback = C.select_after_watermark(feed, target, lookback_days=2)
@@ -145,20 +145,25 @@ def test_watermark_of_empty_target_is_floor(spark):
     assert row.min_change_dt is None and row.max_change_dt == ts("1900-01-01 00:00:00")
 
 
-def test_replay_daily_commits_equal_one_commit(spark, table_path):
-    feed = spark.createDataFrame([
+def test_replay_stops_at_a_conflict_and_resumes_there(spark, table_name):
+    rows = [
         cust(1, "a", "2024-01-01 00:00:00"), cust(1, "a2", "2024-01-01 00:00:00", "2024-01-03 10:00:00"),
         cust(2, "b", "2024-01-02 00:00:00"), cust(2, "b", "2024-01-02 00:00:00"),
         cust(3, "c", "2024-01-02 05:00:00"), cust(1, "a3", "2024-01-01 00:00:00", "2024-01-06 01:00:00"),
-        # two different rows of customer 3 on the 7th: the replay stops before that day
         cust(3, "c2", "2024-01-02 05:00:00", "2024-01-07 01:00:00"),
-        cust(3, "c3", "2024-01-02 05:00:00", "2024-01-07 02:00:00"),
         cust(2, "b2", "2024-01-02 00:00:00", "2024-01-08 00:00:00"),
-    ], FEED_SCHEMA)
-    daily = C.replay_daily_merges(spark, feed, table_path("replay1"), days_per_commit=1).collect()
-    whole = C.replay_daily_merges(spark, feed, table_path("replay_all"), days_per_commit=30).collect()
-    assert bag(daily) == bag(whole)
-    assert sorted((r.customer_sk, r.first_name) for r in whole) == [(1, "a3"), (2, "b"), (3, "c")]
+    ]
+    table = table_name("replay")
+    # two different rows of customer 3 on the 7th: the replay stops before that day
+    conflict = cust(3, "c3", "2024-01-02 05:00:00", "2024-01-07 02:00:00")
+    stopped = C.replay_daily_merges(spark, spark.createDataFrame([*rows, conflict], FEED_SCHEMA), table)
+    assert sorted((r.customer_sk, r.first_name) for r in stopped.collect()) == [(1, "a3"), (2, "b"), (3, "c")]
+    assert spark.table(f"{table}__days").agg(F.max("day")).first()[0].isoformat() == "2024-01-06"
+    # The corrected feed is taken up from the 7th on: a row that is new on an earlier day stays out.
+    corrected = spark.createDataFrame([*rows, cust(9, "late", "2024-01-02 00:00:00")], FEED_SCHEMA)
+    resumed = C.replay_daily_merges(spark, corrected, table)
+    assert sorted((r.customer_sk, r.first_name) for r in resumed.collect()) == [(1, "a3"), (2, "b2"), (3, "c2")]
+    assert not table_exists(spark, f"{table}__days")
 
 
 def test_version_intervals_have_no_gaps(spark, sf001):
@@ -189,9 +194,9 @@ def test_next_in_group_matches_lead_with_a_hot_key(spark):
     assert bag(got.collect()) == bag(expect.collect())
 
 
-def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, table_path):
+def test_denormalized_either_side_keeps_address_changes(spark, denorm_case, table_name):
     customers, addresses = denorm_case
-    table = table_path("denorm_either")
+    table = table_name("denorm_either")
     C.load_customers_denormalized(spark, INC.changed_before(customers, "2024-01-11"),
                                   INC.changed_before(addresses, "2024-01-11"), table, full_refresh=True)
     got = C.load_customers_denormalized(spark, customers, addresses, table, min_date="2024-01-11",
@@ -211,53 +216,37 @@ def _few_days(spark):
                          for f in schemas.CUSTOMER_DATA.fields if f.name in columns])
 
 
-def test_stopped_replay_resumes_with_the_next_day(spark, table_path, monkeypatch):
-    feed, table = _few_days(spark), table_path("replay_stopped")
-    commits = []
-
-    def failing(df, path):
-        if path == table:
-            commits.append(path)
-            if len(commits) == 4:  # the empty target, two days, then the failure
-                raise RuntimeError("stopped")
-        return replace_table(df, path)
-
-    monkeypatch.setattr(C, "replace_table", failing)
-    with pytest.raises(RuntimeError, match="stopped"):
-        C.replay_daily_merges(spark, feed, table)
-    assert {r.customer_sk: r.first_name for r in read_table(spark, table).collect()} == {1: "v1", 2: "v2", 3: "v2"}
-    commits.clear()
-    commits.extend(["resumed"] * 4)
-    got = C.replay_daily_merges(spark, feed, table)
-    assert len(commits) == 6
+def test_replay_that_died_keeps_its_days(spark, table_name, monkeypatch):
+    feed, table = _few_days(spark), table_name("replay_died")
+
+    def failing(df, name):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(C, "replace_table", failing)
+        C.replay_daily_merges(spark, feed.where("load_dt < '2024-01-03'"), table)
+    got = C.replay_daily_merges(spark, feed.where("load_dt >= '2024-01-02'"), table)
     assert {r.customer_sk: r.first_name for r in got.collect()} == {1: "v1", 2: "v2", 3: "v3", 4: "v4", 5: "v4"}
 
 
-def test_second_replay_takes_late_rows(spark, table_path):
-    feed, table = _few_days(spark), table_path("replay_late")
+def test_second_replay_takes_late_rows(spark, table_name):
+    feed, table = _few_days(spark), table_name("replay_late")
     C.replay_daily_merges(spark, feed, table)
     late = feed.where("c_customer_sk = 1").withColumn("c_customer_sk", F.lit(99).cast("bigint"))
     got = C.replay_daily_merges(spark, feed.unionByName(late), table)
     assert got.where("customer_sk = 99").count() == 1
 
 
-def test_replay_commit_size_does_not_change_the_result(spark, table_path):
-    feed = _few_days(spark)
-    daily = C.replay_daily_merges(spark, feed, table_path("replay_daily")).collect()
-    several = C.replay_daily_merges(spark, feed, table_path("replay_several"), days_per_commit=3).collect()
-    assert bag(daily) == bag(several)
-
-
 def _scanned_rows(df) -> int:
     df.collect()
     return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics() \
         .apply("numOutputRows").value()
 
 
-def test_stored_change_date_lets_windows_skip_data(spark, sf001, table_path):
+def test_stored_change_date_lets_windows_skip_data(spark, sf001, table_name):
     from tessera.sources.store import clustered, replace_table
     feed = read_source(spark, sf001, "customer_data")
-    table = table_path("dated_feed")
+    table = table_name("dated_feed")
     replace_table(clustered(INC.with_change_date(feed), ["change_date"], 8), table)
     stored = read_table(spark, table)
     plain_day = INC.change_window_day(feed, "2024-02-15")
@@ -271,12 +260,12 @@ def test_stored_change_date_lets_windows_skip_data(spark, sf001, table_path):
     assert _scanned_rows(INC.change_window_day(stored, "2024-02-15")) == total
 
 
-def test_daily_load_with_dated_feed_matches_plain(spark, sf001, table_path):
+def test_daily_load_with_dated_feed_matches_plain(spark, sf001, table_name):
     from tessera.sources.store import replace_table
     feed = read_source(spark, sf001, "customer_data")
-    dated = table_path("dated")
+    dated = table_name("dated")
     replace_table(INC.with_change_date(feed), dated)
-    plain_t, dated_t = table_path("plain_t"), table_path("dated_t")
+    plain_t, dated_t = table_name("plain_t"), table_name("dated_t")
     for t in (plain_t, dated_t):
         C.load_customers(spark, INC.changed_before(feed, "2024-02-15"), t, full_refresh=True)
     plain = C.load_customers(spark, feed, plain_t, day="2024-02-15").collect()

@@ -181,14 +181,14 @@ def test_date_helpers(spark):
 
 
 def test_parity_split_writes_both_tables(spark, sf001):
-    from tessera.session import job_warehouse
+    from tessera.session import job_database
     from tessera.sources.store import read_table
     out = I.interest_parity_split_job(spark, sf001)
-    wh = job_warehouse(spark, sf001)
-    even, odd = read_table(spark, f"{wh}/customer_even"), read_table(spark, f"{wh}/customer_odd")
+    db = job_database(spark, sf001)
+    even, odd = read_table(spark, f"{db}.customer_even"), read_table(spark, f"{db}.customer_odd")
     assert even.where(F.col("customer_id") % 2 != 0).count() == 0
     assert odd.where(F.col("customer_id") % 2 == 0).count() == 0
-    published = read_table(spark, f"{wh}/customer_account_balance")
+    published = read_table(spark, f"{db}.customer_account_balance")
     assert even.count() + odd.count() == published.where(F.col("customer_id").isNotNull()).count()
     assert out.count() == even.count() + odd.count()
     assert even.columns == odd.columns == ["customer_id", "interest_earned"]

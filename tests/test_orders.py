@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import surrogate_key
 from tessera.plans import orders as O
-from tessera.sources.store import _live_segments
+from tessera.session import job_database
+from tessera.sources.store import table_folder
 from tessera.sources.tables import read_source
 
 from .conftest import assert_same_rows, duck_over
@@ -23,30 +24,30 @@ def test_surrogate_key_known_value_and_nulls(spark):
     assert len(set(keys)) == 4
 
 
-def test_fct_orders_matches_reference_sql(spark, sf001, table_path):
-    got = O.build_fct_orders(spark, sf001, table_path("fct"))
+def test_fct_orders_matches_reference_sql(spark, sf001, table_name):
+    got = O.build_fct_orders(spark, sf001, table_name("fct"))
     rows = assert_same_rows(got, duck_over(sf001), O.FCT_ORDERS_SQL)
     assert len(rows) == 14743
     assert got.columns == ["order_key", "customer_key", "status_code", "total_price",
                            "order_date", "gross_item_sales_amount"]
 
 
-def test_fct_orders_on_odd_rows(spark, odd, table_path):
-    got = O.build_fct_orders(spark, odd, table_path("fct_odd"))
+def test_fct_orders_on_odd_rows(spark, odd, table_name):
+    got = O.build_fct_orders(spark, odd, table_name("fct_odd"))
     assert_same_rows(got, duck_over(odd), O.FCT_ORDERS_SQL)
 
 
-def test_fct_orders_stored_in_date_order(spark, table_path):
+def test_fct_orders_stored_in_date_order(spark, table_name):
     orders = spark.createDataFrame(
         [(i, 7, "F", 1.0, None if i % 5 == 0 else f"2024-0{1 + i % 9}-1{i % 10}") for i in range(60)],
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, d string",
     ).select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice",
              F.to_timestamp_ntz("d").alias("o_orderdate"))
     lines = spark.createDataFrame([(i, 10.25) for i in range(60)], "l_orderkey bigint, l_extendedprice double")
-    table = table_path("sorted")
+    table = table_name("sorted")
     from tessera.sources.store import replace_table
     replace_table(O.sort_by_date(O.fct_orders(orders, lines)), table)
-    segment = f"{table}/{_live_segments(spark, table)[-1]}"
+    segment = table_folder(spark, table).removeprefix("file:")
     dates = []
     for f in sorted(glob.glob(f"{segment}/part-*.parquet")):
         dates += pq.read_table(f).column("order_date").to_pylist()
@@ -55,10 +56,10 @@ def test_fct_orders_stored_in_date_order(spark, table_path):
     assert dates[len(present):] == [None] * (len(dates) - len(present))
 
 
-def test_sorted_write_has_ascending_files(spark, sf001, table_path):
-    table = table_path("fct_files")
+def test_sorted_write_has_ascending_files(spark, sf001, table_name):
+    table = table_name("fct_files")
     O.build_fct_orders(spark, sf001, table)
-    segment = f"{table}/{_live_segments(spark, table)[-1]}"
+    segment = table_folder(spark, table).removeprefix("file:")
     previous_max = None
     for f in sorted(glob.glob(f"{segment}/part-*.parquet")):
         col = [d for d in pq.read_table(f).column("order_date").to_pylist() if d is not None]
@@ -82,12 +83,12 @@ def test_gross_sales_sums_exactly_and_null_prices(spark):
 
 
 def test_staged_views_are_named_views(spark, sf001):
-    O.stg_orders_job(spark, sf001)
     O.order_items_job(spark, sf001)
-    names = {t.name for t in spark.catalog.listTables()}
+    database = job_database(spark, sf001)
+    names = {t.name for t in spark.catalog.listTables(database)}
     assert {"stg_orders", "order_items"} <= names
     con = duck_over(sf001)
-    assert_same_rows(spark.table("order_items"), con, O.ORDER_ITEMS_SQL)
+    assert_same_rows(spark.table(f"{database}.order_items"), con, O.ORDER_ITEMS_SQL)
     assert_same_rows(O.order_items_summary_job(spark, sf001), con, O.ORDER_ITEMS_SUMMARY_SQL)
     assert_same_rows(O.stg_line_items_job(spark, sf001), con, O.STG_LINE_ITEMS_SQL)
 
@@ -110,19 +111,18 @@ def test_one_date_spreads_over_several_tasks(spark):
     assert parts > 1
 
 
-def test_staging_view_shows_files_added_later(spark, table_path):
-    folder = table_path("src")
+def test_staging_view_shows_files_added_later(spark, new_folder):
+    folder = new_folder("src")
     rows = spark.range(10).selectExpr("id AS o_orderkey", "id AS o_custkey", "'F' AS o_orderstatus",
                                       "1.0D AS o_totalprice", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS o_orderdate")
     rows.write.parquet(f"{folder}/orders.parquet")
     assert O.stg_orders_job(spark, folder).count() == 10
     rows.write.mode("append").parquet(f"{folder}/orders.parquet")
-    assert spark.table("stg_orders").count() == 20
-    spark.sql("DROP VIEW stg_orders")
+    assert spark.table(f"{job_database(spark, folder)}.stg_orders").count() == 20
 
 
-def test_order_item_views_follow_their_sources_in_any_session(spark, table_path):
-    folder = table_path("items_src")
+def test_order_item_views_follow_their_sources_in_any_session(spark, new_folder):
+    folder = new_folder("items_src")
     orders = spark.range(4).selectExpr("id AS o_orderkey", "id AS o_custkey", "'F' AS o_orderstatus",
                                        "1.0D AS o_totalprice", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS o_orderdate")
     lines = spark.range(4).selectExpr("id + 2 AS l_orderkey", "id AS l_linenumber", "id AS l_partkey", "1.0D AS l_quantity",
@@ -132,21 +132,20 @@ def test_order_item_views_follow_their_sources_in_any_session(spark, table_path)
     assert O.order_items_job(spark, folder).count() == 2
     assert O.order_items_summary_job(spark, folder).count() == 2
     lines.write.mode("append").parquet(f"{folder}/lineitem.parquet")
-    other = spark.newSession()
-    assert other.table("order_items").count() == 4
-    assert {tuple(r) for r in other.table("order_items_summary").collect()} == {(2, 0.2), (3, 0.2)}
+    other, database = spark.newSession(), job_database(spark, folder)
+    assert other.table(f"{database}.order_items").count() == 4
+    assert {tuple(r) for r in other.table(f"{database}.order_items_summary").collect()} == {(2, 0.2), (3, 0.2)}
 
 
-def test_fact_checks_report_bad_stored_rows(spark, table_path):
+def test_fact_checks_report_bad_stored_rows(spark, new_folder):
     from tessera.plans import order_quality as Q
-    from tessera.session import job_warehouse
     from tessera.sources.store import replace_table
-    folder = table_path("fact_src")
+    folder = new_folder("fact_src")
     orders = "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz"
     spark.createDataFrame([(1, 1, "F", 1.0, None)], orders).write.parquet(f"{folder}/orders.parquet")
     # Made-up fact rows: a repeated key, a missing key, an unknown order and status.
     replace_table(spark.createDataFrame([(1, "F"), (1, "F"), (None, "O"), (5, "X")], "order_key bigint, status_code string"),
-                  f"{job_warehouse(spark, folder)}/fct_orders")
+                  f"{job_database(spark, folder)}.fct_orders")
     assert [r.value for r in Q.check_fct_orders_key_unique_job(spark, folder).collect()] == [1]
     assert Q.check_fct_orders_key_not_null_job(spark, folder).count() == 1
     assert [r.order_key for r in Q.check_fct_orders_relationship_job(spark, folder).collect()] == [5]

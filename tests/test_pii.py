@@ -12,7 +12,7 @@ from tessera.functions.columns import mask_text
 from tessera.operators.ordered import global_row_number
 from tessera.operators.tags import column_tags, masked, resolve_column_tags
 from tessera.plans import pii as P
-from tessera.sources.store import _live_segments, read_table, replace_table
+from tessera.sources.store import read_table, replace_table, table_folder
 from tessera.sources.tables import read_source
 
 from .conftest import assert_same_rows, bag, duck_over
@@ -68,12 +68,12 @@ def test_tagged_publish_keeps_tags_across_rebuilds(spark, sf001):
     assert again.count() == read_source(spark, sf001, "customer_contact").count()
 
 
-def test_pii_publish_tags_contract_and_deletes(spark, sf001, table_path):
-    detail = table_path("detail")
+def test_pii_publish_tags_contract_and_deletes(spark, sf001, table_name):
+    detail = table_name("detail")
     replace_table(read_source(spark, sf001, "customer_detail"), detail)
     out = P.publish_customer_pii(spark, read_source(spark, sf001, "customer_contact")
                                  .select(*P.CONTACT_COLUMNS), read_source(spark, sf001, "tag_references"),
-                                 table_path("pii"), detail_table=detail)
+                                 table_name("pii"), detail_table=detail)
     assert column_tags(out) == {"contactnumber": "PII_POLICY_TAG_PROD", "email": "PII_POLICY_TAG_PROD"}
     assert P.pii_contract_check_job(spark, sf001).count() == 0
     left = read_table(spark, detail)
@@ -81,8 +81,8 @@ def test_pii_publish_tags_contract_and_deletes(spark, sf001, table_path):
     assert_same_rows(out, duck_over(sf001), P.CUSTOMER_ROW_NUMBER_SQL)
 
 
-def test_keyed_delete_keeps_null_and_is_repeatable(spark, table_path):
-    table = table_path("del")
+def test_keyed_delete_keeps_null_and_is_repeatable(spark, table_name):
+    table = table_name("del")
     replace_table(spark.createDataFrame([(1,), (2,), (19,), (None,)], "customerid bigint"), table)
     P.keyed_delete(spark, table, "customerid", [1])
     once = P.keyed_delete(spark, table, "customerid", [19]).collect()
@@ -95,14 +95,16 @@ def test_masked_views(spark, sf001):
     assert_same_rows(P.customer_masked_view_job(spark, sf001), con, P.CUSTOMER_MASKED_VIEW_SQL)
     assert_same_rows(P.customer_detail_masked_view_job(spark, sf001), con,
                      P.CUSTOMER_DETAIL_MASKED_VIEW_SQL)
-    assert "customer_prod_pii_masked" in {t.name for t in spark.catalog.listTables()}
+    from tessera.session import job_database
+    later = spark.newSession().table(f"{job_database(spark, sf001)}.customer_prod_pii_masked")
+    assert_same_rows(later, con, P.CUSTOMER_MASKED_VIEW_SQL)
     raw = spark.createDataFrame([("Ab1@x.io", 5)], "email string, n int")
     assert masked(raw, ["email", "n"], "PII_READER", P.ALLOWED_ROLES).first() == ("Ab1@x.io", 5)
     assert tuple(masked(raw, ["email", "n"], "ANALYST", P.ALLOWED_ROLES).first()) == ("Xxn@x.xx", None)
 
 
 def _file_ranges(spark, table, column):
-    segment = f"{table}/{_live_segments(spark, table)[-1]}".removeprefix("file:")
+    segment = table_folder(spark, table).removeprefix("file:")
     ranges = []
     for f in sorted(glob.glob(f"{segment}/part-*.parquet")):
         ids = [i for i in pq.read_table(f).column(column).to_pylist() if i is not None]
@@ -113,13 +115,13 @@ def _file_ranges(spark, table, column):
     return ranges
 
 
-def test_clustered_files_cover_disjoint_ranges(spark, sf001, table_path):
-    from tessera.session import job_warehouse
+def test_clustered_files_cover_disjoint_ranges(spark, sf001, table_name):
+    from tessera.session import job_database
     from tessera.sources.store import clustered
     P.customer_clustered_publish_job(spark, sf001)
-    assert _file_ranges(spark, f"{job_warehouse(spark, sf001)}/customer_table_materialized",
+    assert _file_ranges(spark, f"{job_database(spark, sf001)}.customer_table_materialized",
                         "customerid")
-    table = table_path("clustered")
+    table = table_name("clustered")
     replace_table(clustered(read_source(spark, sf001, "customer_contact"), ["customerid"], 4), table)
     assert len(_file_ranges(spark, table, "customerid")) == 4
 
@@ -162,7 +164,7 @@ def _scanned_rows(df) -> int:
     return leaf.metrics().apply("numOutputRows").value()
 
 
-def test_clustering_lets_id_lookups_skip_files(spark, sf001, table_path):
+def test_clustering_lets_id_lookups_skip_files(spark, sf001, table_name):
     from tessera.sources.store import clustered
     contacts = read_source(spark, sf001, "customer_contact")
     total = contacts.count()
@@ -170,7 +172,7 @@ def test_clustering_lets_id_lookups_skip_files(spark, sf001, table_path):
     # covers it, one clustered file does
     low, high = contacts.agg(F.min("customerid"), F.max("customerid")).first()
     target = (low + high) // 2
-    sorted_table, plain_table = table_path("clustered_lookup"), table_path("plain_lookup")
+    sorted_table, plain_table = table_name("clustered_lookup"), table_name("plain_lookup")
     replace_table(clustered(contacts, ["customerid"], 8), sorted_table)
     replace_table(contacts.repartition(8), plain_table)
     lookup = F.col("customerid") == target
@@ -182,9 +184,7 @@ def test_masked_views_follow_rebuilt_tables(spark, sf001):
     from tessera.sources.store import read_table, replace_table
     view = P.customer_detail_masked_view_job(spark, sf001)
     before = view.count()
-    from tessera.plans.orders import publish_view
-    from tessera.session import job_warehouse
-    table = f"{job_warehouse(spark, sf001)}/customer_detail_prod"
+    from tessera.session import job_database
+    table = f"{job_database(spark, sf001)}.customer_detail_prod"
     replace_table(read_table(spark, table).limit(5), table)
-    publish_view(read_table(spark, table), "customer_detail_prod")
-    assert before > 5 and spark.table("customer_detail_prod_masked").count() == 5
+    assert before > 5 and spark.table(f"{table}_masked").count() == 5

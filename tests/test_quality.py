@@ -122,9 +122,9 @@ def test_require_passing_raises_only_for_errors(spark):
         Q.require_passing(Q.quality_report([Q.Check("e", bad), Q.Check("w", bad, severity="warn")]))
 
 
-def test_order_mart_test_run_fails_on_error_checks(spark, table_path):
+def test_order_mart_test_run_fails_on_error_checks(spark, new_folder):
     # Made-up orders with a repeated key and an unknown status, for the test.
-    folder = table_path("mart_src")
+    folder = new_folder("mart_src")
     spark.createDataFrame([(1, 7, "F", 1.0, None, "1"), (1, 7, "X", 1.0, None, "1")],
                           "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
                           "o_orderdate timestamp_ntz, o_orderpriority string") \

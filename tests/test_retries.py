@@ -42,7 +42,7 @@ SCRIPT = textwrap.dedent('''
     assert sorted(r.rn for r in got) == list(range(1, n + 1)), "numbering has gaps"
     assert ranked == sorted(ranked), "numbering out of order"
 
-    table = scratch + "/t"
+    table = "default.t"
     replace_table(df, table)
     back = read_table(spark, table)
     assert back.count() == n and back.select("id").distinct().count() == n, "write lost or doubled rows"

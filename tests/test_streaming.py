@@ -19,9 +19,9 @@ def _drop(spark, rows, schema, folder, name):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def test_ledger_stream_batches_and_restart(spark, scratch, table_path):
-    src = table_path("ledger_src")
-    table, ckpt = table_path("balances"), table_path("ckpt")
+def test_ledger_stream_batches_and_restart(spark, scratch, table_name, new_folder):
+    src = new_folder("ledger_src")
+    table, ckpt = table_name("balances"), new_folder("ckpt")
     d = dt.date(2024, 1, 1)
     _drop(spark, [(1, 1, d, Decimal("10.00"), "credit"), (2, 2, d, None, None)], LEDGER_SCHEMA, src, "a")
     _drop(spark, [(3, 1, d + dt.timedelta(3), Decimal("-4.50"), "debit")], LEDGER_SCHEMA, src, "b")
@@ -37,9 +37,9 @@ def test_ledger_stream_batches_and_restart(spark, scratch, table_path):
     assert bag(again.collect()) == bag(got.collect())
 
 
-def test_customer_stream_ignores_late_older_rows(spark, table_path):
-    src = table_path("cust_src")
-    table, ckpt = table_path("latest"), table_path("ckpt")
+def test_customer_stream_ignores_late_older_rows(spark, table_name, new_folder):
+    src = new_folder("cust_src")
+    table, ckpt = table_name("latest"), new_folder("ckpt")
     _drop(spark, [cust(1, "new", "2024-01-01 00:00:00", "2024-01-09 00:00:00")], FEED_SCHEMA, src, "a")
     _drop(spark, [cust(1, "old", "2024-01-01 00:00:00"), cust(2, "b", "2024-01-02 00:00:00")],
           FEED_SCHEMA, src, "b")
