@@ -107,6 +107,61 @@ def interest_by_tier(matched: DataFrame) -> DataFrame:
                         F.sum(_interest()).cast("double").alias("interest_earned")))
 
 
+def _month(day: Column | str) -> Column:
+    return F.trunc(day, "MM")
+
+
+def interest_by_month(matched: DataFrame) -> DataFrame:
+    """Interest and days held per customer and calendar month: customer_id,
+    month (its first day), interval_days, interest_earned.
+
+    An interval is cut at month boundaries, so it gives one row per month that
+    it touches.  One that runs backwards, after a posting behind the period
+    end, takes its days off the months that it spans.
+    """
+    backwards = F.col("next_transaction_date") < F.col("transaction_date")
+    spans = matched.select(
+        "customer_id", "running_total", "interest_rate", F.when(backwards, -1).otherwise(1).alias("sign"),
+        F.least("transaction_date", "next_transaction_date").alias("first"),
+        F.greatest("transaction_date", "next_transaction_date").alias("behind"))
+    months = F.sequence(_month("first"), _month(add_days("behind", -1)), F.expr("INTERVAL 1 MONTH"))
+    parts = spans.where("first < behind").withColumn("month", F.explode(months))
+    days = days_between(F.least("behind", F.add_months("month", 1)), F.greatest("first", "month"))
+    return (parts.withColumn("difference_days", F.col("sign") * days)
+                 .groupBy("customer_id", "month")
+                 .agg(F.sum("difference_days").cast("bigint").alias("interval_days"),
+                      F.sum(_interest()).cast("double").alias("interest_earned")))
+
+
+def account_statement(ledger: DataFrame, monthly_interest: DataFrame, period_end) -> DataFrame:
+    """Opening balance, postings, closing balance and interest of every
+    customer for every month from the first posting to the last month before
+    ``period_end``.
+
+    Postings are added up by month before the customers' windows see them, and
+    a month without postings repeats the balance before it.  A customer whose
+    first posting is later has no statement.
+    """
+    last_month = _month(add_days(_as_date(period_end), -1))
+    posted = (ledger.withColumn("month", _month("transaction_date")).where(F.col("month") <= last_month)
+                    .groupBy("customer_id", "month")
+                    .agg(F.sum(F.coalesce("amount", F.lit(0).cast("decimal(18,2)"))).cast(BALANCE).alias("amount"),
+                         F.count(F.lit(1)).alias("n")))
+    months = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(months), -1), last_month)
+    closing = F.sum("amount").over(months.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(BALANCE)
+    dense = (posted.select("*", closing.alias("closing"), until.alias("until"), F.col("month").alias("first"))
+                   .withColumn("month", F.explode(F.sequence("first", "until", F.expr("INTERVAL 1 MONTH")))))
+    active = F.col("month") == F.col("first")
+    amount = F.when(active, F.col("amount")).otherwise(F.lit(0)).cast(BALANCE)
+    earned = monthly_interest.select(F.col("customer_id").alias("__c"), F.col("month").alias("__m"), "interest_earned")
+    same = F.col("customer_id").eqNullSafe(F.col("__c")) & (F.col("month") == F.col("__m"))
+    return dense.join(earned, same, "left").select(
+        "customer_id", "month", (F.col("closing") - amount).cast(BALANCE).alias("opening_balance"),
+        amount.alias("posted_amount"), F.when(active, F.col("n")).otherwise(F.lit(0)).alias("n_postings"),
+        F.col("closing").alias("closing_balance"), F.coalesce("interest_earned", F.lit(0.0)).alias("interest_earned"))
+
+
 def date_bounds(ledger: DataFrame) -> tuple[Column, Column]:
     """First and last transaction date, from one scalar subquery."""
     bounds = ledger.agg(F.struct(F.min("transaction_date").alias("lo"),

@@ -160,13 +160,13 @@ def load_customers_denormalized(spark: SparkSession, customers: DataFrame,
 def customer_full_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """First run of the daily load: rebuild the target from every row."""
     return load_customers(spark, _feed(spark, source_dir),
-                          f"{job_database(spark, source_dir)}.data_prod", full_refresh=True)
+                          f"{job_database(spark, source_dir)}.customer_full_load", full_refresh=True)
 
 
 def customer_denormalized_full_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_customers_denormalized(
         spark, _feed(spark, source_dir), _addresses(spark, source_dir),
-        f"{job_database(spark, source_dir)}.customer_denormalized", full_refresh=True)
+        f"{job_database(spark, source_dir)}.customer_denormalized_full", full_refresh=True)
 
 
 def target_change_time() -> F.Column:
@@ -206,34 +206,83 @@ def address_orphan_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                _addresses(spark, source_dir), "ca_address_sk")
 
 
+def _valid_until_next(versions: DataFrame, key: str) -> DataFrame:
+    """``versions`` with ``valid_to``: the next later ``valid_from`` of the same
+    ``key``, or NULL.  Two different versions with one ``valid_from`` make the
+    job fail.  ``next_in_group`` stays balanced when one key holds a large
+    share of all versions."""
+    with_next = next_in_group(versions, key, "valid_from", "__next")
+    conflict = F.raise_error(F.concat(F.lit(f"two versions of {key} "), F.col(key).cast("string"),
+                                      F.lit(" share a change time")))
+    valid_to = F.when(F.col("__next") == F.col("valid_from"), conflict.cast("timestamp_ntz")) \
+                .otherwise(F.col("__next"))
+    return with_next.withColumn("valid_to", valid_to).drop("__next")
+
+
 def version_intervals(feed: DataFrame) -> DataFrame:
     """One validity interval per distinct version of each customer.
 
     valid_from is the change time; valid_to the customer's next later
-    valid_from (NULL for the current version).  Two different versions with
-    one valid_from make the job fail.  The successor comes from
-    ``next_in_group``, which stays balanced when one customer holds a large
-    share of all versions.
+    valid_from (NULL for the current version).
     """
     versions = (feed.distinct()
                     .select(*[F.col(s).alias(t) for s, t in CUSTOMER_COLUMNS],
                             F.col("c_current_addr_sk").alias("customer_address_sk"),
                             change_time().alias("valid_from")))
-    with_next = next_in_group(versions, "customer_sk", "valid_from", "__next")
-    conflict = F.raise_error(F.concat(F.lit("two versions of customer "),
-                                      F.col("customer_sk").cast("string"),
-                                      F.lit(" share a change time")))
-    valid_to = F.when(F.col("__next") == F.col("valid_from"), conflict.cast("timestamp_ntz")) \
-                .otherwise(F.col("__next"))
-    return (with_next.withColumn("valid_to", valid_to)
-                     .withColumn("is_current", F.col("valid_to").isNull())
-                     .drop("__next"))
+    return _valid_until_next(versions, CUSTOMER_KEY).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def customer_version_intervals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_intervals(_feed(spark, source_dir))
 
 
+# Customer versions of one address that are joined in one task.
+ADDRESS_SHARE = 100_000
+
+
+def denormalized_history(customers: DataFrame, addresses: DataFrame, share: int = ADDRESS_SHARE) -> DataFrame:
+    """Each customer version together with the address versions valid during
+    it: one row per overlap, from the later start to the earlier end.
+
+    The time before an address was first known, and all of it where the key is
+    missing or has no address, has NULL address columns.  So the rows of a
+    customer leave no gap, and none overlap.
+
+    An address with more than ``share`` customer versions is joined in several
+    parts, each with its own copy of the address's versions.
+    """
+    texts = [t for _, t in ADDRESS_COLUMNS[1:]]
+    known = _valid_until_next(
+        addresses.distinct().select(F.col("ca_address_sk").alias("address_sk"),
+                                    *[F.col(s).alias(t) for s, t in ADDRESS_COLUMNS[1:]],
+                                    change_time().alias("valid_from")), "address_sk")
+    unknown = known.groupBy("address_sk").agg(F.min("valid_from").alias("valid_to")).select(
+        "address_sk", *[F.lit(None).cast("string").alias(t) for t in texts],
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to")
+    versions = version_intervals(customers)
+    parts = (versions.where("customer_address_sk IS NOT NULL")
+                     .groupBy(F.col("customer_address_sk").alias("__hot")).count().where(F.col("count") > share)
+                     .select("__hot", F.ceil(F.col("count") / share).cast("int").alias("__parts")))
+    part = F.pmod(F.xxhash64(CUSTOMER_KEY, "valid_from"), F.coalesce("__parts", F.lit(1)))
+    c = (versions.join(parts, F.col("customer_address_sk") == F.col("__hot"), "left")
+                 .withColumn("part", part.cast("int")).alias("c"))
+    a = (known.unionByName(unknown).join(parts, F.col("address_sk") == F.col("__hot"), "left")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1))).alias("a"))
+    open_or = lambda bound, test: F.col(bound).isNull() | test
+    overlap = (open_or("a.valid_from", open_or("c.valid_to", F.col("a.valid_from") < F.col("c.valid_to")))
+               & open_or("a.valid_to", F.col("a.valid_to") > F.col("c.valid_from")))
+    same = (F.col("c.customer_address_sk") == F.col("a.address_sk")) & (F.col("c.part") == F.col("a.part"))
+    valid_to = F.least("c.valid_to", "a.valid_to")
+    return c.join(a, same & overlap, "left").select(
+        *[f"c.{t}" for _, t in CUSTOMER_COLUMNS], "c.customer_address_sk", *[f"a.{t}" for t in texts],
+        F.greatest("c.valid_from", "a.valid_from").alias("valid_from"), valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"))
+
+
+def customer_denormalized_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return denormalized_history(_feed(spark, source_dir), _addresses(spark, source_dir))
+
+
 # --- daily replay -----------------------------------------------------------
 
 def _latest_per_customer(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -287,7 +336,7 @@ def replay_daily_merges(spark: SparkSession, feed: DataFrame, table: str) -> Dat
 
 def customer_daily_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_daily_merges(spark, _feed(spark, source_dir),
-                               f"{job_database(spark, source_dir)}.data_prod_replay")
+                               f"{job_database(spark, source_dir)}.customer_daily_replay")
 
 
 # Reference SQL (DuckDB).
@@ -346,6 +395,25 @@ SELECT v.*, (SELECT min(w.valid_from) FROM v w
 FROM v
 """
 
+CUSTOMER_DENORMALIZED_HISTORY_SQL = f"""
+WITH c AS ({CUSTOMER_VERSION_INTERVALS_SQL}),
+a AS (SELECT DISTINCT ca_address_sk AS k, ca_street_name AS street_name, ca_city AS city, ca_state AS state,
+             ca_country AS country, {_CHANGE} AS f FROM customer_address_data),
+known AS (SELECT *, (SELECT min(b.f) FROM a b WHERE b.k = a.k AND b.f > a.f) AS t FROM a),
+cut AS (
+  SELECT c.*, street_name, city, state, country, greatest(c.valid_from, f) AS vf, t
+  FROM c JOIN known ON k = customer_address_sk AND f < coalesce(c.valid_to, TIMESTAMP '9999-01-01')
+                   AND coalesce(t, TIMESTAMP '9999-01-01') > c.valid_from
+  UNION ALL
+  SELECT c.*, NULL, NULL, NULL, NULL, c.valid_from, first
+  FROM c LEFT JOIN (SELECT k, min(f) AS first FROM a GROUP BY k) ON k = customer_address_sk
+  WHERE first IS NULL OR first > c.valid_from)
+SELECT customer_sk, customer_id, customer_salutation, first_name, last_name, birth_country, email_address,
+       customer_address_sk, street_name, city, state, country, vf AS valid_from, least(valid_to, t) AS valid_to,
+       least(valid_to, t) IS NULL AS is_current
+FROM cut
+"""
+
 CUSTOMER_DAILY_REPLAY_SQL = f"""
 WITH r AS (SELECT DISTINCT {_RENAMED}, {_CHANGE} AS ch FROM customer_data),
 bad AS (SELECT min(day) AS d FROM (SELECT customer_sk, CAST(ch AS DATE) AS day FROM r

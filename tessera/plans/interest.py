@@ -68,7 +68,7 @@ def publish_account_interest(spark: SparkSession, source_dir: str, table: str,
 def account_interest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute, check against the contract, and publish the interest table."""
     return publish_account_interest(spark, source_dir,
-                                    f"{job_database(spark, source_dir)}.customer_account_balance")
+                                    f"{job_database(spark, source_dir)}.account_interest")
 
 
 def parity_split(df: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
@@ -117,6 +117,14 @@ def interest_by_tier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.interest_by_tier(balance_tier_match_job(spark, source_dir))
 
 
+def interest_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.interest_by_month(balance_tier_match_job(spark, source_dir))
+
+
+def account_statement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.account_statement(_ledger(spark, source_dir), interest_by_month_job(spark, source_dir), PERIOD_END)
+
+
 def ledger_untiered_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.untiered_intervals(L.balance_intervals(_ledger(spark, source_dir), PERIOD_END),
                                 _rates(spark, source_dir))
@@ -232,6 +240,39 @@ SELECT customer_id, rate_id, CAST(SUM(difference_days) AS BIGINT) AS interval_da
 FROM ({BALANCE_TIER_MATCH_SQL}) m GROUP BY customer_id, rate_id
 """
 
+# Every day of every interval, counted in its month.
+INTEREST_BY_MONTH_SQL = f"""
+WITH days AS (
+  SELECT customer_id, running_total, interest_rate,
+         CASE WHEN next_transaction_date < transaction_date THEN -1 ELSE 1 END AS n,
+         unnest(generate_series(least(transaction_date, next_transaction_date),
+                                greatest(transaction_date, next_transaction_date) - INTERVAL 1 DAY,
+                                INTERVAL 1 DAY)) AS day
+  FROM ({BALANCE_TIER_MATCH_SQL}) m)
+SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month, CAST(SUM(n) AS BIGINT) AS interval_days,
+       CAST(SUM(running_total * n * interest_rate) AS DOUBLE) AS interest_earned
+FROM days GROUP BY 1, 2
+"""
+
+ACCOUNT_STATEMENT_SQL = f"""
+WITH customers AS (SELECT customer_id, date_trunc('month', min(transaction_date)) AS first
+                   FROM transaction_data GROUP BY customer_id),
+months AS (SELECT customer_id, CAST(unnest(generate_series(first, DATE '{PERIOD_END}' - INTERVAL 1 DAY,
+                                                           INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM customers WHERE first IS NOT NULL),
+sums AS (SELECT m.customer_id, m.month,
+                coalesce(sum(t.amount) FILTER (t.transaction_date < m.month), 0) AS before,
+                coalesce(sum(t.amount) FILTER (t.transaction_date >= m.month), 0) AS posted,
+                count(*) FILTER (t.transaction_date >= m.month) AS n
+         FROM months m LEFT JOIN transaction_data t ON t.customer_id IS NOT DISTINCT FROM m.customer_id
+                                                   AND t.transaction_date < m.month + INTERVAL 1 MONTH
+         GROUP BY 1, 2)
+SELECT s.customer_id, s.month, before AS opening_balance, posted AS posted_amount, n AS n_postings,
+       before + posted AS closing_balance, coalesce(i.interest_earned, 0) AS interest_earned
+FROM sums s LEFT JOIN ({INTEREST_BY_MONTH_SQL}) i
+  ON i.customer_id IS NOT DISTINCT FROM s.customer_id AND i.month = s.month
+"""
+
 ACCOUNT_INTEREST_SQL = f"""
 {TIERED_INTEREST_SQL}
 UNION ALL

@@ -3,7 +3,11 @@ runs them together after building the fact table."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.quality import (
     Check,
@@ -16,7 +20,7 @@ from tessera.operators.quality import (
 )
 from tessera.plans import orders as O
 from tessera.session import job_database
-from tessera.sources.store import read_table, replace_table, table_exists
+from tessera.sources.store import append_table, read_table, replace_table, table_exists
 from tessera.sources.tables import read_source
 
 # Order statuses the fact table may hold.
@@ -64,10 +68,12 @@ def check_order_item_key_unique_job(spark: SparkSession, source_dir: str) -> Dat
                         "order_item_key")
 
 
-def order_mart_checks(orders: DataFrame, lineitem: DataFrame, fct: DataFrame) -> list[Check]:
-    """The seven declared tests: three on the sources, four on the fact."""
+def order_mart_checks(orders: DataFrame, lineitem: DataFrame, fct: DataFrame,
+                      severities: dict[str, str] | None = None) -> list[Check]:
+    """The seven declared tests: three on the sources, four on the fact.
+    ``severities`` replaces the declared severity of the tests that it names."""
     stg = O.stg_orders(orders)
-    return [
+    checks = [
         Check("unique_orders_o_orderkey", check_unique(orders, "o_orderkey")),
         Check("not_null_orders_o_orderkey", check_not_null(orders, "o_orderkey")),
         Check("relationships_lineitem_l_orderkey_orders",
@@ -79,6 +85,27 @@ def order_mart_checks(orders: DataFrame, lineitem: DataFrame, fct: DataFrame) ->
         Check("accepted_values_fct_orders_status_code",
               check_accepted_values(fct, "status_code", ORDER_STATUSES)),
     ]
+    return [replace(c, severity=(severities or {}).get(c.name, c.severity)) for c in checks]
+
+
+def record_test_run(spark: SparkSession, checks: list[Check], run_at: datetime, history: str) -> DataFrame:
+    """Run ``checks``, append their results to the ``history`` table, and fail
+    the run (``ChecksFailed``) if an error-severity check failed.
+
+    Each row also has the check's status in the latest earlier run, so that a
+    warning which turns into an error shows.  Rows of earlier runs stay as they
+    are; a run is recorded whether it fails or not.
+    """
+    report = quality_report(checks).withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+    if table_exists(spark, history):
+        earlier = read_table(spark, history).where(F.col("run_at") < F.lit(run_at).cast("timestamp_ntz"))
+    else:
+        earlier = report.limit(0)
+    previous = earlier.groupBy("check_name").agg(F.max_by("status", "run_at").alias("previous_status"))
+    rows = report.join(previous, "check_name", "left").select(
+        "run_at", "check_name", "severity", "failures", "status", "previous_status")
+    append_table(rows, history)
+    return require_passing(read_table(spark, history).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz")))
 
 
 def order_mart_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,6 +65,27 @@ def fct_orders(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     return stg_orders(orders).join(line_totals, "order_key", "inner")
 
 
+def monthly_sales(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Orders, customers and sales before tax per calendar month of the orders
+    that have lines; orders without a date are a month of their own (NULL).
+
+    Lines are added up per order first, so an order and its customer count once
+    beside sums over its lines.  A line without a price adds nothing, and one
+    without a discount has none.
+    """
+    price = F.col("l_extendedprice").cast(MONEY)
+    discount = price * F.coalesce(F.col("l_discount").cast("decimal(10,8)"), F.lit(0))
+    lines = (lineitem.where(F.col("l_orderkey").isNotNull())
+                     .groupBy(F.col("l_orderkey").alias("order_key"))
+                     .agg(F.sum(price).alias("gross"), F.sum(discount).alias("discount")))
+    gross, discounts = (F.coalesce(F.sum(c), F.lit(0)) for c in ("gross", "discount"))
+    return (stg_orders(orders).join(lines, "order_key")
+            .groupBy(F.trunc("order_date", "MM").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count_distinct("customer_key").alias("n_customers"),
+                 gross.cast("double").alias("gross_sales"), discounts.cast("double").alias("discount_amount"),
+                 (gross - discounts).cast("double").alias("net_sales")))
+
+
 def sort_by_date(df: DataFrame, column: str = "order_date") -> DataFrame:
     """Total ascending order with NULLs last.  Rows of one date are ordered by
     key, so a date with very many orders is not one task's work."""
@@ -143,6 +164,10 @@ def build_fct_orders(spark: SparkSession, source_dir: str, table: str) -> DataFr
     return read_table(spark, table)
 
 
+def monthly_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_sales(*_sources(spark, source_dir))
+
+
 def fct_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_fct_orders(spark, source_dir, f"{job_database(spark, source_dir)}.fct_orders")
 
@@ -182,3 +207,16 @@ SELECT o.order_key, o.customer_key, o.status_code, o.total_price, o.order_date,
        s.gross_item_sales_amount
 FROM ({STG_ORDERS_SQL}) o JOIN ({ORDER_ITEMS_SUMMARY_SQL}) s ON o.order_key = s.order_key
 """
+
+MONTHLY_SALES_SQL = """
+WITH lines AS (SELECT l_orderkey, CAST(l_extendedprice AS DECIMAL(18,2)) AS price,
+                      CAST(coalesce(l_discount, 0) AS DECIMAL(10,8)) AS discount FROM lineitem),
+months AS (SELECT CAST(date_trunc('month', o_orderdate) AS DATE) AS order_month, * FROM orders
+           WHERE o_orderkey IN (SELECT l_orderkey FROM lineitem)),
+sales AS (SELECT order_month, coalesce(sum(price), 0) AS gross, coalesce(sum(price * discount), 0) AS discount
+          FROM months JOIN lines ON l_orderkey = o_orderkey GROUP BY order_month)
+SELECT m.order_month, count(*) AS n_orders, count(DISTINCT o_custkey) AS n_customers,
+       CAST(any_value(gross) AS DOUBLE) AS gross_sales, CAST(any_value(s.discount) AS DOUBLE) AS discount_amount,
+       CAST(any_value(gross - s.discount) AS DOUBLE) AS net_sales
+FROM months m JOIN sales s ON s.order_month IS NOT DISTINCT FROM m.order_month GROUP BY m.order_month
+"""

@@ -109,20 +109,20 @@ def pii_contract_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_detail_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the allow-listed customer detail table."""
-    table = f"{job_database(spark, source_dir)}.customer_detail_prod"
+    table = f"{job_database(spark, source_dir)}.customer_detail_publish"
     replace_table(read_source(spark, source_dir, "customer_detail").select(*DETAIL_COLUMNS), table)
     return read_table(spark, table)
 
 
 def customer_clustered_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contact columns stored clustered by customerid."""
-    table = f"{job_database(spark, source_dir)}.customer_table_materialized"
+    table = f"{job_database(spark, source_dir)}.customer_clustered_publish"
     replace_table(clustered(_contacts(spark, source_dir), ["customerid"]), table)
     return read_table(spark, table)
 
 
 def customer_tagged_publish_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = f"{job_database(spark, source_dir)}.customer_prod"
+    table = f"{job_database(spark, source_dir)}.customer_tagged_publish"
     return publish_tagged(spark, _contacts(spark, source_dir), table,
                           _tag_refs(spark, source_dir), "customer_prod", {"EMAIL": PII_TAG})
 
@@ -132,26 +132,29 @@ def resolve_column_tags_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                "customer_detail_prod", {"EMAIL": PII_TAG})
 
 
-def publish_masked(spark: SparkSession, table: str, tag_refs: DataFrame, object_name: str,
+def publish_masked(spark: SparkSession, table: str, view: str, tag_refs: DataFrame, object_name: str,
                    config: dict[str, str]) -> DataFrame:
-    """Publish ``table`` as analysts see it, in a view named ``<table>_masked``."""
+    """Publish ``table`` as analysts see it, as ``view``."""
     resolved = resolve_column_tags(tag_refs, DATABASE, SCHEMA, object_name, config)
     tagged = list(tags_for_columns(resolved, spark.table(table).columns))
-    return publish_masked_view(spark, table, f"{table}_masked", tagged, ANALYST_ROLE, ALLOWED_ROLES)
+    return publish_masked_view(spark, table, view, tagged, ANALYST_ROLE, ALLOWED_ROLES)
 
 
-def customer_masked_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the PII table, then its masked view."""
-    table = f"{job_database(spark, source_dir)}.customer_prod_pii"
-    tag_refs = _tag_refs(spark, source_dir)
-    publish_customer_pii(spark, _contacts(spark, source_dir), tag_refs, table)
-    return publish_masked(spark, table, tag_refs, "customer_prod_pii", PII_TABLE_TAGS)
+def customer_masked_view_job(spark: SparkSession, source_dir: str, detail_table: str | None = None) -> DataFrame:
+    """Publish the PII table, deleting from ``detail_table`` around it, then its
+    masked view."""
+    db, tag_refs = job_database(spark, source_dir), _tag_refs(spark, source_dir)
+    publish_customer_pii(spark, _contacts(spark, source_dir), tag_refs, f"{db}.customer_pii_publish",
+                         detail_table)
+    return publish_masked(spark, f"{db}.customer_pii_publish", f"{db}.customer_masked_view", tag_refs,
+                          "customer_prod_pii", PII_TABLE_TAGS)
 
 
 def customer_detail_masked_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
     customer_detail_publish_job(spark, source_dir)
-    table = f"{job_database(spark, source_dir)}.customer_detail_prod"
-    return publish_masked(spark, table, _tag_refs(spark, source_dir), "customer_detail_prod", {"EMAIL": PII_TAG})
+    db = job_database(spark, source_dir)
+    return publish_masked(spark, f"{db}.customer_detail_publish", f"{db}.customer_detail_masked_view",
+                          _tag_refs(spark, source_dir), "customer_detail_prod", {"EMAIL": PII_TAG})
 
 
 # Reference SQL (DuckDB).

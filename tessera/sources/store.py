@@ -119,6 +119,16 @@ def remove_superseded(spark: SparkSession, table: str, keep: int = 1) -> None:
         _written[table].remove(folder)
 
 
+def older_folders(spark: SparkSession, table: str) -> list[str]:
+    """Folders of earlier rows of ``table`` that still exist."""
+    current = table_folder(spark, table).rstrip("/")
+    parent, _, _ = current.rpartition("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/{table.rpartition('.')[2]}-*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    current_name = current.rpartition("/")[2]
+    return [str(f.getPath()) for f in found if f.getPath().getName() != current_name]
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Take a working table out of the catalog and delete what this process
     wrote to it."""

@@ -116,6 +116,7 @@ def test_change_windows_edges(spark):
     (C.address_orphan_check_job, C.ADDRESS_ORPHAN_CHECK_SQL),
     (C.customer_version_intervals_job, C.CUSTOMER_VERSION_INTERVALS_SQL),
     (C.customer_daily_replay_job, C.CUSTOMER_DAILY_REPLAY_SQL),
+    (C.customer_denormalized_history_job, C.CUSTOMER_DENORMALIZED_HISTORY_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_customer_jobs_match_reference(spark, request, folder, job, sql):
@@ -272,3 +273,29 @@ def test_daily_load_with_dated_feed_matches_plain(spark, sf001, table_name):
     with_dates = C.load_customers(spark, read_table(spark, dated), dated_t, day="2024-02-15",
                                   date_col="change_date").collect()
     assert bag(plain) == bag(with_dates)
+
+
+def test_history_splits_hot_addresses_and_leaves_no_gap(spark, sf001):
+    customers = read_source(spark, sf001, "customer_data")
+    hot = customers.agg(F.mode("c_current_addr_sk")).first()[0]
+    # A third of the customers share one address.
+    shared = F.when(F.col("c_customer_sk") % 3 == 0, F.lit(hot)).otherwise(F.col("c_current_addr_sk"))
+    customers = customers.withColumn("c_current_addr_sk", shared)
+    addresses = read_source(spark, sf001, "customer_address_data")
+    whole = C.denormalized_history(customers, addresses).collect()
+    assert bag(whole) == bag(C.denormalized_history(customers, addresses, share=10).collect())
+    history = {}
+    for r in whole:
+        history.setdefault(r.customer_sk, []).append((r.valid_from, r.valid_to))
+    versions = C.version_intervals(customers).groupBy("customer_sk").agg(F.min("valid_from"))
+    assert {k: min(v)[0] for k, v in history.items()} == {r[0]: r[1] for r in versions.collect()}
+    for spans in history.values():
+        spans.sort()
+        assert [a[1] for a in spans] == [b[0] for b in spans[1:]] + [None]
+
+
+def test_two_versions_of_an_address_at_one_time_fail(spark, sf001):
+    addresses = read_source(spark, sf001, "customer_address_data")
+    clash = addresses.limit(1).withColumn("ca_city", F.lit("elsewhere"))
+    with pytest.raises(Exception, match="share a change time"):
+        C.denormalized_history(read_source(spark, sf001, "customer_data"), addresses.unionByName(clash)).collect()

@@ -108,6 +108,8 @@ def test_by_tier_sums_to_tiered(spark, sf001):
     (I.balance_tier_match_job, I.BALANCE_TIER_MATCH_SQL),
     (I.tiered_interest_job, I.TIERED_INTEREST_SQL),
     (I.interest_by_tier_job, I.INTEREST_BY_TIER_SQL),
+    (I.interest_by_month_job, I.INTEREST_BY_MONTH_SQL),
+    (I.account_statement_job, I.ACCOUNT_STATEMENT_SQL),
     (I.ledger_untiered_balances_job, I.LEDGER_UNTIERED_BALANCES_SQL),
     (I.ledger_date_spine_job, I.LEDGER_DATE_SPINE_SQL),
     (I.customer_day_grid_job, I.CUSTOMER_DAY_GRID_SQL),
@@ -188,7 +190,28 @@ def test_parity_split_writes_both_tables(spark, sf001):
     even, odd = read_table(spark, f"{db}.customer_even"), read_table(spark, f"{db}.customer_odd")
     assert even.where(F.col("customer_id") % 2 != 0).count() == 0
     assert odd.where(F.col("customer_id") % 2 == 0).count() == 0
-    published = read_table(spark, f"{db}.customer_account_balance")
+    published = read_table(spark, f"{db}.account_interest")
     assert even.count() + odd.count() == published.where(F.col("customer_id").isNotNull()).count()
     assert out.count() == even.count() + odd.count()
     assert even.columns == odd.columns == ["customer_id", "interest_earned"]
+
+
+def test_months_add_up_and_statements_follow_each_other(spark, sf001):
+    months = I.interest_by_month_job(spark, sf001).groupBy("customer_id").agg(F.sum("interest_earned").alias("by_month"))
+    both = months.join(I.tiered_interest_job(spark, sf001), "customer_id", "full")
+    off = F.abs(F.coalesce("by_month", F.lit(0)) - F.coalesce("interest_earned", F.lit(0)))
+    assert both.where(off > 1e-6 * (1 + F.abs("interest_earned"))).count() == 0
+    statements = {}
+    for r in I.account_statement_job(spark, sf001).orderBy("customer_id", "month").collect():
+        statements.setdefault(r.customer_id, []).append(r)
+    for rows in statements.values():
+        assert [r.closing_balance for r in rows[:-1]] == [r.opening_balance for r in rows[1:]]
+        assert rows[0].opening_balance == 0 and rows[-1].month == dt.date(2024, 3, 1)
+
+
+def test_backward_days_are_taken_off_their_months(spark, tiers):
+    ledger = spark.createDataFrame([(1, 1, dt.date(2024, 3, 3), Decimal("100"), "credit")], LEDGER_SCHEMA)
+    matched = L.balance_tier_match(L.balance_intervals(ledger, "2024-01-30"), tiers)
+    got = {r.month.month: (r.interval_days, round(r.interest_earned, 6)) for r in L.interest_by_month(matched).collect()}
+    assert got == {1: (-2, -2.0), 2: (-29, -29.0), 3: (-2, -2.0)}
+    assert L.account_statement(ledger, L.interest_by_month(matched), "2024-01-30").count() == 0

@@ -150,3 +150,12 @@ def test_fact_checks_report_bad_stored_rows(spark, new_folder):
     assert Q.check_fct_orders_key_not_null_job(spark, folder).count() == 1
     assert [r.order_key for r in Q.check_fct_orders_relationship_job(spark, folder).collect()] == [5]
     assert [r.value for r in Q.check_fct_orders_status_values_job(spark, folder).collect()] == ["X"]
+
+
+def test_monthly_sales_match_reference_and_the_fact_table(spark, sf001, odd):
+    for source in (sf001, odd):
+        assert_same_rows(O.monthly_sales_job(spark, source), duck_over(source), O.MONTHLY_SALES_SQL)
+    sales = O.monthly_sales_job(spark, sf001).agg(F.sum("gross_sales"), F.sum("n_orders")).first()
+    orders, lines = read_source(spark, sf001, "orders"), read_source(spark, sf001, "lineitem")
+    fact = O.fct_orders(orders, lines).agg(F.sum("gross_item_sales_amount"), F.count("*")).first()
+    assert abs(sales[0] - fact[0]) < 0.01 and sales[1] == fact[1]

@@ -96,7 +96,7 @@ def test_masked_views(spark, sf001):
     assert_same_rows(P.customer_detail_masked_view_job(spark, sf001), con,
                      P.CUSTOMER_DETAIL_MASKED_VIEW_SQL)
     from tessera.session import job_database
-    later = spark.newSession().table(f"{job_database(spark, sf001)}.customer_prod_pii_masked")
+    later = spark.newSession().table(f"{job_database(spark, sf001)}.customer_masked_view")
     assert_same_rows(later, con, P.CUSTOMER_MASKED_VIEW_SQL)
     raw = spark.createDataFrame([("Ab1@x.io", 5)], "email string, n int")
     assert masked(raw, ["email", "n"], "PII_READER", P.ALLOWED_ROLES).first() == ("Ab1@x.io", 5)
@@ -119,7 +119,7 @@ def test_clustered_files_cover_disjoint_ranges(spark, sf001, table_name):
     from tessera.session import job_database
     from tessera.sources.store import clustered
     P.customer_clustered_publish_job(spark, sf001)
-    assert _file_ranges(spark, f"{job_database(spark, sf001)}.customer_table_materialized",
+    assert _file_ranges(spark, f"{job_database(spark, sf001)}.customer_clustered_publish",
                         "customerid")
     table = table_name("clustered")
     replace_table(clustered(read_source(spark, sf001, "customer_contact"), ["customerid"], 4), table)
@@ -185,6 +185,6 @@ def test_masked_views_follow_rebuilt_tables(spark, sf001):
     view = P.customer_detail_masked_view_job(spark, sf001)
     before = view.count()
     from tessera.session import job_database
-    table = f"{job_database(spark, sf001)}.customer_detail_prod"
+    table = f"{job_database(spark, sf001)}.customer_detail_publish"
     replace_table(read_table(spark, table).limit(5), table)
-    assert before > 5 and spark.table(f"{table}_masked").count() == 5
+    assert before > 5 and spark.table(f"{job_database(spark, sf001)}.customer_detail_masked_view").count() == 5

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import types as T
 
@@ -140,3 +142,22 @@ def test_order_mart_test_run_fails_on_error_checks(spark, new_folder):
     assert report["relationships_lineitem_l_orderkey_orders"] == "pass"
     with pytest.raises(Q.ChecksFailed):
         order_quality.order_mart_test_run(spark, folder)
+
+
+def test_every_test_run_is_kept(spark, table_name):
+    history = table_name("test_history")
+    bad = spark.createDataFrame([(1,), (1,)], "a int")
+    runs = [("warn", bad), ("error", bad), ("error", bad.distinct())]
+    before = []
+    for day, (severity, df) in enumerate(runs, start=1):
+        checks = [Q.Check("unique_a", Q.check_unique(df, "a"), severity), Q.Check("not_null_a", Q.check_not_null(df, "a"))]
+        if day == 2:
+            with pytest.raises(Q.ChecksFailed, match="unique_a"):
+                order_quality.record_test_run(spark, checks, dt.datetime(2024, 4, day), history)
+        else:
+            assert order_quality.record_test_run(spark, checks, dt.datetime(2024, 4, day), history).count() == 2
+        rows = sorted(tuple(r) for r in spark.table(history).collect())
+        assert rows[:len(before)] == before
+        before = rows
+    assert [(r[0].day, r[3], r[4], r[5]) for r in before if r[1] == "unique_a"] == [
+        (1, 1, "warn", None), (2, 1, "fail", "warn"), (3, 0, "pass", "fail")]
