@@ -1,10 +1,10 @@
 """Main text of web pages.
 
-Markup that says what it is decides first: menus, footers, forms, adverts and
-the like go, and a page with text in an article keeps that.  A page without
-is compared with the page of the nearest URL on its host, which may well have
-an article.  Lines that both share, in the same order, belong to the site and
-not to the page.
+Every page is compared with the page of the nearest URL on its host.  Lines
+that both share, in the same order, belong to the site and not to the page.
+Markup that says what it is helps: menus, footers, forms, adverts and the like
+never count as text, and text in an article is safe, so that two copies of an
+article don't delete each other.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from tessera.operators.ordered import next_in_group
 from tessera.session import ensure_checkpoint_dir
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
-                    re.DOTALL)
+_REST = r"|<[!?][^>]*+>|[^<]++|<"
+_OPEN = r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+_TOKEN = re.compile(_OPEN + r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>" + _REST, re.DOTALL)
+# For what follows a quote that is never closed: tags end at the next ``>``.
+_PLAIN_TOKEN = re.compile(_OPEN + r"([^>]*+)>" + _REST, re.DOTALL)
+_TAG_START = re.compile(r"</?[a-zA-Z]|<[!?]")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
@@ -51,45 +56,70 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return not FURNITURE.isdisjoint(re.split(r"[^a-z]+", named)) or bool(_HIDDEN.search(attributes))
 
 
-def text_blocks(page: str) -> tuple[list[str], list[str]]:
-    """The text of each block element in page order, white space collapsed:
-    of those in an article (or else in a ``main`` element), and of all.
+class _OpenElements:
+    """The open elements, and where in the stack each tag stands, so that a
+    step never looks through the whole stack."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.left_out = 0  # open elements whose text is left out
+
+    def open(self, tag: str, out: bool) -> None:
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, out))
+        self.left_out += out
+
+    def close(self, tag: str, within: tuple[str, ...] = ()) -> None:
+        """Close the innermost ``tag`` with all inside it, unless one of
+        ``within`` has been opened since."""
+        if not self.places[tag]:
+            return
+        place = self.places[tag][-1]
+        if any(self.places[w] and self.places[w][-1] > place for w in within):
+            return
+        while len(self.stack) > place:
+            inner, out = self.stack.pop()
+            self.places[inner].pop()
+            self.left_out -= out
+
+
+def text_blocks(page: str) -> tuple[list[str], bytes]:
+    """The text of each block element in page order, white space collapsed,
+    and for each whether it stands in an article (2), only in a ``main``
+    element (1) or in neither (0).
 
     Furniture of the site is left out.  Elements that are never closed end
-    with the element around them.
+    with the element around them.  The time taken grows with the length of
+    the page, whatever is wrong with its markup.
     """
-    blocks: dict[str, list[str]] = {"article": [], "main": [], "": []}
+    blocks: list[str] = []
+    kinds = bytearray()
     texts: list[str] = []
-    stack: list[tuple[str, bool]] = []  # open elements; whether one is left out
-    left_out = 0
+    elements = _OpenElements()
+    places = elements.places
 
     def end_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(texts))).strip()
         texts.clear()
         if text:
-            names = {tag for tag, _ in stack}
-            for kind in ("article", "main"):
-                if kind in names:
-                    blocks[kind].append(text)
-            blocks[""].append(text)
-
-    def close(tag: str, within: frozenset[str] = frozenset()) -> None:
-        nonlocal left_out
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] == tag:
-                left_out -= sum(out for _, out in stack[k:])
-                del stack[k:]
-                return
-            if stack[k][0] in within:
-                return
-
-    position = 0
-    while match := _TOKEN.match(page, position):
+            blocks.append(text)
+            kinds.append(2 if places["article"] else 1 if places["main"] else 0)
+
+    position, token = 0, _TOKEN
+    while match := token.match(page, position):
+        if match[0] == "<" and _TAG_START.match(page, position):
+            if token is _TOKEN:
+                token = _PLAIN_TOKEN
+                continue
+            if not elements.left_out:  # no tag ends any more
+                texts.append(page[position:])
+            break
         position = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             if match[0][0] != "<" or match[0] == "<":
-                if not left_out:
+                if not elements.left_out:
                     texts.append(match[0])
             continue
         if tag == "br":
@@ -97,7 +127,7 @@ def text_blocks(page: str) -> tuple[list[str], list[str]]:
         elif tag not in INLINE:
             end_block()
         if match[1]:
-            close(tag)
+            elements.close(tag)
             continue
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, position)
@@ -106,15 +136,12 @@ def text_blocks(page: str) -> tuple[list[str], list[str]]:
         if tag in VOID or match[3].endswith("/"):
             continue
         if tag not in INLINE:
-            close("p", frozenset(("article", "main", "div", "td", "blockquote", "section", "button")))
+            elements.close("p", ("article", "main", "div", "td", "blockquote", "section", "button"))
         if tag == "li":
-            close("li", frozenset(("ul", "ol", "menu")))
-        in_article = any(t in ("article", "main") for t, _ in stack)
-        out = _is_furniture(tag, match[3], in_article)
-        stack.append((tag, out))
-        left_out += out
+            elements.close("li", ("ul", "ol", "menu"))
+        elements.open(tag, _is_furniture(tag, match[3], bool(places["article"] or places["main"])))
     end_block()
-    return blocks["article"] or blocks["main"], blocks[""]
+    return blocks, bytes(kinds)
 
 
 def shared_lines(a: list, b: list) -> set[int]:
@@ -149,24 +176,23 @@ def _digest(block: str) -> int:
 
 def _parsed(pages: DataFrame) -> DataFrame:
     """``pages`` (``row``, ``page_id``, ``url``, ``html``) with, in place of
-    the html, the compressed ``text`` of the main blocks or else of all,
-    whether that is ``settled`` or needs a comparison, and the digests of all
-    blocks (``frame``)."""
+    the html, the compressed ``text`` of all blocks, their ``kinds`` and their
+    digests (``frame``)."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, settled, frames = [], [], []
+            texts, all_kinds, frames = [], [], []
             for page in batch.column("html"):
-                main, blocks = text_blocks(page.as_py())
-                texts.append(zlib.compress("\n".join(main or blocks).encode()))
-                settled.append(bool(main) or not blocks)
+                blocks, kinds = text_blocks(page.as_py())
+                texts.append(zlib.compress("\n".join(blocks).encode()))
+                all_kinds.append(kinds)
                 frames.append([_digest(b) for b in blocks])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "page_id", "url")), pa.array(texts, pa.binary()),
-                 pa.array(settled, pa.bool_()), pa.array(frames, pa.list_(pa.int64()))],
-                names=["row", "page_id", "url", "text", "settled", "frame"])
+                 pa.array(all_kinds, pa.binary()), pa.array(frames, pa.list_(pa.int64()))],
+                names=["row", "page_id", "url", "text", "kinds", "frame"])
 
     return pages.mapInArrow(
-        parse, "row bigint, page_id bigint, url string, text binary, settled boolean, frame array<bigint>")
+        parse, "row bigint, page_id bigint, url string, text binary, kinds binary, frame array<bigint>")
 
 
 def _host(url: str) -> Column:
@@ -188,51 +214,60 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
         F.max(F.struct("shared", "partner"))["partner"].alias("partner"))
 
 
-def _with_partners(parsed: DataFrame) -> DataFrame:
-    """The pages that are not settled, with the blocks of the page of the
-    nearest URL (``theirs``).  Any page with text can be that page, and only
-    hosts with unsettled pages are put in order."""
-    unsettled = parsed.where("not settled")
-    hosts = unsettled.select(_host("url").alias("wanted")).distinct()
-    known = parsed.where(F.size("frame") > 0).select("row", "url").join(
-        hosts, _host("url").eqNullSafe(F.col("wanted")), "left_semi")
-    partners = parsed.select(F.col("row").alias("partner"), F.col("frame").alias("theirs"))
-    return unsettled.join(nearest_pages(known), "row", "left").join(partners, "partner", "left")
+def _site_lines(parsed: DataFrame) -> DataFrame:
+    """``row`` and the places of the blocks that the page of the nearest URL
+    has too, in the same order (``shared``).  Pages without text are not
+    compared.  Only digests are moved, not texts."""
+    frames = parsed.where(F.size("frame") > 0).select("row", "url", "frame")
+    theirs = frames.select(F.col("row").alias("partner"), F.col("frame").alias("theirs"))
+    pairs = frames.select("row", "frame").join(nearest_pages(frames), "row").join(theirs, "partner")
 
-
-def _own_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the ``text`` without the blocks that are among
-    ``theirs`` too.  A page whose partner has all its blocks is a copy, not a
-    frame around nothing, and keeps them."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for packed, ours, theirs in zip(*(batch.column(c) for c in ("text", "frame", "theirs"))):
-                text = zlib.decompress(packed.as_py()).decode()
-                if theirs.is_valid:
-                    shared = shared_lines(ours.as_py(), theirs.as_py())
-                    text = "\n".join(b for i, b in enumerate(text.split("\n")) if i not in shared) or text
-                texts.append(text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                names=["page_id", "url", "text"])
+            shared = [sorted(shared_lines(ours.as_py(), theirs.as_py()))
+                      for ours, theirs in zip(batch.column("frame"), batch.column("theirs"))]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(shared, pa.list_(pa.int32()))],
+                                             names=["row", "shared"])
 
-    return pages.select("page_id", "url", "text", "frame", "theirs").mapInArrow(
-        compare, "page_id bigint, url string, text string")
+    return pairs.select("row", "frame", "theirs").mapInArrow(compare, "row bigint, shared array<int>")
+
+
+def own_blocks(blocks: list[str], kinds: bytes, shared: set[int]) -> list[str]:
+    """The blocks of the page itself: those in its article, or else in its
+    main element, or else those that are not ``shared`` with the nearest page.
+    A page that shares all its blocks is a copy, not a frame around nothing,
+    and keeps them."""
+    if kind := max(kinds, default=0):
+        return [b for b, k in zip(blocks, kinds) if k == kind]
+    return [b for i, b in enumerate(blocks) if i not in shared] or blocks
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                  html_col: str = "html") -> DataFrame:
-    """One row per row of ``pages``: ``page_id``, ``url`` and ``text``, the
-    page's blocks joined by line feeds.
+    """One row per row of ``pages``: ``page_id``, ``url``, ``text``, the
+    page's own blocks joined by line feeds, and ``n_site_lines``, how many
+    blocks it shares with the page of the nearest URL (NULL if there is none).
 
     A NULL or empty html gives an empty text.  Pages without a URL are one
-    host.  Every page is parsed once, and the texts of pages that need no
-    comparison are not shuffled.
+    host.  Every page is parsed once.
     """
     ensure_checkpoint_dir(pages.sparkSession)
-    pages = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
-                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
+    pages = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("page_id"),
+                         F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     parsed = _parsed(pages).checkpoint()
-    settled = parsed.where("settled").withColumn("theirs", F.lit(None).cast("array<bigint>"))
-    return _own_text(settled.unionByName(_with_partners(parsed).drop("partner")))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for packed, kinds, shared in zip(*(batch.column(c) for c in ("text", "kinds", "shared"))):
+                text = zlib.decompress(packed.as_py()).decode()
+                blocks = text.split("\n") if text else []
+                texts.append("\n".join(own_blocks(blocks, kinds.as_py(), set(shared.as_py() or ()))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), batch.column("n_site_lines")],
+                names=["page_id", "url", "text", "n_site_lines"])
+
+    n_site_lines = F.when(F.col("shared").isNotNull(), F.size("shared"))
+    compared = parsed.select("row", "page_id", "url", "text", "kinds").join(_site_lines(parsed), "row", "left")
+    return compared.select("page_id", "url", "text", "kinds", "shared", n_site_lines.alias("n_site_lines")).mapInArrow(
+        choose, "page_id bigint, url string, text string, n_site_lines int")
