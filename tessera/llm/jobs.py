@@ -48,11 +48,18 @@ def language_job(spark: SparkSession, source_dir: str) -> DataFrame:
         "lang_pred", "score", "ambiguous")
 
 
+def _shared_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A new folder, named with its file system as other programs need it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{job_warehouse(spark, source_dir)}/{name}_{uuid.uuid4().hex}")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def page_archive_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and list the records
     read back from the archive."""
     warc.register(spark)
-    folder = f"{job_warehouse(spark, source_dir)}/pages_{uuid.uuid4().hex}"
+    folder = _shared_folder(spark, source_dir, "pages")
     warc.page_records(_table(spark, source_dir, "pages")).write.format("warc").mode("append").save(folder)
     records = spark.read.format("warc").load(folder).where(F.col("record_type").isin("response", "revisit"))
     return records.select(
@@ -90,7 +97,7 @@ def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(_table(spark, source_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_site_lines")
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,6 +50,7 @@ def payload_digest(payload: bytes) -> str:
 
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system and plain path of a folder given as a path or URI."""
+    path = re.sub(r"^s3[an]://", "s3://", path)  # names of Hadoop for the same store
     if "://" in path or path.startswith("file:"):
         if path.startswith("file:"):
             path = "file:///" + path.removeprefix("file:").lstrip("/")
@@ -187,6 +188,8 @@ class WarcReader(DataSourceReader):
         return [InputPartition(p) for p in archives]
 
     def read(self, partition):
+        if partition is None:  # Spark's stand-in for a folder without archives
+            return
         fs, _ = open_folder(self.path)
         fields = [f.name for f in pa_schema()]
         rows, size = [], 0
