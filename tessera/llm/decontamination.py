@@ -30,9 +30,16 @@ def item_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), _BETWEEN), "")
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is checked to be small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _places(docs: DataFrame, size: int, alone: bool) -> DataFrame:
+    """A row per word of every document: ``token``, ``place``, and ``words``
+    with the place of their first (``offset``).  Rows that are shuffled
+    (``alone``) carry only the words that a window around the place can have."""
+    places = docs.select("doc_id", "words", F.posexplode("words").alias("place", "token"))
+    if not alone:
+        return places.withColumn("offset", F.lit(0))
+    offset = F.greatest(F.col("place") - (size - 1), F.lit(0))
+    around = F.slice("words", offset + 1, F.col("place") - offset + size)
+    return places.select("doc_id", around.alias("words"), "place", "token", offset.alias("offset"))
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
@@ -45,12 +52,13 @@ def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, size: in
                  .groupBy("window").agg(F.collect_set("item").alias("items")))
 
 
-def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
+def with_rarest_word(windows: DataFrame, docs: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``windows`` plus ``token``, the word of the window that ``docs`` hold
     least often, and ``at``, its 0-based place.  Windows with a word that no
     document has are dropped: they occur nowhere."""
     places = windows.select("window", "items", F.posexplode("window").alias("at", "token"))
-    vocabulary = _sized(places.select("token").distinct())
+    vocabulary = places.select("token").distinct()
+    vocabulary = F.broadcast(vocabulary) if vocabulary.count() <= broadcast_rows else vocabulary
     counts = (docs.select(F.explode("words").alias("token"))
                   .join(vocabulary, "token", "left_semi")
                   .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
@@ -63,7 +71,7 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text",
-                  size: int = WINDOW_WORDS) -> DataFrame:
+                  size: int = WINDOW_WORDS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words
     inside an occurring window), ``items`` (sorted ids, as text, of the items
     with occurring windows) and ``contaminated``.
@@ -75,14 +83,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     worded = texts.select("doc_id", item_words(F.col("text")).alias("words"))
-    windows = _sized(with_rarest_word(
-        benchmark_windows(benchmark, item_col, item_text_col, size), worded).checkpoint())
+    windows = with_rarest_word(benchmark_windows(benchmark, item_col, item_text_col, size), worded,
+                               broadcast_rows).checkpoint()
+    small = windows.count() <= broadcast_rows
 
     start = F.col("place") - F.col("at")
-    fits = (start >= 0) & (start + F.size("window") <= F.size("words"))
-    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-    found = (worded.select("doc_id", "words", F.posexplode("words").alias("place", "token"))
-                   .join(windows, "token").where(fits).where(same)
+    within = start - F.col("offset")
+    fits = (start >= 0) & (within + F.size("window") <= F.size("words"))
+    same = F.slice("words", F.greatest(within, F.lit(0)) + 1, F.size("window")) == F.col("window")
+    found = (_places(worded, size, alone=not small)
+                   .join(F.broadcast(windows) if small else windows, "token").where(fits).where(same)
                    .select("doc_id", F.struct(start.alias("start"), (start + F.size("window")).alias("end"))
                            .alias("span"), "items"))
     # A document's spans and items are bounded by its length and the benchmark.

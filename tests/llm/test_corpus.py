@@ -7,19 +7,21 @@ import gzip
 import hashlib
 import io
 import random
+import time
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import warc
+from tessera.llm import line_dedup, warc
 from tessera.llm.decontamination import decontaminate
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.language_id import fit_language_model, identify_language
 from tessera.llm.line_dedup import drop_boilerplate_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import BAND_VALUES, BANDS, THRESHOLD, near_duplicates
-from tessera.llm.page_text import extract_text, shared_lines
+from tessera.llm.page_text import extract_text, shared_lines, text_blocks
 from tessera.llm.repeated_passages import drop_repeated_passages
 from tessera.llm.toxicity import score_toxicity
 
@@ -94,7 +96,9 @@ def test_decontamination_equals_brute_force(spark, docs):
         w = (t or "").lower().split()
         for k in range(max(1, len(w) - 9)) if w else ():
             windows.setdefault(tuple(w[k:k + 10]), set()).update([str(i)] if i else [])
-    found = {r.doc_id: r for r in decontaminate(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {r.doc_id: r for r in decontaminate(docs, benchmark).collect()}
+    assert {r.doc_id: r for r in decontaminate(docs, benchmark, broadcast_rows=0).collect()} == found
     for i, w in _rows(docs):
         w = ["é"] if w == ["é"] else [x.lower() for x in w]
         hits = [(k, x) for x in windows for k in range(len(w) - len(x) + 1) if tuple(w[k:k + len(x)]) == x]
@@ -127,6 +131,39 @@ def test_boilerplate_ratio_alone_decides_at_every_site_size(spark, n_pages):
     assert got == {i: f"own {i}" + kept * (i < 2) for i in range(n_pages)}
 
 
+def test_copied_texts_are_not_boilerplate(spark):
+    rows = [(0, "one\nmenu\ntwo", "a"), (1, "one\nmenu\ntwo", "a"), (2, "three\nmenu", "a"), (3, None, "a")]
+    pages = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    expect = {0: ("one\ntwo", 1), 1: ("one\ntwo", 1), 2: ("three", 1), 3: ("", 0)}
+    assert {r.doc_id: (r.text, r.n_removed) for r in drop_boilerplate_lines(pages, "source").collect()} == expect
+
+
+def test_large_sites_are_joined_in_parts(spark, monkeypatch):
+    rows = [(i, f"own {i}\nmenu {i % 3}", None if i % 2 else "a") for i in range(60)]
+    pages = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    whole = sorted(map(tuple, drop_boilerplate_lines(pages, "source").collect()))
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", 0)
+    monkeypatch.setattr(line_dedup, "SITE_SHARE", 7)
+    assert sorted(map(tuple, drop_boilerplate_lines(pages, "source").collect())) == whole
+    assert whole[3] == (3, 2, 1, "own 3")
+
+
+@pytest.mark.parametrize("page", ["<a " + "x" * 10**6, "<a " * 3 * 10**5, "<div>" * 2 * 10**5, "<a \">\" " * 10**5, "<!" * 5 * 10**5,
+                                  "<li><ul>" + "<div>" * 10**5 + "<li></li>" * 5 * 10**4, "<div>" * 10**5 + "</p>" * 10**5])
+def test_malformed_pages_of_a_megabyte_take_seconds(page):
+    began = time.process_time()
+    blocks, kinds = text_blocks("<p>Start</p>" + page)
+    assert blocks[0] == "Start" and len(blocks) == len(kinds) and time.process_time() - began < 20
+
+
+def test_every_page_is_compared_with_its_nearest(spark):
+    page = "<p>Site menu</p><article><p>Story {0}</p></article><p>Imprint</p>"
+    rows = [(i, f"http://h.test/a/{i}", page.format(i % 2)) for i in range(5)] + [(9, "http://alone.test/", page)]
+    got = {r.page_id: (r.text, r.n_site_lines) for r in extract_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {**{i: (f"Story {i % 2}", 2) for i in range(5)}, 9: ("Story {0}", None)}
+
+
 def test_page_text_uses_markup_and_the_nearest_page(spark):
     page = "<p>Site menu</p><p>Text &amp; more {0}</p><aside>no</aside><script>var a='<p>';</script><p>Imprint</p>"
     rows = [(i, f"http://h.test/a/{i}", page.format(i)) for i in range(4)]
@@ -173,6 +210,18 @@ def _record(name):
                               b"HTTP/1.1 200 OK\r\n\r\n" + name.encode() * 50_000)
 
 
+def test_archives_of_no_pages_and_of_object_stores(spark, scratch, monkeypatch):
+    warc.register(spark)
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    warc.page_records(none).write.format("warc").mode("append").save(f"{scratch}/no-pages")
+    assert spark.read.format("warc").load(f"{scratch}/no-pages").count() == 0
+    opened = []
+    monkeypatch.setattr(warc, "pafs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=opened.append)))
+    for scheme in ("s3a", "s3n", "s3", "hdfs"):
+        warc.open_folder(f"{scheme}://store/pages")
+    assert opened == ["s3://store/pages"] * 3 + ["hdfs://store/pages"]
+
+
 def test_appending_keeps_other_archives_readable(spark, scratch):
     folder = Path(f"{scratch}/crawl")
     folder.mkdir()
