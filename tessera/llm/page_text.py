@@ -170,8 +170,17 @@ def shared_lines(a: list, b: list) -> set[int]:
     return found
 
 
-def _digest(block: str) -> int:
-    return int.from_bytes(hashlib.blake2b(block.encode(), digest_size=8).digest(), "little", signed=True)
+# Bytes of each line's digest.  Two pages of 1,000 lines each confuse two of
+# them once in 3 x 10^8 times.
+DIGEST_BYTES = 6
+
+
+def _digests(blocks: list[str]) -> bytes:
+    return b"".join(hashlib.blake2b(b.encode(), digest_size=DIGEST_BYTES).digest() for b in blocks)
+
+
+def _lines(digests: bytes) -> list[bytes]:
+    return [digests[k:k + DIGEST_BYTES] for k in range(0, len(digests), DIGEST_BYTES)]
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -183,16 +192,16 @@ def _parsed(pages: DataFrame) -> DataFrame:
             texts, all_kinds, frames = [], [], []
             for page in batch.column("html"):
                 blocks, kinds = text_blocks(page.as_py())
-                texts.append(zlib.compress("\n".join(blocks).encode()))
+                texts.append(zlib.compress("\n".join(blocks).encode(), wbits=-15))
                 all_kinds.append(kinds)
-                frames.append([_digest(b) for b in blocks])
+                frames.append(_digests(blocks))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "page_id", "url")), pa.array(texts, pa.binary()),
-                 pa.array(all_kinds, pa.binary()), pa.array(frames, pa.list_(pa.int64()))],
+                 pa.array(all_kinds, pa.binary()), pa.array(frames, pa.binary())],
                 names=["row", "page_id", "url", "text", "kinds", "frame"])
 
     return pages.mapInArrow(
-        parse, "row bigint, page_id bigint, url string, text binary, kinds binary, frame array<bigint>")
+        parse, "row bigint, page_id bigint, url string, text binary, kinds binary, frame binary")
 
 
 def _host(url: str) -> Column:
@@ -218,13 +227,13 @@ def _site_lines(parsed: DataFrame) -> DataFrame:
     """``row`` and the places of the blocks that the page of the nearest URL
     has too, in the same order (``shared``).  Pages without text are not
     compared.  Only digests are moved, not texts."""
-    frames = parsed.where(F.size("frame") > 0).select("row", "url", "frame")
+    frames = parsed.where(F.length("frame") > 0).select("row", "url", "frame")
     theirs = frames.select(F.col("row").alias("partner"), F.col("frame").alias("theirs"))
     pairs = frames.select("row", "frame").join(nearest_pages(frames), "row").join(theirs, "partner")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = [sorted(shared_lines(ours.as_py(), theirs.as_py()))
+            shared = [sorted(shared_lines(_lines(ours.as_py()), _lines(theirs.as_py())))
                       for ours, theirs in zip(batch.column("frame"), batch.column("theirs"))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(shared, pa.list_(pa.int32()))],
                                              names=["row", "shared"])
@@ -260,7 +269,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         for batch in batches:
             texts = []
             for packed, kinds, shared in zip(*(batch.column(c) for c in ("text", "kinds", "shared"))):
-                text = zlib.decompress(packed.as_py()).decode()
+                text = zlib.decompress(packed.as_py(), wbits=-15).decode()
                 blocks = text.split("\n") if text else []
                 texts.append("\n".join(own_blocks(blocks, kinds.as_py(), set(shared.as_py() or ()))))
             yield pa.RecordBatch.from_arrays(
