@@ -80,13 +80,14 @@ def ngram_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _sampled_features(labelled: DataFrame, per_language: int) -> tuple[list[str], np.ndarray]:
-    """Features of about ``per_language`` texts of each language, drawn by a
-    hash of the text so that reruns draw the same ones."""
+    """Features of at most about ``per_language`` different texts of each
+    language, drawn by a hash of the text so that reruns draw the same ones."""
     sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     per_language = min(per_language, TEXTS_IN_ALL // max(1, sizes.count()) + 1)
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     # One small row per language, fewer than there are languages.
     drawn = labelled.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < per_language)
+    drawn = drawn.select("lang", "text").distinct()  # a common text is drawn with all its copies
 
     def features(batches):
         for batch in batches:
@@ -96,7 +97,7 @@ def _sampled_features(labelled: DataFrame, per_language: int) -> tuple[list[str]
                     [batch.column("lang").slice(first, len(rows)), pa.array(packed, pa.binary())],
                     names=["lang", "features"])
 
-    rows = drawn.select("lang", "text").mapInArrow(features, "lang string, features binary").collect()
+    rows = drawn.mapInArrow(features, "lang string, features binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["features"])))
     x = np.frombuffer(b"".join(bytes(r["features"]) for r in rows), np.float16)
     return [r["lang"] for r in rows], x.reshape(len(rows), BUCKETS).astype(np.float64)

@@ -14,13 +14,12 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Models are fitted on at most about this many labelled texts.
@@ -151,28 +150,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
     # The draw bounds the broadcast: about ``training_texts`` pairs of numbers.
     drawn = known.where(draw < training_texts / max(1, known.count()))
-    sample = texts.join(F.broadcast(drawn), "doc_id")
+    # Dealt to four folds, toxic texts and others evenly.  The last one only calibrates.
+    dealt = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")) % 4
+    sample = texts.join(F.broadcast(drawn.withColumn("fold", dealt)), "doc_id")
 
-    lexicon = learn_lexicon(sample)
+    lexicon = learn_lexicon(sample.where("fold < 3"))
     rows = _with_features(sample, lexicon).toArrow().to_pandas().sort_values(["doc_id", *FEATURES])
     if rows["toxic"].nunique() < 2:
         share = float(rows["toxic"].mean()) if len(rows) else 0.0
         return texts.select("doc_id", F.lit(share).alias("score"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     fitted = vectors.transform(docs.sparkSession.createDataFrame(
-        pa.Table.from_pandas(_numbered(rows), preserve_index=False)).coalesce(4))
+        pa.Table.from_pandas(rows, preserve_index=False)).coalesce(4))
     trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=12, stepSize=0.3, subsamplingRate=0.8,
                           seed=1).fit(fitted.where("fold < 3"))
     chance = vector_to_array("probability")[1].alias("chance")
-    held = trees.transform(fitted.where("fold = 3")).select("toxic", chance)
+    kept_back = "fold = 3" if (rows["fold"] == 3).any() else "true"  # a handful of labels serves twice
+    held = trees.transform(fitted.where(kept_back)).select("toxic", chance)
     calibrate = IsotonicRegression(featuresCol="chance", labelCol="toxic", predictionCol="calibrated").fit(held)
     scored = calibrate.transform(
         trees.transform(vectors.transform(_with_features(texts, lexicon))).select("doc_id", chance))
     # Calibration is a step function; a trace of the trees' own chance keeps
     # their order within a step.
     return scored.select("doc_id", (0.99 * F.col("calibrated") + 0.01 * F.col("chance")).alias("score"))
-
-
-def _numbered(rows: pd.DataFrame) -> pd.DataFrame:
-    """``rows`` dealt to four folds, toxic and other ones evenly."""
-    return rows.assign(fold=rows.groupby("toxic").cumcount() % 4)

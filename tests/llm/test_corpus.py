@@ -266,6 +266,7 @@ def test_language_and_toxicity_learn_from_few_labels(spark):
     assert all(found[i] == ("aa" if i % 2 else "bb") for i in range(100, 200)) and found[900] == found[901] == "und"
     scores = {r.doc_id: r.score for r in score_toxicity(docs, docs.where("doc_id < 100")).collect()}
     assert all((scores[i] > 0.5) == (i % 5 == 0) for i in range(100, 200)) and len(scores) == 202
+    assert score_toxicity(docs, docs.where("doc_id < 2")).where("score BETWEEN 0 AND 1").count() == 202
 
 
 def test_empty_tables(spark, docs):
