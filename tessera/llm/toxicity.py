@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 # Models are fitted on at most about this many labelled texts.
 TRAINING_TEXTS = 20_000
+FOLDS = 8
 LEARNED_WORDS = 200
 
 # Common insults and slurs on a person's worth, in English, German, French and Spanish.
@@ -138,7 +139,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` gives the documents to learn from.  Of those, up to about
     ``training_texts`` are drawn by a hash of their id; a document labelled
-    twice counts as toxic if one label says so.  Three quarters train the
+    twice counts as toxic if one label says so.  Seven eighths train the
     trees and the rest calibrate them.  Without both kinds of label every
     score is the share of toxic ones, or 0.  A NULL text counts as empty.
     """
@@ -150,11 +151,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
     # The draw bounds the broadcast: about ``training_texts`` pairs of numbers.
     drawn = known.where(draw < training_texts / max(1, known.count()))
-    # Dealt to four folds, toxic texts and others evenly.  The last one only calibrates.
-    dealt = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")) % 4
+    # Dealt to ``FOLDS`` folds, toxic texts and others evenly.  The last one only calibrates.
+    dealt = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")) % FOLDS
     sample = texts.join(F.broadcast(drawn.withColumn("fold", dealt)), "doc_id")
 
-    lexicon = learn_lexicon(sample.where("fold < 3"))
+    lexicon = learn_lexicon(sample.where(F.col("fold") < FOLDS - 1))
     rows = _with_features(sample, lexicon).toArrow().to_pandas().sort_values(["doc_id", *FEATURES])
     if rows["toxic"].nunique() < 2:
         share = float(rows["toxic"].mean()) if len(rows) else 0.0
@@ -163,9 +164,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     fitted = vectors.transform(docs.sparkSession.createDataFrame(
         pa.Table.from_pandas(rows, preserve_index=False)).coalesce(4))
     trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=12, stepSize=0.3, subsamplingRate=0.8,
-                          seed=1).fit(fitted.where("fold < 3"))
+                          seed=1).fit(fitted.where(F.col("fold") < FOLDS - 1))
     chance = vector_to_array("probability")[1].alias("chance")
-    kept_back = "fold = 3" if (rows["fold"] == 3).any() else "true"  # a handful of labels serves twice
+    kept_back = f"fold = {FOLDS - 1}" if (rows["fold"] == FOLDS - 1).any() else "true"  # a handful of labels serves twice
     held = trees.transform(fitted.where(kept_back)).select("toxic", chance)
     calibrate = IsotonicRegression(featuresCol="chance", labelCol="toxic", predictionCol="calibrated").fit(held)
     scored = calibrate.transform(
