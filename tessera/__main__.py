@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tessera.plans import customers, interest, order_quality, orders, pii, staging, warehouse
+from tessera.plans import customers, interest, order_quality, orders, pii, profiles, sales, staging, warehouse
 from tessera.streaming import upserted
 
 
@@ -22,7 +22,7 @@ def _jobs() -> dict:
     """Every ``<name>_job(spark, source_dir)`` of the plan and stream modules,
     by name, plus the order-mart test run and the whole build."""
     found = {}
-    for module in (orders, order_quality, interest, customers, pii, staging, upserted):
+    for module in (orders, order_quality, sales, interest, customers, profiles, pii, staging, upserted):
         for attr, fn in vars(module).items():
             if attr.endswith("_job") and callable(fn):
                 found[attr[:-len("_job")]] = fn

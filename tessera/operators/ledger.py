@@ -100,6 +100,19 @@ def tiered_interest(matched: DataFrame) -> DataFrame:
                    .agg(F.sum(_interest()).cast("double").alias("interest_earned")))
 
 
+def interest_difference(reported: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Interest per customer from two sets of matched intervals, and by how
+    much the second is greater: customer_id, interest_reported,
+    interest_corrected, difference.  A customer missing in one earns 0 there."""
+    both = (reported.withColumn("is_corrected", F.lit(False))
+                    .unionByName(corrected.withColumn("is_corrected", F.lit(True))))
+    before, after = (F.coalesce(F.sum(F.when(F.col("is_corrected") == which, _interest())), F.lit(0))
+                     for which in (False, True))
+    return both.groupBy("customer_id").agg(
+        before.cast("double").alias("interest_reported"), after.cast("double").alias("interest_corrected"),
+        (after - before).cast("double").alias("difference"))
+
+
 def interest_by_tier(matched: DataFrame) -> DataFrame:
     """Interest and days held per (customer_id, rate_id)."""
     return (matched.groupBy("customer_id", "rate_id")

@@ -64,6 +64,33 @@ def tags_for_columns(resolved: DataFrame, columns: list[str]) -> dict[str, str]:
     return tags
 
 
+# What whole values of personal data look like, surrounding spaces aside.
+PERSONAL_DATA = {
+    "email": r"[^\s\p{Z}@]+@[^\s\p{Z}@]+\.[^\s\p{Z}@]+",
+    "card": r"[ -]*([0-9][ -]*){16}",
+    "government_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "phone": r"[ +().-]*([0-9][ +().-]*){10,11}( ext [0-9]+)?",
+}
+
+
+def personal_data(df: DataFrame) -> DataFrame:
+    """Text columns of ``df`` that hold personal data, one row per column and
+    kind found: column_name (lower case), kind, n_values (those not NULL),
+    n_matches.
+
+    Every value is tested, in one pass whose only shuffle is a row of counts
+    per task."""
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    if not texts:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, kind string, n_values bigint, n_matches bigint")
+    counts = [F.struct(F.lit(name.lower()).alias("column_name"), F.lit(kind).alias("kind"),
+                       F.count(f"`{name}`").alias("n_values"),
+                       F.count_if(F.trim(f"`{name}`").rlike(rf"\A(?:{form})\z")).alias("n_matches"))
+              for name in texts for kind, form in PERSONAL_DATA.items()]
+    return df.agg(F.array(*counts).alias("found")).select(F.inline("found")).where("n_matches > 0")
+
+
 def attach_tags(df: DataFrame, tags: dict[str, str]) -> DataFrame:
     """Attach ``tags`` to the columns' metadata, just before a write
     (computed expressions drop metadata, aliases and writes keep it)."""

@@ -125,6 +125,37 @@ def account_statement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.account_statement(_ledger(spark, source_dir), interest_by_month_job(spark, source_dir), PERIOD_END)
 
 
+def repaired_ledger(ledger: DataFrame, period_end: str = PERIOD_END) -> tuple[DataFrame, DataFrame]:
+    """The ledger with every posting once and debits subtracted, and the
+    postings set aside, with their ``reason``.
+
+    Types are read without regard to case and surrounding spaces.  Postings of
+    another type or none, without a date, or dated on or after ``period_end``
+    are set aside.  Rows that share a transaction_id are copies.
+    """
+    kind = F.lower(F.trim("transaction_type"))
+    reason = (F.when(F.coalesce(~kind.isin(LEDGER_TYPES), F.lit(True)), "type")
+               .when(F.col("transaction_date").isNull(), "no date")
+               .when(F.col("transaction_date") >= F.lit(period_end).cast("date"), "after the period"))
+    judged = ledger.withColumn("reason", reason)
+    # Copies are alike, so they can be removed after the split, which shuffles each posting once.
+    good = judged.where("reason is null").drop("reason").dropDuplicates(["transaction_id"])
+    signed = F.when(kind == "debit", -F.col("amount")).otherwise(F.col("amount")).cast("decimal(18,2)")
+    return (good.withColumn("amount", signed),
+            judged.where("reason is not null").dropDuplicates(["transaction_id"]))
+
+
+def interest_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each customer's reported interest was off, after the ledger is
+    repaired.  The postings set aside go to the table ledger_quarantine."""
+    ledger, rates = _ledger(spark, source_dir), _rates(spark, source_dir)
+    repaired, set_aside = repaired_ledger(ledger)
+    replace_table(set_aside, f"{job_database(spark, source_dir)}.ledger_quarantine")
+    reported, corrected = (L.balance_tier_match(L.balance_intervals(rows, PERIOD_END), rates)
+                           for rows in (ledger, repaired))
+    return L.interest_difference(reported, corrected)
+
+
 def ledger_untiered_balances_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.untiered_intervals(L.balance_intervals(_ledger(spark, source_dir), PERIOD_END),
                                 _rates(spark, source_dir))
@@ -234,6 +265,25 @@ SELECT customer_id,
 FROM ({BALANCE_TIER_MATCH_SQL}) m GROUP BY customer_id
 """
 
+_EXACT_INTEREST = f"""
+SELECT customer_id, SUM(running_total * difference_days * interest_rate) AS interest
+FROM ({BALANCE_TIER_MATCH_SQL}) m GROUP BY customer_id
+"""
+
+INTEREST_RESTATEMENT_SQL = f"""
+WITH repaired AS (
+  SELECT DISTINCT ON (transaction_id) customer_id, transaction_date,
+         CASE lower(trim(transaction_type)) WHEN 'debit' THEN -amount ELSE amount END AS amount
+  FROM transaction_data
+  WHERE lower(trim(transaction_type)) IN ('credit', 'debit') AND transaction_date < DATE '{PERIOD_END}'),
+reported AS ({_EXACT_INTEREST}),
+corrected AS ({_EXACT_INTEREST.replace("transaction_data", "repaired")})
+SELECT customer_id, CAST(coalesce(r.interest, 0) AS DOUBLE) AS interest_reported,
+       CAST(coalesce(c.interest, 0) AS DOUBLE) AS interest_corrected,
+       CAST(coalesce(c.interest, 0) - coalesce(r.interest, 0) AS DOUBLE) AS difference
+FROM reported r FULL JOIN corrected c USING (customer_id)
+"""
+
 INTEREST_BY_TIER_SQL = f"""
 SELECT customer_id, rate_id, CAST(SUM(difference_days) AS BIGINT) AS interval_days,
        CAST(SUM(running_total * difference_days * interest_rate) AS DOUBLE) AS interest_earned

@@ -4,17 +4,22 @@ deletes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import global_row_number
 from tessera.operators.quality import INTEGRAL, TEXT, contract_check, enforce_contract, not_true
 from tessera.operators.tags import (
+    PERSONAL_DATA,
     attach_tags,
+    personal_data,
     publish_masked_view,
     resolve_column_tags,
     tags_for_columns,
 )
+from tessera.plans.customers import CUSTOMER_DENORMALIZED_FULL_SQL, denormalize
 from tessera.session import job_database
 from tessera.sources.store import clustered, read_table, replace_table
 from tessera.sources.tables import read_source
@@ -157,6 +162,32 @@ def customer_detail_masked_view_job(spark: SparkSession, source_dir: str) -> Dat
                           _tag_refs(spark, source_dir), "customer_detail_prod", {"EMAIL": PII_TAG})
 
 
+def audit_tags(published: dict[str, DataFrame], tag_refs: DataFrame) -> DataFrame:
+    """Columns with personal data in the rows of the published tables, by table
+    name, and the stored tag of each: table_name, column_name, kind, n_values,
+    n_matches, tag_name.  A column without a tag is readable unmasked."""
+    def audit(name: str, df: DataFrame) -> DataFrame:
+        tags = resolve_column_tags(tag_refs, DATABASE, SCHEMA, name).select(
+            F.col("column_name").alias("tagged"), "tag_name")
+        found = personal_data(df).join(tags, F.upper("column_name") == F.col("tagged"), "left")
+        return found.select(F.lit(name).alias("table_name"), "column_name", "kind", "n_values", "n_matches", "tag_name")
+
+    return reduce(DataFrame.unionByName, [audit(name, df) for name, df in published.items()])
+
+
+def pii_tag_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit the rows that the customer tables are built from, so that a missing
+    tag shows before they are published."""
+    contacts = _contacts(spark, source_dir)
+    return audit_tags({
+        "CUSTOMER_PROD": contacts,
+        "CUSTOMER_PROD_PII": contacts,  # its row number is no text
+        "CUSTOMER_DETAIL_PROD": read_source(spark, source_dir, "customer_detail").select(*DETAIL_COLUMNS),
+        "CUSTOMER_DENORMALIZED": denormalize(read_source(spark, source_dir, "customer_data"),
+                                             read_source(spark, source_dir, "customer_address_data")),
+    }, _tag_refs(spark, source_dir))
+
+
 # Reference SQL (DuckDB).
 CUSTOMER_DETAIL_PUBLISH_SQL = f"SELECT {', '.join(DETAIL_COLUMNS)} FROM customer_detail"
 
@@ -195,3 +226,23 @@ SELECT customerid, customername, contactnumber, email, address, region,
        {_MASK.format(c='governmentid')} AS governmentid, CAST(NULL AS DATE) AS dateofbirth
 FROM customer_detail
 """
+
+_AUDITED_TEXTS = {
+    "CUSTOMER_PROD": ("customer_contact", CONTACT_COLUMNS[1:]),
+    "CUSTOMER_PROD_PII": ("customer_contact", CONTACT_COLUMNS[1:]),
+    "CUSTOMER_DETAIL_PROD": ("customer_detail", DETAIL_COLUMNS[1:-1]),
+    "CUSTOMER_DENORMALIZED": (f"({CUSTOMER_DENORMALIZED_FULL_SQL})", [
+        "customer_id", "customer_salutation", "first_name", "last_name", "birth_country", "email_address",
+        "street_name", "city", "state", "country"]),
+}
+
+PII_TAG_AUDIT_SQL = "WITH found AS (" + "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, count({column}) AS n_values,
+  count(*) FILTER (regexp_full_match(trim({column}), '{form}')) AS n_matches FROM {rows} t"""
+    for table, (rows, columns) in _AUDITED_TEXTS.items() for column in columns for kind, form in PERSONAL_DATA.items()
+) + """)
+SELECT f.*, (SELECT max(tag_name) FROM tag_references r
+             WHERE r.object_database = 'ANALYTICS_DB' AND r.object_schema = 'PUBLISHED'
+               AND r.object_name = f.table_name AND r.column_name = upper(f.column_name)) AS tag_name
+FROM found f WHERE n_matches > 0
+"""

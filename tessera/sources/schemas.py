@@ -93,6 +93,11 @@ TAG_REFERENCES = _schema(
     ("tag_name", T.StringType()),
 )
 
+EVENTS = _schema(
+    ("event_id", T.LongType()), ("ts", TS), ("user_id", T.LongType()),
+    ("event_type", T.StringType()), ("value", T.DoubleType()), ("props", T.StringType()),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "orders": ORDERS,
     "lineitem": LINEITEM,
@@ -106,4 +111,5 @@ SOURCES: dict[str, T.StructType] = {
     "stage_customer": STAGE_CUSTOMER,
     "dim_product": DIM_PRODUCT,
     "tag_references": TAG_REFERENCES,
+    "events": EVENTS,
 }

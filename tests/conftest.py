@@ -18,7 +18,7 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["orders", "lineitem", "transaction_data", "interest_rates", "upstream_python_asset",
           "customer_data", "customer_address_data", "customer_contact", "customer_detail",
-          "stage_customer", "dim_product", "tag_references"]
+          "stage_customer", "dim_product", "tag_references", "events"]
 
 
 @pytest.fixture(scope="session")
