@@ -5,6 +5,8 @@ the index knows from a document with a smaller id.  No index holds the whole
 corpus.  Every window of words is assigned to a shard by its anchor, the
 smallest hash among the short n-grams inside it, so equal windows always meet
 in one shard, and text whose anchors no other document has is never sent.
+Windows around an anchor that very many passages share are assigned one by
+one, by a hash of the whole window.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from tessera.llm.wordhash import text_slices, windows, word_hashes, words
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
-SHARD_ROWS = 50_000  # passages indexed at once, more if one anchor has more
+SHARD_ROWS = 50_000  # passages indexed at once
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, size: int):
@@ -50,33 +52,42 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, size: int):
     return hashes, starts, ends, first, text[begin], anchor[begin], begin, stop
 
 
-def _shared_anchors(texts: DataFrame, size: int, shards: int) -> DataFrame:
-    """``doc_id`` and ``anchors``: those that another document has as well.
+def _shared_anchors(texts: DataFrame, size: int, shards: int, crowd: int) -> DataFrame:
+    """``doc_id``, ``anchors``: those that another document has as well, and
+    ``crowded``: those of them that more than ``crowd`` passages have.
 
     An anchor found in several documents of one slice of text is settled there.
     Only the smallest of them is asked about further, so an anchor that a third
     of the corpus has does not gather in one task.
     """
-    ask = "shard int, anchors binary, docs binary, settled binary"
+    ask = "shard int, anchors binary, docs binary, settled binary, runs binary"
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for row, data, offsets in text_slices(batch.column("text")):
                 *_, text, anchor, _, _ = anchored_runs(data, offsets, size)
-                found = pd.DataFrame({"anchor": anchor, "doc": ids[row + text]}).drop_duplicates()
-                found = found.sort_values(["anchor", "doc"])
-                later = found["anchor"].duplicated().to_numpy()
-                several = found["anchor"].duplicated(keep=False).to_numpy()
+                if not len(text):
+                    continue
+                doc = ids[row + text]
+                order = np.lexsort((doc, anchor))
+                anchor, doc = anchor[order], doc[order]
+                first = np.append(True, anchor[1:] != anchor[:-1])
+                new = first | np.append(True, doc[1:] != doc[:-1])
+                begins = np.flatnonzero(first)
+                n_docs = np.add.reduceat(new, begins, dtype=np.int64)
+                runs = np.repeat(np.diff(np.append(begins, len(anchor))), n_docs)
+                later = ~first[new]
+                found = pd.DataFrame({
+                    "anchor": anchor[new], "doc": doc[new], "runs": runs.astype(np.uint32),
+                    "settled": np.repeat(n_docs > 1, n_docs).astype(np.uint8) + later})
                 place = np.where(later, found["doc"] % shards, found["anchor"] % np.uint64(shards)).astype(int)
-                found = found.assign(shard=place, settled=several.astype(np.uint8) + later)
-                rows = [(s, g["anchor"].to_numpy().tobytes(), g["doc"].to_numpy().tobytes(),
-                         g["settled"].to_numpy(np.uint8).tobytes()) for s, g in found.groupby("shard")]
-                if rows:
-                    columns = list(zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                        names=["shard", "anchors", "docs", "settled"])
+                rows = [(s, *(g[c].to_numpy().tobytes() for c in ("anchor", "doc", "settled", "runs")))
+                        for s, g in found.groupby(place)]
+                columns = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                    names=["shard", "anchors", "docs", "settled", "runs"])
 
     def answer(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in whole_groups(parts, ["shard"]):
@@ -91,23 +102,35 @@ def _shared_anchors(texts: DataFrame, size: int, shards: int) -> DataFrame:
             shared = (settled > 0) | known[group]
             yield pd.DataFrame({"doc_id": doc[shared], "anchor": anchor[shared].astype(np.int64)})
 
-    asked = texts.mapInArrow(find, ask)
-    return (asked.repartition("shard").sortWithinPartitions("shard")
-                 .mapInPandas(answer, "doc_id bigint, anchor bigint")
-                 .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in whole_groups(parts, ["shard"]):
+            anchor, settled, runs = (np.frombuffer(b"".join(part[c]), t) for c, t in
+                                     (("anchors", np.uint64), ("settled", np.uint8), ("runs", np.uint32)))
+            key, group = np.unique(anchor[settled < 2], return_inverse=True)
+            total = np.bincount(group, weights=runs[settled < 2], minlength=len(key))
+            yield pd.DataFrame({"crowded": key[total > crowd].astype(np.int64)})
+
+    asked = texts.mapInArrow(find, ask).repartition("shard").sortWithinPartitions("shard")
+    shared = asked.mapInPandas(answer, "doc_id bigint, anchor bigint")
+    crowded = asked.mapInPandas(count, "crowded bigint")
+    return (shared.join(crowded, F.col("anchor") == F.col("crowded"), "left")
+                  .groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"),
+                                         F.collect_list("crowded").alias("crowded")))
 
 
 PASSAGE = "anchor bigint, doc_id bigint, first int, words int, passage string"
 
 
 def _passages(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """The runs of windows with a shared anchor.  Of equal passages in one
-    batch only the smallest document's has its text: the others are known to
-    be repeated and go on without it."""
+    """The runs of windows with a shared anchor, or each window of a run whose
+    anchor is crowded.  Of equal passages in one batch only the smallest
+    document's has its text: the others are known to be repeated and go on
+    without it."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
             listed, ends_at = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+            crowded = np.unique(batch.column("crowded").flatten().to_numpy()).view(np.uint64)
             for row, data, offsets in text_slices(batch.column("text")):
                 hashes, starts, ends, first, text, anchor, begin, stop = anchored_runs(data, offsets, size)
                 edges, chosen = np.searchsorted(text, np.arange(len(offsets))), []
@@ -116,20 +139,37 @@ def _passages(texts: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
                     chosen.append(np.isin(anchor[edges[k]:edges[k + 1]], shared))
                 runs = np.flatnonzero(np.concatenate(chosen))
                 runs = runs[np.argsort(ids[row + text[runs]], kind="stable")]
+                split = np.isin(anchor[runs], crowded)
+                of_window = windows(hashes, size).view(np.int64) if split.any() else None
                 smallest: dict[bytes, int] = {}
                 out = []
-                for r in runs.tolist():
-                    a, b, doc = int(begin[r]), int(stop[r]), int(ids[row + text[r]])
+
+                def send(key: int, doc: int, offset: int, a: int, b: int) -> None:
+                    out.append((key, doc, a - offset, b - a, data[starts[a]:ends[b - 1]].tobytes().decode()))
+
+                def is_repeated(doc: int, offset: int, a: int, b: int) -> bool:
                     repeated = smallest.setdefault(hashes[a:b].tobytes(), doc) < doc
-                    out.append((doc if repeated else int(anchor[r].astype(np.int64)), doc, a - int(first[text[r]]), b - a,
-                                None if repeated else data[starts[a]:ends[b - 1]].tobytes().decode()))
+                    if repeated:
+                        out.append((doc, doc, a - offset, b - a, None))
+                    return repeated
+
+                for r, alone in zip(runs.tolist(), split.tolist()):
+                    a, b, doc, offset = int(begin[r]), int(stop[r]), int(ids[row + text[r]]), int(first[text[r]])
+                    if is_repeated(doc, offset, a, b):
+                        continue
+                    if not alone:
+                        send(int(anchor[r].astype(np.int64)), doc, offset, a, b)
+                        continue
+                    for k in range(a, b - size + 1):
+                        if not is_repeated(doc, offset, k, k + size):
+                            send(int(of_window[k]), doc, offset, k, k + size)
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int32(),
                                                                     pa.string()))],
                         names=["anchor", "doc_id", "first", "words", "passage"])
 
-    return texts.join(anchors, "doc_id").select("doc_id", "text", "anchors").mapInArrow(cut, PASSAGE)
+    return texts.join(anchors, "doc_id").select("doc_id", "text", "anchors", "crowded").mapInArrow(cut, PASSAGE)
 
 
 def repeated_spans(shard: pd.DataFrame, size: int) -> pd.DataFrame:
@@ -176,7 +216,7 @@ def repeated_spans(shard: pd.DataFrame, size: int) -> pd.DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           size: int = WINDOW_WORDS) -> DataFrame:
+                           size: int = WINDOW_WORDS, crowd: int = SHARD_ROWS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the remaining words joined by single spaces.
 
@@ -184,11 +224,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     document with a smaller id.  Windows are those of the given texts, not of
     what is left.  A NULL text has no words; documents shorter than a window
     stay whole, as do those without an id.
+
+    ``crowd`` changes how the search is spread, never its result: an anchor of
+    more passages is split.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = texts.where("doc_id is not null")  # both joins share one shuffle of it
-    passages = _passages(named, _shared_anchors(named, size, shards), size)
+    passages = _passages(named, _shared_anchors(named, size, shards, crowd), size)
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, count = [], 0

@@ -22,7 +22,7 @@ from tessera.llm.line_dedup import drop_boilerplate_lines
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_duplicates import BAND_VALUES, BANDS, THRESHOLD, near_duplicates
 from tessera.llm.page_text import extract_text, shared_lines, text_blocks
-from tessera.llm.repeated_passages import drop_repeated_passages
+from tessera.llm.repeated_passages import _passages, _shared_anchors, drop_repeated_passages
 from tessera.llm.toxicity import score_toxicity
 
 
@@ -76,17 +76,30 @@ def test_bands_miss_no_pair_at_the_threshold():
     assert (1 - THRESHOLD**BAND_VALUES) ** BANDS < 1e-10
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("crowd", [0, 2, 50_000])
+def test_repeated_passages_equal_brute_force(docs, crowd):
     first = {}
     for i, w in sorted(_rows(docs)):
         for k in range(len(w) - 12):
             first.setdefault(tuple(w[k:k + 13]), i)
-    got = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
+    got = {r.doc_id: r for r in drop_repeated_passages(docs, crowd=crowd).collect()}
     for i, w in _rows(docs):
         gone = {p for k in range(len(w) - 12) if first[tuple(w[k:k + 13])] < i for p in range(k, k + 13)}
         assert (got[i].n_removed, got[i].kept) == (len(gone), " ".join(x for p, x in enumerate(w) if p not in gone))
 
 
+def test_a_phrase_in_every_text_is_spread_over_many_groups(spark):
+    rng = random.Random(1)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    phrase = words(12)  # too short to be a repeated passage
+    texts = [f"{words(9)} {phrase} {words(9)}" for _ in range(300)]
+    named = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    largest = {crowd: _passages(named, _shared_anchors(named, 13, 8, crowd), 13).groupBy("anchor").count().agg(
+        F.max("count")).first()[0] for crowd in (100, 1000)}
+    assert largest[1000] > 250 and largest[100] <= 100
+    assert drop_repeated_passages(named, crowd=100).agg(F.sum("n_removed")).first()[0] == 0
+
+
 def test_decontamination_equals_brute_force(spark, docs):
     texts = [w for _, w in _rows(docs)]
     items = [(1, " ".join(texts[4][:15])), (1, " ".join(texts[4][:15])), (2, " ".join(texts[0][:3]).upper()),
