@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans.erasure import OlderRowsLeft, erase_customers
-from tessera.plans.warehouse import WAREHOUSE_BUILD_SQL, build_warehouse
+from tessera.plans.warehouse import WAREHOUSE_BUILD_SQL, build_warehouse, run_day
 from tessera.session import job_database
 from tessera.sources import store
 
-from .conftest import assert_same_rows, duck_over
+from .conftest import DATA_DIR, assert_same_rows, bag, duck_over
 
 ERASED = [1000000000001, 1000000000019]
 
@@ -43,6 +43,18 @@ def test_built_warehouse_is_read_by_a_later_session_and_forgets_customers(spark,
     assert {r.rows_deleted for r in again} == {0}
 
 
+def test_a_repeated_daily_run_changes_only_the_run_log(spark):
+    source_dir = f"{DATA_DIR}/sf0.001"
+    built = {r.relation: r.n_rows for r in build_warehouse(spark, source_dir).collect()}
+    first = {r.relation: (r.rows_before, r.rows_after) for r in run_day(spark, source_dir, "2024-02-15").collect()}
+    loads = [f"{job_database(spark, source_dir)}.{t}" for t in ("customer_full_load", "customer_denormalized_full")]
+    merged = [bag(store.read_table(spark, t).collect()) for t in loads]
+    assert {r: before for r, (before, _) in first.items()} == built
+    again = run_day(spark, source_dir, "2024-02-15").collect()
+    assert [r.relation for r in again if r.rows_before != r.rows_after] == ["incremental_run_log"]
+    assert [bag(store.read_table(spark, t).collect()) for t in loads] == merged
+
+
 @pytest.fixture
 def database(spark):
     name = f"db_{uuid.uuid4().hex}"
