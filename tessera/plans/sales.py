@@ -47,28 +47,47 @@ def order_retention(orders: DataFrame) -> DataFrame:
         or_none("gross").cast("double").alias("gross_sales"))
 
 
-def parts_ordered_together(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+# Rows, or pairs of parts, that one task handles, and the most tasks of a step.
+SHARE = 500_000
+MOST_TASKS = 10_000
+
+
+def parts_ordered_together(orders: DataFrame, lineitem: DataFrame, share: int = SHARE) -> DataFrame:
     """Every pair of parts that some order contains: part_key_a (the smaller),
     part_key_b, n_orders and lift, which is above 1 for parts that meet more
     often than chance would have it.
 
     Repeated lines of a part count once in an order.  Lines without a part, or
-    whose order does not exist, are left out.  The pairs of an order come from
-    a join on the order, which Spark splits where one order is very large.
+    whose order does not exist, are left out.
+
+    Orders hold many more pairs than lines, so the size of the lines says
+    little about the memory that their pairs take.  The pairs are counted
+    first, and dealt out so that a task has about ``share`` of them.  Only the
+    pairs of one order stay together.
     """
+    cores = orders.sparkSession.sparkContext.defaultParallelism
+
+    def tasks(rows: int) -> int:
+        return max(cores, min(-(-rows // share), MOST_TASKS))
+
     baskets = (lineitem.where("l_partkey is not null")
-                       .select(F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part_key")).distinct()
+                       .select(F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part_key"))
+                       .repartition(tasks(lineitem.count()), "order_key").distinct()
                        .join(orders.select(F.col("o_orderkey").alias("order_key")), "order_key", "left_semi"))
-    a, b = baskets.alias("a"), baskets.alias("b")
-    together = (a.join(b, (F.col("a.order_key") == F.col("b.order_key")) & (F.col("a.part_key") < F.col("b.part_key")))
-                 .groupBy(F.col("a.part_key").alias("part_key_a"), F.col("b.part_key").alias("part_key_b"))
-                 .agg(F.count(F.lit(1)).alias("n_orders")))
+    n_baskets, n_pairs = (baskets.groupBy("order_key").agg(F.count(F.lit(1)).alias("n"))
+                                 .agg(F.count(F.lit(1)), F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)))).first()
+    # Each part brings its number of orders into the pairs: there are fewer lines than pairs to look it up for.
     parts = baskets.groupBy("part_key").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    n_baskets = baskets.agg(F.count_distinct("order_key")).scalar()
-    return (together.join(parts.select(F.col("part_key").alias("part_key_a"), F.col("n").alias("n_a")), "part_key_a")
-                    .join(parts.select(F.col("part_key").alias("part_key_b"), F.col("n").alias("n_b")), "part_key_b")
-                    .select("part_key_a", "part_key_b", "n_orders",
-                            (F.col("n_orders") * n_baskets.cast("double") / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+    dealt = baskets.join(parts, "part_key").repartition(tasks(n_pairs), "order_key")
+    a, b = dealt.alias("a"), dealt.alias("b")
+    return (a.join(b, (F.col("a.order_key") == F.col("b.order_key")) & (F.col("a.part_key") < F.col("b.part_key")))
+             .select(F.col("a.part_key").alias("part_key_a"), F.col("b.part_key").alias("part_key_b"),
+                     (F.col("a.n") * F.col("b.n")).alias("by_chance"))
+             .repartition(tasks(n_pairs), "part_key_a", "part_key_b")
+             .groupBy("part_key_a", "part_key_b")
+             .agg(F.count(F.lit(1)).alias("n_orders"), F.first("by_chance").alias("by_chance"))
+             .select("part_key_a", "part_key_b", "n_orders",
+                     (F.col("n_orders") * F.lit(float(n_baskets)) / F.col("by_chance")).alias("lift")))
 
 
 def customer_order_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,6 +57,16 @@ def test_part_pairs_count_orders_not_lines(spark):
     assert [tuple(r) for r in sales.parts_ordered_together(orders, lines).collect()] == [(5, 6, 2, 2 * 4 / (2 * 3))]
 
 
+def test_part_pairs_are_dealt_out_by_their_number(spark):
+    orders = spark.range(30).withColumnRenamed("id", "o_orderkey")
+    # 1,200 lines, but 23,400 different pairs
+    lines = orders.join(spark.range(40)).select(
+        F.col("o_orderkey").alias("l_orderkey"), (F.col("o_orderkey") * 100 + F.col("id")).alias("l_partkey"))
+    pairs = sales.parts_ordered_together(orders, lines, share=500)
+    in_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 30 * 40 * 39 // 2 and max(in_task) < 1000
+
+
 def test_profile_of_odd_values_and_of_an_empty_table(spark):
     rows = [(0.0, "A "), (-0.0, "a"), (math.nan, ""), (math.nan, None), (math.nan, "\u00e9"), (None, "e\u0301")]
     odd = spark.createDataFrame(rows, "Number double, word string")
