@@ -68,9 +68,12 @@ def number_contacts(contacts: DataFrame) -> DataFrame:
 
 def keyed_delete(spark: SparkSession, table: str, column: str, keys: list) -> DataFrame:
     """Delete the rows of a stored table whose ``column`` is one of ``keys``,
-    rewriting it as one snapshot; rows whose test is NULL stay."""
+    rewriting it as one snapshot; rows whose test is NULL stay.  A table without
+    such rows is left as it is."""
     current = read_table(spark, table)
-    replace_table(current.where(not_true(F.col(column).isin(keys))), table)
+    deleted = F.col(column).isin(keys)
+    if not current.where(deleted).isEmpty():
+        replace_table(current.where(not_true(deleted)), table)
     return read_table(spark, table)
 
 

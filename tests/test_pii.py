@@ -90,6 +90,15 @@ def test_keyed_delete_keeps_null_and_is_repeatable(spark, table_name):
     assert bag(once) == bag(again) == bag([(2,), (None,)])
 
 
+def test_keyed_delete_writes_only_when_a_row_goes(spark, table_name):
+    table = table_name("detail")
+    replace_table(spark.createDataFrame([(1,), (None,)], "customerid bigint"), table)
+    folder = table_folder(spark, table)
+    assert P.keyed_delete(spark, table, "customerid", [19]).count() == 2 and table_folder(spark, table) == folder
+    assert P.keyed_delete(spark, table, "customerid", [1]).count() == 1 and table_folder(spark, table) != folder
+    assert all(".zstd." in name for name in spark.table(table).inputFiles())
+
+
 def test_masked_views(spark, sf001):
     con = duck_over(sf001)
     assert_same_rows(P.customer_masked_view_job(spark, sf001), con, P.CUSTOMER_MASKED_VIEW_SQL)
